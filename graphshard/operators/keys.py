@@ -83,7 +83,7 @@ def key_shard(key: Column | str) -> Column:
 def edge_type_of(key: Column | str) -> Column:
     """Signed edge type of an edge key: bit 30 is cleared for positive types only."""
     raw = read_int32(key, 12)
-    return F.when(raw > 0, raw.bitwiseAND(F.lit(~EDGE_TYPE_BIT & 0xFFFFFFFF).cast("int"))).otherwise(raw)
+    return F.when(raw > 0, raw.bitwiseAND(F.lit(~EDGE_TYPE_BIT))).otherwise(raw)
 
 
 def decode_edge_fields(key: Column | str) -> dict[str, Column]:

@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphshard.functions.bits import le_hex, read_int64
 from graphshard.layout import EXAMPLE, Layout
+from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
+from graphshard.operators.placement import bucket_of, shard_of
 from graphshard.plans import sources as src
 from graphshard.plans.export import Export, export_source, export_sources
 from graphshard.plans.workspace import new_folder
-from graphshard.sources.tables import load_prop_schema, read_table
+from graphshard.sources.export import RECORD_SCHEMA, read_export, read_records, write_sorted
+from graphshard.sources.tables import load_layouts, load_prop_schema, read_table
 
 SUPPLY_LAYOUT = Layout(8, 2)
 
@@ -150,3 +154,40 @@ def event_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = export_source(src.event_edges(read_table(spark, tables_dir, "events")), EXAMPLE, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "version",
                                      F.col("value_prop").alias("value"))
+
+
+def export_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the graph export, then read the folder back as decoded records."""
+    export = run_graph_export(spark, tables_dir)
+    return read_records(spark, export.path).select(*GRAPH_COLUMNS)
+
+
+def reshard(spark: SparkSession, source_path: str, target: Layout, target_path: str) -> None:
+    """Move a written export to another layout.
+
+    Every key keeps its bytes from offset 4 on and gets the shard field of its
+    owner under ``target``; records are re-placed, re-sorted and written to
+    ``target_path``, leaving the source untouched.
+    """
+    recs = read_export(spark, source_path, RECORD_SCHEMA).select("key", "value")
+    owner = read_int64(F.col("key"), 4)
+    shard = shard_of(owner, target.shards)
+    field = F.unhex(le_hex(F.shiftleft(shard.cast("long"), 8).bitwiseOR(F.lit(1)), 4))
+    moved = recs.select(
+        F.concat(field, F.substring(F.col("key"), 5, 1 << 30)).alias("key"), "value",
+        shard.alias("shard"), bucket_of(owner, target.shards, target.buckets_per_shard).alias("bucket"))
+    write_sorted(sort_by_key(exchange_by_bucket(moved, target.buckets)), target_path)
+
+
+def reshard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the written transfer export from the example layout to the small layout."""
+    layouts = load_layouts(read_table(spark, tables_dir, "layouts"))
+    source, target = layouts["example"], layouts["small"]
+    export = run_transfer_export(spark, tables_dir, source)
+    target_path = new_folder(spark, "resharded")
+    reshard(spark, export.path, target, target_path)
+    moved = read_export(spark, target_path, RECORD_SCHEMA)
+    old_shard = shard_of(read_int64(F.col("key"), 4), source.shards)
+    old_field = le_hex(F.shiftleft(old_shard.cast("long"), 8).bitwiseOR(F.lit(1)), 4)
+    return moved.select("shard", "bucket", "pos", "key_hex",
+                        F.concat(old_field, F.substring(F.col("key_hex"), 9, 1 << 30)).alias("old_key_hex"))

@@ -73,17 +73,27 @@ def _with_props(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return df.withColumn("value", F.when(good, pack_value(list(values))))
 
 
-def transfer_edges(transfers: DataFrame, schema: PropSchema) -> Source:
-    """Typed, time-versioned transfer edges; later arrivals win among equal keys.
+def transfer_reason(transfers: DataFrame, schema: PropSchema) -> Column:
+    """Why a transfer row is rejected, or null when it qualifies.
 
     Rules, in order: ``bad_type`` (edge type outside ``1..2^30-1``),
     ``bad_time`` (event time null or rejected), ``bad_<column>`` (first
     property that does not coerce).
     """
-    values, prop_error = _coerced(transfers, schema)
+    _, prop_error = _coerced(transfers, schema)
+    version = compact_time_version(F.col("event_time"))
+    return _first_reason((~F.col("edge_type").between(1, MAX_TYPE), "bad_type"), (version.isNull(), "bad_time"),
+                         prop_error)
+
+
+def transfer_edges(transfers: DataFrame, schema: PropSchema) -> Source:
+    """Typed, time-versioned transfer edges; later arrivals win among equal keys.
+
+    Rows are rejected by :func:`transfer_reason`.
+    """
+    values, _ = _coerced(transfers, schema)
     version = compact_time_version(F.col("event_time"))
-    edge_type = F.col("edge_type")
-    reason = _first_reason((~edge_type.between(1, MAX_TYPE), "bad_type"), (version.isNull(), "bad_time"), prop_error)
+    reason = transfer_reason(transfers, schema)
     base = transfers.select(
         "txn_id", "ingested_at", "event_time",
         F.col("src_id").alias("src"), "edge_type", "rank", F.col("dst_id").alias("dst"),

@@ -90,3 +90,31 @@ def lookup_records(export: DataFrame, requests: DataFrame, vid: str = "vid", typ
     """
     keys: Sequence[str] = [k for k in ("shard", "bucket") if k in requests.columns and k in export.columns]
     return requests.join(export, [*keys, vid, type_or_tag, kind], "inner")
+
+
+# Stored columns every export has: the key and its payload.
+RECORD_SCHEMA = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+
+
+def read_records(spark: SparkSession, path: str, shards: Iterable[int] | None = None) -> DataFrame:
+    """Read any export folder as records, decoding kind, owner and key fields from each key.
+
+    Only ``key`` and ``value`` are read, with an explicit schema, so an empty
+    export reads as zero rows and other stored columns are never scanned.
+    """
+    from graphshard.operators.keys import EDGE_KEY_BYTES, decode_edge_fields, key_kind, read_int64, \
+        signed_type_or_tag
+
+    df = read_export(spark, path, RECORD_SCHEMA, shards)
+    k = F.col("key")
+    edge = decode_edge_fields(k)
+    is_edge = F.octet_length(k) == EDGE_KEY_BYTES
+    kind = key_kind(k)
+    return df.withColumns({
+        "kind": kind,
+        "vid": F.when(kind != "invalid", read_int64(k, 4)),
+        "type_or_tag": signed_type_or_tag(k),
+        "rank": F.when(is_edge, edge["rank"]),
+        "dst": F.when(is_edge, edge["dst"]),
+        "version": F.when(is_edge, edge["version"]).when(kind == "vertex", read_int64(k, 16, little_endian=False)),
+    })
