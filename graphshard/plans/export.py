@@ -75,13 +75,18 @@ class Export:
         return read_export(spark, self.path, self.schema, shards)
 
 
+def prepare_export(records: DataFrame, layout: Layout, order_by) -> DataFrame:
+    """The rows an export writes: exchanged by bucket, first of each key, in file order."""
+    return dedupe_keys(exchange_by_bucket(records, layout.buckets), order_by)
+
+
 def write_export(records: DataFrame, layout: Layout, path: str, order_by) -> Export:
     """De-duplicate records by key and write one key-sorted file per bucket.
 
     ``records`` must hold ``shard``, ``bucket`` and ``key``; ``order_by`` picks
     the record kept among equal keys.  Earlier output at ``path`` is replaced.
     """
-    deduped = dedupe_keys(exchange_by_bucket(records, layout.buckets), order_by)
+    deduped = prepare_export(records, layout, order_by)
     write_sorted(deduped, path)
     return Export(path, stored_schema(deduped))
 

@@ -42,7 +42,7 @@ def owner_counts(source: sources.Source, layout: Layout = EXAMPLE) -> DataFrame:
 
 def supply_shard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per shard when lineitem's supplier to part graph is loaded into 8 shards."""
-    source = sources.supply_edges(read_table(spark, tables_dir, "lineitem"))
+    source = sources.supply_edges(read_table(spark, tables_dir, "lineitem"), check_quantity=False)
     keys = record_keys(source, Layout(8, 1))
     return keys.groupBy("shard").agg(F.count(F.lit(1)).alias("records"))
 

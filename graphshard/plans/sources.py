@@ -157,22 +157,25 @@ def device_vertices(devices: DataFrame, schema: PropSchema) -> Source:
                      compact_time_version(F.col("seen_at")), schema)
 
 
-def supply_edges(lineitem: DataFrame) -> Source:
+def supply_edges(lineitem: DataFrame, check_quantity: bool = True) -> Source:
     """Supplier to part edges of ``lineitem``: type 1, rank 0, version 0.
 
     Properties ``name`` (the return flag, null as empty) and ``cnt`` (the floor
-    of the quantity, null as 0).  Rows with a null supplier or part, or a
-    quantity that is NaN, infinite or beyond 64 bits, are left out.
+    of the quantity, null as 0).  Rows with a null supplier or part are left
+    out, and so are rows whose quantity is NaN, infinite or beyond 64 bits
+    unless ``check_quantity`` is off (for counts that ignore properties).
     """
     q = F.col("l_quantity")
     usable_q = q.isNull() | (~F.isnan(q) & (q >= F.lit(INT64_MIN_DOUBLE)) & (q < F.lit(INT64_LIMIT_DOUBLE)))
-    ok = F.col("l_suppkey").isNotNull() & F.col("l_partkey").isNotNull() & usable_q
+    ok = F.col("l_suppkey").isNotNull() & F.col("l_partkey").isNotNull()
+    if check_quantity:
+        ok = ok & usable_q
     base = lineitem.select(
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("left_out")).alias("reason"),
         F.col("l_suppkey").alias("src"), F.lit(1).alias("edge_type"), F.lit(0).cast("long").alias("rank"),
         F.col("l_partkey").alias("dst"), F.lit(0).cast("long").alias("version"),
         F.coalesce(F.col("l_returnflag"), F.lit("")).alias("name"),
-        F.when(ok, F.coalesce(F.floor(q).cast("long"), F.lit(0).cast("long"))).alias("cnt"))
+        F.when(ok & usable_q, F.coalesce(F.floor(q).cast("long"), F.lit(0).cast("long"))).alias("cnt"))
     rows = base.withColumn("value", pack_value(["name", "cnt"]))
     return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)])
 

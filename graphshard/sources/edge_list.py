@@ -54,12 +54,16 @@ def parse_edge_lines(df: DataFrame, line: str = "line", on_error: str = "flag")
     })
 
 
-def read_edge_list(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    """Read every edge-list text file under ``path``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` of every text file under ``path``, read with a fixed schema.
 
     Lines end at ``\\n`` only, so a stray carriage return stays in the line and
-    makes it bad.  ``file_name`` is the file each line came from.
+    makes it bad.
     """
-    lines = (spark.read.schema("value string").option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
-    return parse_edge_lines(lines, "line", on_error)
+    return (spark.read.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+
+
+def read_edge_list(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Read and parse every edge-list text file under ``path``."""
+    return parse_edge_lines(read_lines(spark, path), "line", on_error)
