@@ -46,37 +46,37 @@ def unsigned_mod(v: Column | str, n: Column | str | int) -> Column:
     return F.pmod(F.pmod(v, n) + F.when(v < 0, two64).otherwise(F.lit(0).cast("long")), n)
 
 
-def _hex16(c: Column) -> Column:
-    """Sixteen upper-case hex digits of a 64-bit two's-complement value."""
-    return F.lpad(F.hex(c.cast("long")), 16, "0")
+def byte_swap(c: Column | str, width: int) -> Column:
+    """Reverse the order of the low ``width`` bytes of an integer (as a long)."""
+    x = _col(c).cast("long")
+    parts = [F.shiftleft(F.shiftright(x, 8 * i).bitwiseAND(F.lit(0xFF)), 8 * (width - 1 - i)) for i in range(width)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.bitwiseOR(p)
+    return out
 
 
 def le_hex(c: Column | str, width: int) -> Column:
     """Hex text of the low ``width`` bytes of ``c`` in little-endian order."""
-    h = _hex16(_col(c))
-    return F.concat(*[F.substring(h, 17 - 2 * (i + 1), 2) for i in range(width)])
+    return F.lpad(F.hex(byte_swap(c, width)), 2 * width, "0")
 
 
 def be_hex(c: Column | str) -> Column:
     """Hex text of the 8 bytes of ``c`` in big-endian order."""
-    return _hex16(_col(c))
-
-
-def _field_hex(key_hex: Column, offset: int, width: int, little_endian: bool) -> Column:
-    pairs = [F.substring(key_hex, 2 * (offset + i) + 1, 2) for i in range(width)]
-    if little_endian:
-        pairs.reverse()
-    return F.concat(*pairs)
+    return F.lpad(F.hex(_col(c).cast("long")), 16, "0")
 
 
 def read_int64(key: Column | str, offset: int, little_endian: bool = True) -> Column:
     """Signed 64-bit integer stored at ``offset`` of a binary column."""
-    hx = F.hex(_col(key))
-    return F.conv(_field_hex(hx, offset, 8, little_endian), 16, -10).cast("long")
+    field = F.hex(F.substring(_col(key), offset + 1, 8))
+    value = F.conv(field, 16, -10).cast("long")
+    return byte_swap(value, 8) if little_endian else value
 
 
 def read_int32(key: Column | str, offset: int, little_endian: bool = True) -> Column:
     """Signed 32-bit integer stored at ``offset`` of a binary column."""
-    hx = F.hex(_col(key))
-    raw = F.conv(_field_hex(hx, offset, 4, little_endian), 16, 10).cast("long")
-    return F.shiftright(F.shiftleft(raw, 32), 32).cast("int")
+    field = F.hex(F.substring(_col(key), offset + 1, 4))
+    value = F.conv(field, 16, 10).cast("long")
+    if little_endian:
+        value = byte_swap(value, 4)
+    return F.shiftright(F.shiftleft(value, 32), 32).cast("int")

@@ -6,8 +6,8 @@ prefix of ``yyyyMMddHHmmss`` (4 to 14 ASCII digits).  Missing fields take their
 minimum and out-of-range fields roll over, so ``20200230`` is 1 March 2020 and
 ``20201301`` is 1 January 2021.  Times before 1970 are rejected.
 
-The arithmetic is plain long math on the digit fields (a days-from-civil
-formula), so it never depends on the session time zone and never raises.
+The date arithmetic works on dates and epoch days only, so it never depends
+on the session time zone and never raises.
 """
 
 from __future__ import annotations
@@ -15,46 +15,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graphshard.functions.bits import INT64_MAX, _col, floor_div
+from graphshard.functions.bits import INT64_MAX, _col
 
 COMPACT_TIME_PATTERN = r"^[0-9]{4,14}\z"
 
 
-def _days_from_civil(y: Column, m: Column, d: Column) -> Column:
-    """Days since 1970-01-01 of the proleptic Gregorian date ``y-m-d``."""
-    y = y - F.when(m <= 2, F.lit(1)).otherwise(F.lit(0))
-    era = floor_div(y, 400)
-    yoe = y - era * 400
-    mp = F.pmod(m + 9, F.lit(12))
-    doy = F.call_function("div", mp * 153 + 2, F.lit(5)) + d - 1
-    doe = yoe * 365 + F.call_function("div", yoe, F.lit(4)) - F.call_function("div", yoe, F.lit(100)) + doy
-    return era * 146097 + doe - 719468
-
-
 def compact_time_seconds(text: Column | str, tz: str = "UTC") -> Column:
     """Epoch seconds of a compact time, or null when it is malformed or before 1970.
 
-    ``tz`` is the zone the wall-clock text is written in.
+    The fields are added to 1 January of the year with ``add_months`` and
+    ``date_add``, which roll over out-of-range months and days; every field
+    is read once, so the expression stays small.  ``tz`` is the zone the
+    wall-clock text is written in.
     """
     s = _col(text)
+    valid = s.rlike(COMPACT_TIME_PATTERN)
     n = F.length(s)
 
     def field(start: int, width: int, default: int) -> Column:
-        return F.when(n >= start, F.substring(s, start, width).try_cast("long")).otherwise(F.lit(default).cast("long"))
+        return F.when(n >= start, F.substring(s, start, width).try_cast("int")).otherwise(F.lit(default))
 
-    year = field(1, 4, 0)
-    month0 = field(5, 2, 1) - 1
-    day = field(7, 2, 1)
-    hour = field(9, 2, 0)
-    minute = field(11, 2, 0)
-    second = field(13, 2, 0)
-    y = year + floor_div(month0, 12)
-    m = F.pmod(month0, F.lit(12)) + 1
-    days = _days_from_civil(y, m, F.lit(1).cast("long")) + day - 1
-    secs = days * 86400 + hour * 3600 + minute * 60 + second
+    year = F.substring(s, 1, 4).try_cast("int")
+    jan1 = F.when(valid & (year >= 1), F.make_date(year, F.lit(1), F.lit(1)))
+    day = F.date_add(F.add_months(jan1, field(5, 2, 1) - 1), field(7, 2, 1) - 1)
+    secs = (F.unix_date(day).cast("long") * 86400 + field(9, 2, 0).cast("long") * 3600
+            + field(11, 2, 0).cast("long") * 60 + field(13, 2, 0).cast("long"))
     if tz.upper() != "UTC":
         secs = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(secs), tz))
-    return F.when(s.rlike(COMPACT_TIME_PATTERN) & (secs >= 0), secs)
+    return F.when(secs >= 0, secs)
 
 
 def version_from_seconds(seconds: Column | str) -> Column:

@@ -12,9 +12,23 @@ from pyspark.sql import functions as F
 MAX_CONFIG_ROWS = 100_000
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that arrives in fewer partitions than the session
+    has cores (for example one unsplittable file) is spread over them before
+    the per-row work; a scan that is already split is left alone.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the session's cores when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def check_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> int:
