@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphshard.functions import sql as S
 from graphshard.functions.bits import le_hex, read_int64
 from graphshard.layout import EXAMPLE, Layout
 from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
@@ -191,3 +192,118 @@ def reshard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     old_field = le_hex(F.shiftleft(old_shard.cast("long"), 8).bitwiseOR(F.lit(1)), 4)
     return moved.select("shard", "bucket", "pos", "key_hex",
                         F.concat(old_field, F.substring(F.col("key_hex"), 9, 1 << 30)).alias("old_key_hex"))
+
+
+# -- reference SQL (DuckDB) stating what the exports hold ----------------------------
+
+def transfer_records_sql(where: str = "TRUE", shards: int = 100, per_shard: int = 1) -> str:
+    """CTEs ending in ``trecs``: the transfer export's records, one per key, without positions."""
+    version = S.compact_version("event_time")
+    key = S.edge_key_hex("shard", "src", "edge_type", "rank", "dst", "version")
+    return f"""
+tq AS (
+  SELECT txn_id, ingested_at, src_id, dst_id, edge_type, rank, {version} AS version,
+         COALESCE(amount, 0.0) AS amount, {S.coerce_int_text('fee')} AS fee, COALESCE(currency, '') AS currency,
+         COALESCE(memo, '') AS memo, COALESCE(channel, 0)::BIGINT AS channel, COALESCE(flagged, FALSE) AS flagged
+  FROM transfers WHERE {where}),
+tgood AS (
+  SELECT * FROM tq WHERE edge_type BETWEEN 1 AND 1073741823 AND version IS NOT NULL AND fee IS NOT NULL),
+tmir AS (
+  SELECT src_id AS src, edge_type, rank, dst_id AS dst, version, txn_id, ingested_at, amount, fee, currency, memo,
+         channel, flagged FROM tgood
+  UNION ALL
+  SELECT dst_id, -edge_type, rank, src_id, version, txn_id, ingested_at, amount, fee, currency, memo, channel,
+         flagged FROM tgood),
+tplaced AS (SELECT *, {S.shard('src', shards)} AS shard, {S.bucket('src', shards, per_shard)} AS bucket FROM tmir),
+tkeyed AS (SELECT *, {key} AS key_hex FROM tplaced),
+trecs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY ingested_at DESC, txn_id DESC) AS rn FROM tkeyed)
+  WHERE rn = 1)"""
+
+
+def _positioned(table: str, columns: str) -> str:
+    return (f"SELECT shard, bucket, (row_number() OVER (PARTITION BY shard, bucket ORDER BY unhex(key_hex)) - 1)"
+            f"::BIGINT AS pos, key_hex, {columns} FROM {table}")
+
+
+TRANSFER_EDGE_EXPORT_SQL = f"""
+WITH {transfer_records_sql()}
+{_positioned('trecs', 'src, edge_type, rank, dst, version, txn_id, ingested_at, amount, fee, currency, memo, '
+                      'channel, flagged')}
+"""
+
+
+def edge_list_sql(table: str = "follow_lines") -> str:
+    """CTEs ending in ``parsed``: every line with its fields and error, as the edge-list rules say."""
+    return f"""
+fl AS (SELECT file_name, line, string_split(line, ',') AS f FROM {table}),
+fp AS (
+  SELECT file_name, line, len(f) AS n, f[3] AS name,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS src,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS dst,
+         CASE WHEN f[4] = '' THEN 0 ELSE {S.integer_text('f[4]')} END AS cnt
+  FROM fl),
+parsed AS (
+  SELECT *, CASE WHEN n < 4 THEN 'short_line' WHEN src IS NULL THEN 'bad_src' WHEN dst IS NULL THEN 'bad_dst'
+                 WHEN cnt IS NULL THEN 'bad_cnt' END AS error
+  FROM fp)"""
+
+
+def edge_records_sql(good: str, props: str, order: str, shards: int, per_shard: int, version: str = "0") -> str:
+    """CTEs ending in ``recs``: mirrored, keyed, de-duplicated edge records of ``good``."""
+    key = S.edge_key_hex("shard", "src", "edge_type", "rank", "dst", "version")
+    return f"""
+mir AS (
+  SELECT src, 1 AS edge_type, 0::BIGINT AS rank, dst, {version}::BIGINT AS version, {props} FROM {good}
+  UNION ALL
+  SELECT dst, -1, 0::BIGINT, src, {version}::BIGINT, {props} FROM {good}),
+placed AS (SELECT *, {S.shard('src', shards)} AS shard, {S.bucket('src', shards, per_shard)} AS bucket FROM mir),
+keyed AS (SELECT *, {key} AS key_hex FROM placed),
+recs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY {order}) AS rn FROM keyed) WHERE rn = 1)"""
+
+
+FOLLOW_EDGE_EXPORT_SQL = f"""
+WITH {edge_list_sql()},
+good AS (SELECT src, dst, name, cnt FROM parsed WHERE error IS NULL),
+{edge_records_sql('good', 'name, cnt', 'name, cnt', 100, 1)}
+{_positioned('recs', 'src, edge_type, dst, name, cnt')}
+"""
+
+SUPPLY_EDGE_EXPORT_SQL = f"""
+WITH good AS (
+  SELECT l_suppkey AS src, l_partkey AS dst, COALESCE(l_returnflag, '') AS name,
+         COALESCE(floor(l_quantity)::BIGINT, 0) AS cnt
+  FROM lineitem
+  WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL
+    AND (l_quantity IS NULL OR (NOT isnan(l_quantity) AND l_quantity >= -9.223372036854775808e18
+                                AND l_quantity < 9.223372036854775808e18))),
+{edge_records_sql('good', 'name, cnt', 'name, cnt', 8, 2)}
+{_positioned('recs', 'src, edge_type, dst, name, cnt')}
+"""
+
+
+def account_records_sql(shards: int = 100, per_shard: int = 1) -> str:
+    """CTEs ending in ``arecs``: the account export's vertex records, one per key."""
+    key = S.vertex_key_hex("shard", "vid", "tag_id", "version")
+    return f"""
+aq AS (
+  SELECT account_id AS vid, tag_id, {S.compact_version('updated')} AS version, COALESCE(name, '') AS name,
+         COALESCE(balance, 0.0) AS balance, COALESCE(level, 0) AS level, COALESCE(verified, FALSE) AS verified,
+         COALESCE(bio, '') AS bio, COALESCE(photo, ''::BLOB) AS photo
+  FROM accounts),
+agood AS (SELECT * FROM aq WHERE tag_id BETWEEN 0 AND 1073741823 AND version IS NOT NULL),
+aplaced AS (SELECT *, {S.shard('vid', shards)} AS shard, {S.bucket('vid', shards, per_shard)} AS bucket FROM agood),
+akeyed AS (SELECT *, {key} AS key_hex FROM aplaced),
+arecs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY name, balance, level, verified, bio, photo) AS rn
+    FROM akeyed) WHERE rn = 1)"""
+
+
+ACCOUNT_VERTEX_EXPORT_SQL = f"""
+WITH {account_records_sql()}
+{_positioned('arecs', 'vid, tag_id, version, name, balance, level, verified, bio, photo')}
+"""

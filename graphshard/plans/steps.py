@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphshard.functions import sql as S
 from graphshard.functions.compact_time import compact_time_seconds, compact_time_version
 from graphshard.functions.murmur import vertex_id_hash
 from graphshard.layout import EXAMPLE
 from graphshard.operators import dedupe, keys, props
 from graphshard.operators.mirror import mirror_edges as mirror
 from graphshard.operators.placement import place_by_layouts
-from graphshard.plans.exports import run_graph_export, run_transfer_export, schema_of
+from graphshard.plans.exports import edge_list_sql, run_graph_export, run_transfer_export, schema_of
 from graphshard.sources.edge_list import parse_edge_lines
 from graphshard.sources.export import read_export, shard_manifest as manifest, write_shards as write
 from graphshard.sources.tables import load_layouts, read_table
@@ -176,3 +177,107 @@ def stamp_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version of every distinct account update time (null when rejected)."""
     a = read_table(spark, tables_dir, "accounts").select("updated").where(F.col("updated").isNotNull())
     return a.distinct().select("updated", compact_time_version(F.col("updated")).alias("version"))
+
+
+# -- reference SQL (DuckDB) stating what the steps return ------------------------------
+
+ASSIGN_SHARD_SQL = f"""
+SELECT a.account_id, l.layout_name, {S.shard('a.account_id', 'l.shards')} AS shard
+FROM (SELECT DISTINCT account_id FROM accounts) a CROSS JOIN layouts l
+"""
+
+PARTITION_BY_BUCKET_SQL = f"""
+SELECT a.account_id, l.layout_name, {S.shard('a.account_id', 'l.shards')} AS shard,
+       {S.bucket('a.account_id', 'l.shards', 'l.buckets_per_shard')} AS bucket
+FROM (SELECT DISTINCT account_id FROM accounts) a CROSS JOIN layouts l
+"""
+
+MIRROR_EDGES_SQL = """
+SELECT txn_id, ingested_at, src_id AS src, edge_type, rank, dst_id AS dst, event_time FROM transfers
+UNION ALL
+SELECT txn_id, ingested_at, dst_id, -edge_type, rank, src_id, event_time FROM transfers
+"""
+
+ENCODE_EDGE_KEYS_SQL = f"""
+WITH t AS (SELECT *, {S.compact_version('event_time')} AS version FROM transfers)
+SELECT txn_id, ingested_at,
+       {S.edge_key_hex(S.shard('src_id', 100), 'src_id', 'edge_type', 'rank', 'dst_id', 'version')} AS key_hex
+FROM t WHERE edge_type BETWEEN 1 AND 1073741823 AND version IS NOT NULL
+"""
+
+ENCODE_VERTEX_KEYS_SQL = f"""
+WITH a AS (SELECT *, {S.compact_version('updated')} AS version FROM accounts)
+SELECT account_id, tag_id, updated,
+       {S.vertex_key_hex(S.shard('account_id', 100), 'account_id', 'tag_id', 'version')} AS key_hex
+FROM a WHERE tag_id BETWEEN 0 AND 1073741823 AND version IS NOT NULL
+"""
+
+_EDGE_TYPE_RAW = S.read_le("key", 12, 4)
+
+DECODE_EDGE_KEYS_SQL = f"""
+SELECT hex(key) AS key_hex, {S.read_le('key', 4, 8)} AS src,
+       CASE WHEN {_EDGE_TYPE_RAW} > 0 THEN {_EDGE_TYPE_RAW} & 3221225471 ELSE {_EDGE_TYPE_RAW} END::INTEGER
+         AS edge_type,
+       {S.read_le('key', 16, 8)} AS rank, {S.read_le('key', 24, 8)} AS dst, {S.read_be('key', 32)} AS version
+FROM export_records WHERE octet_length(key) = 40
+"""
+
+DECODE_VERTEX_KEYS_SQL = f"""
+SELECT hex(key) AS key_hex, {S.read_le('key', 4, 8)} AS vid, {S.read_le('key', 12, 4)} AS tag_id,
+       {S.read_be('key', 16)} AS version
+FROM export_records WHERE octet_length(key) = 24
+"""
+
+KEY_FIELDS_SQL = f"""
+SELECT *,
+  CASE octet_length(key) WHEN 24 THEN 'vertex' WHEN 40 THEN 'edge' ELSE 'invalid' END AS kind,
+  CASE WHEN octet_length(key) IN (24, 40) THEN CAST(floor({S.read_le('key', 0, 4)} / 256) AS INTEGER) END
+    AS key_shard,
+  CASE WHEN octet_length(key) IN (24, 40) THEN {S.read_le('key', 4, 8)} END AS vid,
+  CASE octet_length(key) WHEN 24 THEN {S.read_be('key', 16)} WHEN 40 THEN {S.read_be('key', 32)} END AS version
+FROM export_records
+"""
+
+CLASSIFY_KEYS_SQL = f"""
+SELECT hex(key) AS key_hex, kind, key_shard, vid, version, shard, bucket FROM ({KEY_FIELDS_SQL})
+"""
+
+DEDUPE_KEYS_SQL = """
+SELECT shard, bucket, hex(key) AS key_hex, min(COALESCE(value, ''::BLOB)) AS value
+FROM export_records GROUP BY shard, bucket, key
+"""
+
+SORT_BY_KEY_SQL = """
+SELECT shard, bucket, (row_number() OVER (PARTITION BY shard, bucket ORDER BY key) - 1)::BIGINT AS pos,
+       hex(key) AS key_hex
+FROM export_records
+"""
+
+READ_EDGE_LIST_SQL = f"""
+WITH {edge_list_sql()}
+SELECT file_name, line, CASE WHEN error IS NULL THEN src END AS src, CASE WHEN error IS NULL THEN dst END AS dst,
+       CASE WHEN error IS NULL THEN name END AS name, CASE WHEN error IS NULL THEN cnt END AS cnt, error
+FROM parsed
+"""
+
+COERCE_PROPS_SQL = f"""
+WITH c AS (SELECT *, {S.coerce_int_text('fee')} AS fee_v FROM transfers)
+SELECT txn_id, ingested_at,
+       CASE WHEN fee_v IS NOT NULL THEN COALESCE(amount, 0.0) END AS amount, fee_v AS fee,
+       CASE WHEN fee_v IS NOT NULL THEN COALESCE(currency, '') END AS currency,
+       CASE WHEN fee_v IS NOT NULL THEN COALESCE(memo, '') END AS memo,
+       CASE WHEN fee_v IS NOT NULL THEN COALESCE(channel, 0)::BIGINT END AS channel,
+       CASE WHEN fee_v IS NOT NULL THEN COALESCE(flagged, FALSE) END AS flagged,
+       CASE WHEN fee_v IS NULL THEN 'fee' END AS error
+FROM c
+"""
+
+PARSE_COMPACT_TIME_SQL = f"""
+SELECT event_time, {S.compact_seconds('event_time')} AS epoch_seconds
+FROM (SELECT DISTINCT event_time FROM transfers WHERE event_time IS NOT NULL)
+"""
+
+STAMP_VERSIONS_SQL = f"""
+SELECT updated, {S.compact_version('updated')} AS version
+FROM (SELECT DISTINCT updated FROM accounts WHERE updated IS NOT NULL)
+"""
