@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphshard.functions import sql as S
 from graphshard.functions.compact_time import compact_time_version
 from graphshard.layout import EXAMPLE, Layout
 from graphshard.operators import audit, keys
 from graphshard.operators.placement import shard_of
+from graphshard.plans.steps import DECODE_EDGE_KEYS_SQL, KEY_FIELDS_SQL
 from graphshard.sources.tables import load_layouts, read_table
 
 AUDIT_LAYOUT_NAME = "audit"
@@ -77,3 +79,58 @@ def key_roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices = a.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(vertex_bad).alias("mismatches"))
     return (edges.select(F.lit("transfers").alias("source"), "rows_checked", "mismatches")
             .unionByName(vertices.select(F.lit("accounts").alias("source"), "rows_checked", "mismatches")))
+
+
+# -- reference SQL (DuckDB) stating what the audits return -----------------------------
+
+def _audit_fields_sql() -> str:
+    return f"""
+lay AS (SELECT shards AS p, buckets_per_shard AS s FROM layouts WHERE layout_name = '{AUDIT_LAYOUT_NAME}'),
+f AS (SELECT r.*, lay.p, lay.s FROM ({KEY_FIELDS_SQL}) r CROSS JOIN lay),
+checks AS (
+  SELECT *,
+    kind = 'invalid' AS bad_length,
+    kind <> 'invalid' AND (key_shard <> {S.shard('vid', 'p')} OR key_shard <> shard) AS shard_mismatch,
+    kind <> 'invalid' AND NOT (bucket BETWEEN s * (key_shard - 1) AND s * key_shard - 1) AS bucket_outside_shard,
+    kind <> 'invalid' AND (bucket BETWEEN s * (key_shard - 1) AND s * key_shard - 1)
+      AND bucket <> {S.bucket('vid', 'p', 's')} AS wrong_bucket
+  FROM f)"""
+
+
+CHECK_PLACEMENT_SQL = f"""
+WITH {_audit_fields_sql()}
+SELECT hex(key) AS key_hex, shard, bucket,
+       CASE WHEN bad_length THEN 'bad_length' WHEN shard_mismatch THEN 'shard_mismatch'
+            WHEN bucket_outside_shard THEN 'bucket_outside_shard' END AS problem
+FROM checks WHERE bad_length OR shard_mismatch OR bucket_outside_shard
+"""
+
+EXPORT_AUDIT_SQL = f"""
+WITH {_audit_fields_sql()},
+dups AS (SELECT shard, bucket, key FROM export_records GROUP BY ALL HAVING count(*) > 1),
+flagged AS (
+  SELECT c.*, d.key IS NOT NULL AS duplicate_key FROM checks c
+  LEFT JOIN dups d ON c.shard = d.shard AND c.bucket = d.bucket AND c.key = d.key),
+listed AS (
+  SELECT key, shard, bucket, list_sort(list_filter([
+    CASE WHEN bad_length THEN 'bad_length' END, CASE WHEN shard_mismatch THEN 'shard_mismatch' END,
+    CASE WHEN bucket_outside_shard THEN 'bucket_outside_shard' END, CASE WHEN wrong_bucket THEN 'wrong_bucket' END,
+    CASE WHEN duplicate_key THEN 'duplicate_key' END, CASE WHEN value IS NULL THEN 'null_value' END],
+    lambda x: x IS NOT NULL)) AS problems
+  FROM flagged)
+SELECT hex(key) AS key_hex, shard, bucket, problems FROM listed WHERE len(problems) > 0
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT shard, bucket, hex(key) AS key_hex, count(*) AS copies,
+       count(DISTINCT COALESCE(value, ''::BLOB)) AS distinct_values,
+       count(DISTINCT COALESCE(value, ''::BLOB)) > 1 AS conflict
+FROM export_records GROUP BY shard, bucket, key HAVING count(*) > 1
+"""
+
+MIRROR_AUDIT_SQL = f"""
+WITH e AS (SELECT DISTINCT src, edge_type, rank, dst, version FROM ({DECODE_EDGE_KEYS_SQL}))
+SELECT a.* FROM e a
+WHERE NOT EXISTS (SELECT 1 FROM e b WHERE b.src = a.dst AND b.edge_type = -a.edge_type AND b.rank = a.rank
+                  AND b.dst = a.src AND b.version = a.version)
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphshard.functions import sql as S
 from graphshard.functions.compact_time import compact_time_version
 from graphshard.functions.murmur import vertex_id_hash
 from graphshard.layout import EXAMPLE, Layout
@@ -19,6 +20,7 @@ from graphshard.operators.keys import edge_key_hex
 from graphshard.operators.placement import bucket_of, place_by_layouts, shard_of
 from graphshard.operators.props import default_fill_counts as fill_counts
 from graphshard.plans import exports, sources
+from graphshard.plans.exports import account_records_sql, transfer_records_sql
 from graphshard.plans.export import records_of, unique_records
 from graphshard.plans.workspace import new_folder
 from graphshard.sources.export import read_export, stored_schema, write_sorted
@@ -299,3 +301,167 @@ def hash_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared = hashed.groupBy("vid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return (hashed.join(shared, "vid", "left_semi").groupBy("vid")
             .agg(F.array_sort(F.collect_list("fingerprint")).alias("keys"), F.count(F.lit(1)).alias("n")))
+
+
+# -- reference SQL (DuckDB) stating what the reports return ----------------------------
+
+SUPPLY_SHARD_COUNTS_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT l_suppkey AS s, l_partkey AS p FROM lineitem
+  WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL),
+owners AS (SELECT s AS owner FROM pairs UNION ALL SELECT p FROM pairs)
+SELECT {S.shard('owner', 8)} AS shard, count(*) AS records FROM owners GROUP BY 1
+"""
+
+DANGLING_EDGES_SQL = """
+WITH o AS (SELECT src_id AS vid, count(*) AS n FROM transfers GROUP BY 1),
+     i AS (SELECT dst_id AS vid, count(*) AS n FROM transfers GROUP BY 1),
+     u AS (SELECT COALESCE(o.vid, i.vid) AS vid, COALESCE(o.n, 0) AS src_rows, COALESCE(i.n, 0) AS dst_rows
+           FROM o FULL OUTER JOIN i ON o.vid = i.vid)
+SELECT * FROM u WHERE vid NOT IN (SELECT account_id FROM accounts)
+"""
+
+VERTEX_DEGREES_SQL = f"""
+WITH {transfer_records_sql()}
+SELECT src AS vid, abs(edge_type)::INTEGER AS type, count(*) FILTER (WHERE edge_type > 0) AS out_records,
+       count(*) FILTER (WHERE edge_type < 0) AS in_records
+FROM trecs GROUP BY 1, 2
+"""
+
+_OWNER_COUNTS_SQL = f"""
+{transfer_records_sql()},
+owners AS (SELECT src AS vid, count(*) AS records FROM trecs GROUP BY 1)"""
+
+SHARD_BALANCE_REPORT_SQL = f"""
+WITH {_OWNER_COUNTS_SQL},
+loads AS (
+  SELECT l.layout_name, {S.bucket('o.vid', 'l.shards', 'l.buckets_per_shard')} AS bucket, sum(o.records) AS n
+  FROM owners o CROSS JOIN layouts l GROUP BY 1, 2),
+per AS (SELECT layout_name, count(*) AS used, min(n) AS lo, max(n) AS hi, sum(n) AS total FROM loads GROUP BY 1)
+SELECT l.layout_name, (l.shards * l.buckets_per_shard)::BIGINT AS buckets,
+       (l.shards * l.buckets_per_shard - COALESCE(p.used, 0))::BIGINT AS empty_buckets,
+       (CASE WHEN COALESCE(p.used, 0) < l.shards * l.buckets_per_shard THEN 0 ELSE p.lo END)::BIGINT AS min_records,
+       COALESCE(p.hi, 0)::BIGINT AS max_records,
+       COALESCE(p.total, 0) / (l.shards * l.buckets_per_shard) AS mean_records,
+       CASE WHEN COALESCE(p.total, 0) > 0 THEN p.hi / (p.total / (l.shards * l.buckets_per_shard)) END
+         AS max_over_mean
+FROM layouts l LEFT JOIN per p USING (layout_name)
+"""
+
+HOT_VERTEX_REPORT_SQL = f"""
+WITH {_OWNER_COUNTS_SQL},
+placed AS (SELECT *, {S.shard('vid', 100)} AS shard, {S.bucket('vid', 100, 1)} AS bucket FROM owners),
+per_bucket AS (SELECT bucket, sum(records) AS bucket_records FROM placed GROUP BY 1),
+top AS (SELECT *, row_number() OVER (ORDER BY records DESC, vid ASC) AS place FROM placed)
+SELECT place::INTEGER AS place, vid, records, records / (SELECT sum(records) FROM owners) AS share, shard,
+       t.bucket, b.bucket_records::BIGINT AS bucket_records, records / b.bucket_records AS bucket_share
+FROM top t JOIN per_bucket b ON t.bucket = b.bucket WHERE place <= 20
+"""
+
+LATEST_EDGE_VERSIONS_SQL = f"""
+WITH {transfer_records_sql()}
+SELECT src, edge_type, rank, dst, min(version) AS version, count(*) AS versions, arg_min(txn_id, version) AS txn_id,
+       arg_min(amount, version) AS amount, arg_min(ingested_at, version) AS ingested_at
+FROM trecs WHERE edge_type > 0 GROUP BY 1, 2, 3, 4
+"""
+
+LATEST_VERTEX_VERSIONS_SQL = f"""
+WITH {account_records_sql()}
+SELECT vid, tag_id, min(version) AS version, count(*) AS versions, arg_min(name, version) AS name,
+       arg_min(balance, version) AS balance, arg_min(level, version) AS level,
+       arg_min(verified, version) AS verified, arg_min(bio, version) AS bio
+FROM arecs GROUP BY 1, 2
+"""
+
+_DIFF_SQL = f"""
+WITH {transfer_records_sql(f"ingested_at < to_timestamp({DIFF_CUTOFF_EPOCH})").replace('trecs', 'old_recs')
+      .replace('tq AS', 'oq AS').replace('FROM tq', 'FROM oq').replace('tgood', 'ogood')
+      .replace('tmir', 'omir').replace('tplaced', 'oplaced').replace('tkeyed', 'okeyed')},
+{transfer_records_sql()},
+d AS (
+  SELECT COALESCE(n.key_hex, o.key_hex) AS key_hex,
+         CASE WHEN o.key_hex IS NULL THEN 'added' WHEN n.key_hex IS NULL THEN 'removed'
+              WHEN o.txn_id IS DISTINCT FROM n.txn_id OR o.amount IS DISTINCT FROM n.amount
+                OR o.fee IS DISTINCT FROM n.fee OR o.currency IS DISTINCT FROM n.currency
+                OR o.memo IS DISTINCT FROM n.memo OR o.channel IS DISTINCT FROM n.channel
+                OR o.flagged IS DISTINCT FROM n.flagged THEN 'changed' END AS change,
+         COALESCE(n.shard, o.shard) AS shard, COALESCE(n.bucket, o.bucket) AS bucket,
+         o.txn_id AS old_txn_id, n.txn_id AS new_txn_id, n.src, n.edge_type, n.rank, n.dst, n.version
+  FROM old_recs o FULL OUTER JOIN trecs n ON o.key_hex = n.key_hex)"""
+
+EXPORT_DIFF_SQL = f"""
+{_DIFF_SQL}
+SELECT key_hex, change, shard, bucket, old_txn_id, new_txn_id FROM d WHERE change IS NOT NULL
+"""
+
+INCREMENTAL_EXPORT_SQL = f"""
+{_DIFF_SQL}
+SELECT shard, bucket, (row_number() OVER (PARTITION BY shard, bucket ORDER BY unhex(key_hex)) - 1)::BIGINT AS pos,
+       key_hex, src, edge_type, rank, dst, version, new_txn_id AS txn_id
+FROM d WHERE change IN ('added', 'changed')
+"""
+
+DEFAULT_FILL_COUNTS_SQL = """
+WITH counts AS (
+  SELECT 'transfer_v1' AS schema_name, 'amount' AS column_name, count(*) FILTER (WHERE amount IS NULL) AS filled
+  FROM transfers
+  UNION ALL SELECT 'transfer_v1', 'fee', count(*) FILTER (WHERE fee IS NULL OR fee = '') FROM transfers
+  UNION ALL SELECT 'transfer_v1', 'currency', count(*) FILTER (WHERE currency IS NULL) FROM transfers
+  UNION ALL SELECT 'transfer_v1', 'memo', count(*) FILTER (WHERE memo IS NULL) FROM transfers
+  UNION ALL SELECT 'transfer_v1', 'channel', count(*) FILTER (WHERE channel IS NULL) FROM transfers
+  UNION ALL SELECT 'transfer_v1', 'flagged', count(*) FILTER (WHERE flagged IS NULL) FROM transfers
+  UNION ALL SELECT 'account_v1', 'name', count(*) FILTER (WHERE name IS NULL) FROM accounts
+  UNION ALL SELECT 'account_v1', 'balance', count(*) FILTER (WHERE balance IS NULL) FROM accounts
+  UNION ALL SELECT 'account_v1', 'level', count(*) FILTER (WHERE level IS NULL) FROM accounts
+  UNION ALL SELECT 'account_v1', 'verified', count(*) FILTER (WHERE verified IS NULL) FROM accounts
+  UNION ALL SELECT 'account_v1', 'bio', count(*) FILTER (WHERE bio IS NULL) FROM accounts
+  UNION ALL SELECT 'account_v1', 'photo', count(*) FILTER (WHERE photo IS NULL) FROM accounts
+  UNION ALL SELECT 'device_v1', 'os', count(*) FILTER (WHERE os IS NULL) FROM devices
+  UNION ALL SELECT 'device_v1', 'model', count(*) FILTER (WHERE model IS NULL) FROM devices
+  UNION ALL SELECT 'device_v1', 'trusted', count(*) FILTER (WHERE trusted IS NULL) FROM devices
+  UNION ALL SELECT 'device_v1', 'risk', count(*) FILTER (WHERE risk IS NULL) FROM devices
+  UNION ALL SELECT 'login_v1', 'success', count(*) FILTER (WHERE success IS NULL) FROM logins
+  UNION ALL SELECT 'login_v1', 'method', count(*) FILTER (WHERE method IS NULL) FROM logins)
+SELECT c.schema_name, c.column_name, p.declared_type, c.filled
+FROM counts c JOIN (SELECT DISTINCT schema_name, column_name, declared_type FROM prop_schemas) p
+  USING (schema_name, column_name)
+"""
+
+DROPPED_DUPLICATES_SQL = f"""
+WITH q AS (
+  SELECT *, {S.compact_version('event_time')} AS version, {S.coerce_int_text('fee')} AS fee_v FROM transfers),
+good AS (
+  SELECT *, {S.edge_key_hex(S.shard('src_id', 100), 'src_id', 'edge_type', 'rank', 'dst_id', 'version')} AS key_hex
+  FROM q WHERE edge_type BETWEEN 1 AND 1073741823 AND version IS NOT NULL AND fee_v IS NOT NULL),
+w AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY ingested_at DESC, txn_id DESC) AS rn FROM good)
+  WHERE rn = 1)
+SELECT g.txn_id, g.ingested_at, g.key_hex, w.txn_id AS winner_txn_id, w.ingested_at AS winner_ingested_at
+FROM good g JOIN w USING (key_hex)
+WHERE g.txn_id IS DISTINCT FROM w.txn_id OR g.src_id IS DISTINCT FROM w.src_id
+   OR g.dst_id IS DISTINCT FROM w.dst_id OR g.edge_type IS DISTINCT FROM w.edge_type
+   OR g.rank IS DISTINCT FROM w.rank OR g.event_time IS DISTINCT FROM w.event_time
+   OR g.ingested_at IS DISTINCT FROM w.ingested_at OR g.amount IS DISTINCT FROM w.amount
+   OR g.fee IS DISTINCT FROM w.fee OR g.currency IS DISTINCT FROM w.currency OR g.memo IS DISTINCT FROM w.memo
+   OR g.channel IS DISTINCT FROM w.channel OR g.flagged IS DISTINCT FROM w.flagged
+"""
+
+BUCKET_SIZE_PLAN_SQL = f"""
+WITH {_OWNER_COUNTS_SQL},
+total AS (SELECT sum(records) AS n FROM owners),
+trial AS (
+  SELECT p.shards AS p, s.s, {S.bucket('o.vid', 'p.shards', 's.s')} AS bucket, sum(o.records) AS load
+  FROM owners o CROSS JOIN (SELECT DISTINCT shards FROM layouts) p CROSS JOIN range(1, 65) s(s)
+  GROUP BY 1, 2, 3),
+worst AS (SELECT p, s, max(load) AS max_load FROM trial GROUP BY 1, 2),
+budget AS (SELECT DISTINCT shards AS p, (2 * ceil((SELECT n FROM total) / shards))::BIGINT AS budget FROM layouts),
+best AS (
+  SELECT b.p, b.budget, min(w.s) FILTER (WHERE w.max_load <= b.budget) AS fit
+  FROM budget b JOIN worst w ON w.p = b.p GROUP BY 1, 2),
+heavy AS (SELECT vid FROM owners ORDER BY records DESC, vid ASC LIMIT 1)
+SELECT l.layout_name, l.shards, b.budget, b.fit::INTEGER AS buckets_per_shard,
+       (SELECT max_load FROM worst w WHERE w.p = b.p AND w.s = COALESCE(b.fit, 64))::BIGINT AS max_bucket_records,
+       (SELECT vid FROM heavy) AS heaviest_vid
+FROM layouts l JOIN best b ON b.p = l.shards
+"""
