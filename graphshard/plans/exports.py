@@ -123,7 +123,9 @@ def run_graph_export(spark: SparkSession, tables_dir: str, layout: Layout = EXAM
     names = ["accounts", "devices", "transfers", "logins"]
     quarantine = None
     for name, source in zip(names, sources):
-        part = source.rejected.select(F.lit(name).alias("source"), "reason")
+        rejected = source.rejected
+        raw = [c for c in rejected.columns if c != "reason"]
+        part = rejected.select(F.lit(name).alias("source"), "reason", F.to_json(F.struct(*raw)).alias("row"))
         quarantine = part if quarantine is None else quarantine.unionByName(part)
     quarantine.write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     return export_sources(sources, layout, os.path.join(base, "records"))

@@ -35,6 +35,7 @@ class Source:
     props: list[str]                # property columns, in schema order
     order: list[tuple[str, bool]] = field(default_factory=list)   # (column, descending) picking the survivor
     carry: list[str] = field(default_factory=list)   # extra columns kept in the records
+    quarantine: DataFrame | None = None   # rejected input rows as read, with their reason
 
     @property
     def order_by(self) -> list[Column]:
@@ -46,6 +47,9 @@ class Source:
 
     @property
     def rejected(self) -> DataFrame:
+        """Rejected rows with ``reason``: the raw input columns when the source keeps them."""
+        if self.quarantine is not None:
+            return self.quarantine
         return self.rows.where(F.col("reason").isNotNull())
 
 
@@ -66,6 +70,11 @@ def _first_reason(*checks: tuple[Column, str] | Column) -> Column:
     return out
 
 
+def _quarantine(raw: DataFrame, reason: Column) -> DataFrame:
+    """Rejected input rows as read, with their reason; coerced values are never computed here."""
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def _with_props(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add the coerced properties (null on rejected rows) and ``value``."""
     good = F.col("reason").isNull()
@@ -101,7 +110,7 @@ def transfer_edges(transfers: DataFrame, schema: PropSchema) -> Source:
     rows = _with_props(base, values)
     return Source(rows, "edge", [c for c, _ in schema],
                   order=[("ingested_at", True), ("txn_id", True)],
-                  carry=["txn_id", "ingested_at"])
+                  carry=["txn_id", "ingested_at"], quarantine=_quarantine(transfers, reason))
 
 
 def follow_edges(lines: DataFrame) -> Source:
@@ -112,7 +121,8 @@ def follow_edges(lines: DataFrame) -> Source:
         "src", F.lit(1).alias("edge_type"), F.lit(0).cast("long").alias("rank"), "dst",
         F.lit(0).cast("long").alias("version"), "name", "cnt",
         F.when(F.col("error").isNull(), pack_value(["name", "cnt"])).alias("value"))
-    return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)])
+    quarantine = parsed.where(F.col("error").isNotNull()).select("file_name", "line", F.col("error").alias("reason"))
+    return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)], quarantine=quarantine)
 
 
 LOGIN_EDGE_TYPE = 4
@@ -133,7 +143,7 @@ def login_edges(logins: DataFrame, schema: PropSchema) -> Source:
         version.alias("version"), "fingerprint", reason.alias("reason"), *[c for c, _ in schema])
     rows = _with_props(base, values)
     props = [c for c, _ in schema]
-    return Source(rows, "edge", props, order=[(c, False) for c in props])
+    return Source(rows, "edge", props, order=[(c, False) for c in props], quarantine=_quarantine(logins, reason))
 
 
 def _vertices(df: DataFrame, vid: Column, tag: Column, version: Column, schema: PropSchema, pre=()) -> Source:
@@ -143,7 +153,7 @@ def _vertices(df: DataFrame, vid: Column, tag: Column, version: Column, schema:
                      *[c for c, _ in schema])
     rows = _with_props(base, values)
     props = [c for c, _ in schema]
-    return Source(rows, "vertex", props, order=[(c, False) for c in props])
+    return Source(rows, "vertex", props, order=[(c, False) for c in props], quarantine=_quarantine(df, reason))
 
 
 def account_vertices(accounts: DataFrame, schema: PropSchema) -> Source:
