@@ -19,6 +19,7 @@ from graphshard.operators.placement import place_by_layouts
 from graphshard.plans import exports
 from graphshard.plans.export import records_of
 from graphshard.plans.reports import owner_counts
+from graphshard.plans.workspace import materialize
 from graphshard.sources.tables import load_layouts, read_table
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999, 1.0]
@@ -53,7 +54,7 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owners holding at least one percent of the transfer export's records."""
-    owners = owner_counts(exports.transfer_source(spark, tables_dir))
+    owners = materialize(owner_counts(exports.transfer_source(spark, tables_dir)))
     # The total is a single number, so it is computed first and used as a literal.
     total = owners.agg(F.sum("records")).first()[0] or 0
     heavy = owners.where(F.col("records") >= F.lit(total * HEAVY_SHARE))

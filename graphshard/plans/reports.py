@@ -22,7 +22,7 @@ from graphshard.operators.props import default_fill_counts as fill_counts
 from graphshard.plans import exports, sources
 from graphshard.plans.exports import account_records_sql, transfer_records_sql
 from graphshard.plans.export import records_of, unique_records
-from graphshard.plans.workspace import new_folder
+from graphshard.plans.workspace import materialize, new_folder
 from graphshard.sources.export import read_export, stored_schema, write_sorted
 from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
 from graphshard.sources.tables import load_layouts, read_table
@@ -83,8 +83,8 @@ def shard_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_vertex_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The vertices owning the most transfer records, with their share and bucket load."""
     layout = EXAMPLE
-    owners = owner_counts(exports.transfer_source(spark, tables_dir), layout).withColumn(
-        "bucket", bucket_of("vid", layout.shards, layout.buckets_per_shard))
+    owners = materialize(owner_counts(exports.transfer_source(spark, tables_dir), layout).withColumn(
+        "bucket", bucket_of("vid", layout.shards, layout.buckets_per_shard)))
     per_bucket = owners.groupBy("bucket").agg(F.sum("records").alias("bucket_records"))
     # One row per bucket at most, so the total is a window over a small table.
     per_bucket = per_bucket.withColumn("all_records", F.sum("bucket_records").over(Window.partitionBy()))
@@ -201,7 +201,7 @@ MAX_PLAN_BUCKETS = 64
 def bucket_size_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest buckets per shard keeping every bucket within twice the mean shard load."""
     layouts = _layout_table(spark, tables_dir)
-    owners = owner_counts(exports.transfer_source(spark, tables_dir))
+    owners = materialize(owner_counts(exports.transfer_source(spark, tables_dir)))
     heaviest = owners.orderBy(F.col("records").desc(), F.col("vid").asc()).limit(1).select(
         F.col("vid").alias("heaviest_vid"))
     shard_counts = sorted({lay.shards for lay in layouts.values()})

@@ -12,13 +12,15 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -32,3 +34,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job (not created yet)."""
     root = checkpoint_root(spark)
     return os.path.join(root, "graphshard", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table to the checkpoint folder once, for a job that reads it twice.
+
+    Reliable checkpoints survive lost executors, unlike cached or locally
+    checkpointed blocks.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
