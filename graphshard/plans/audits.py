@@ -134,3 +134,12 @@ SELECT a.* FROM e a
 WHERE NOT EXISTS (SELECT 1 FROM e b WHERE b.src = a.dst AND b.edge_type = -a.edge_type AND b.rank = a.rank
                   AND b.dst = a.src AND b.version = a.version)
 """
+
+
+def ingest_readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the transfer export, then check each of its files the way the store's ingest would."""
+    from graphshard.plans.exports import run_transfer_export
+    from graphshard.sources.export import file_checks
+
+    export = run_transfer_export(spark, tables_dir)
+    return file_checks(spark, export.path, EXAMPLE)

@@ -118,3 +118,33 @@ def read_records(spark: SparkSession, path: str, shards: Iterable[int] | None =
         "dst": F.when(is_edge, edge["dst"]),
         "version": F.when(is_edge, edge["version"]).when(kind == "vertex", read_int64(k, 16, little_endian=False)),
     })
+
+
+def file_checks(spark: SparkSession, path: str, layout) -> DataFrame:
+    """Check every file of a written export as the store's ingest needs it.
+
+    Per file: ``records``; ``unsorted`` (keys smaller than the key before them
+    in the file); ``repeated`` (keys equal to the key before them);
+    ``misplaced`` (keys whose length is invalid, whose embedded shard or
+    owner's bucket differs from the file's folder); ``ready`` when all three
+    are zero.  Order is checked along each file's row index.
+    """
+    from pyspark.sql import Window
+
+    from graphshard.functions.bits import read_int64
+    from graphshard.operators.keys import key_kind, key_shard
+    from graphshard.operators.placement import bucket_of
+
+    df = read_export(spark, path, RECORD_SCHEMA).withColumn("file_name", F.col("_metadata.file_name"))
+    previous = F.lag("key").over(Window.partitionBy("shard", "bucket", "file_name").orderBy("pos"))
+    k = F.col("key")
+    owner = read_int64(k, 4)
+    misplaced = ((key_kind(k) == "invalid") | (key_shard(k) != F.col("shard"))
+                 | (bucket_of(owner, layout.shards, layout.buckets_per_shard) != F.col("bucket")))
+    flagged = df.select("shard", "bucket", "file_name", (k < previous).alias("unsorted"),
+                        (k == previous).alias("repeated"), misplaced.alias("misplaced"))
+    per_file = flagged.groupBy("shard", "bucket", "file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("unsorted")).alias("unsorted"),
+        F.count_if(F.col("repeated")).alias("repeated"), F.count_if(F.col("misplaced")).alias("misplaced"))
+    ready = (F.col("unsorted") == 0) & (F.col("repeated") == 0) & (F.col("misplaced") == 0)
+    return per_file.withColumn("ready", ready)

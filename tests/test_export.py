@@ -114,3 +114,25 @@ def test_transfer_export_plan_has_one_shuffle(spark):
     out = prepare_export(records_of(source, Layout(100, 1)), Layout(100, 1), source.order_by)
     assert _plan(out).count("Exchange") == 1
     assert out.count() == 2
+
+
+def test_file_checks_find_unsorted_repeated_and_misplaced_keys(spark, scratch):
+    from graphshard.sources.export import file_checks, write_sorted
+
+    write_lines(os.path.join(scratch, "in"), SMALL_CASE)
+    source = follow_edges(read_lines(spark, os.path.join(scratch, "in")))
+    layout = Layout(2, 2)
+    export = export_source(source, layout, os.path.join(scratch, "good"))
+    assert {r.ready for r in file_checks(spark, export.path, layout).collect()} == {True}
+
+    recs = export.read(spark).select("shard", "bucket", "key", "value", "pos")
+    # Made-up damage for the test: reverse one bucket's order, repeat a key and move a record.
+    broken = recs.unionByName(recs.where("bucket = 2 AND pos = 0"))
+    broken = broken.withColumn("bucket", F.when(F.col("pos") == 1, F.lit(3)).otherwise(F.col("bucket")))
+    broken = broken.withColumn("shard", F.when(F.col("bucket") == 3, F.lit(2)).otherwise(F.col("shard")))
+    bad_path = os.path.join(scratch, "bad")
+    write_sorted(broken.repartition(1).sortWithinPartitions("shard", "bucket", F.col("key").desc()).drop("pos"),
+                 bad_path)
+    rows = {(r.shard, r.bucket): r for r in file_checks(spark, bad_path, layout).collect()}
+    assert rows[(2, 2)].unsorted > 0 and rows[(2, 2)].repeated == 1 and not rows[(2, 2)].ready
+    assert rows[(2, 3)].misplaced >= 1
