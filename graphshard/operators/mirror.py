@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mirror_edges(df: DataFrame, src: str = "src", edge_type: str = "edge_type", dst: str = "dst") -> DataFrame:
@@ -23,7 +24,11 @@ def mirror_edges(df: DataFrame, src: str = "src", edge_type: str = "edge_type",
         if c == dst:
             return F.col(src).alias(c)
         if c == edge_type:
-            return (-F.col(edge_type)).cast(df.schema[edge_type].dataType).alias(c)
+            t = F.col(edge_type)
+            # Negation wraps at the smallest integer instead of failing, as two's complement does.
+            smallest = F.lit(-(1 << 31)) if isinstance(df.schema[edge_type].dataType, T.IntegerType) \
+                else F.lit(-(1 << 63))
+            return F.when(t == smallest, t).otherwise(-t).cast(df.schema[edge_type].dataType).alias(c)
         return F.col(c)
 
     reverse = F.struct(*[reversed_col(c) for c in cols])

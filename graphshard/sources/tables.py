@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the session's cores when it has fewer partitions."""
+    """Round-robin a DataFrame over the session's cores when it has fewer partitions.
+
+    The optimizer would push later filters (row validation, which is the
+    expensive part) below a plain repartition and back into the single scan
+    task; observing the spread rows keeps them above it.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        name = f"spread_rows_{uuid.uuid4().hex[:8]}"
+        return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
     return df
 
 

@@ -78,3 +78,13 @@ def test_unsigned_byte_order_is_binary_order(spark):
                                "src long, edge_type int, rank long, dst long, version long")
     order = [r.dst for r in encode_edge_keys(df, 100).orderBy("key").collect()]
     assert order == [256, 2]
+
+
+def test_mirror_keeps_everything_but_direction(spark):
+    from graphshard.operators.mirror import mirror_edges
+
+    df = spark.createDataFrame([(1, 5, 2, 7, "x"), (3, 0, 3, 0, None), (4, -(1 << 31), 9, 1, "y")],
+                               "src long, edge_type int, dst long, rank long, p string")
+    got = sorted(tuple(r) for r in mirror_edges(df).collect())
+    assert got == sorted([(1, 5, 2, 7, "x"), (2, -5, 1, 7, "x"), (3, 0, 3, 0, None), (3, 0, 3, 0, None),
+                          (4, -(1 << 31), 9, 1, "y"), (9, -(1 << 31), 4, 1, "y")])
