@@ -71,8 +71,8 @@ class Export:
     path: str
     schema: T.StructType
 
-    def read(self, spark: SparkSession, shards=None) -> DataFrame:
-        return read_export(spark, self.path, self.schema, shards)
+    def read(self, spark: SparkSession, shards=None, with_position: bool = True) -> DataFrame:
+        return read_export(spark, self.path, self.schema, shards, with_position)
 
 
 def prepare_export(records: DataFrame, layout: Layout, order_by) -> DataFrame:

@@ -120,8 +120,9 @@ def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer point lookups against the written graph export.
 
-    Each request's shard and bucket are computed from its vertex, so the join
-    reads only the folders that can hold the answer.
+    Each request's shard and bucket are computed from its vertex.  The set of
+    shards asked for has at most one entry per shard, so it is read on the
+    driver and only those shard folders of the export are scanned.
     """
     export = run_graph_export(spark, tables_dir)
     requests = read_table(spark, tables_dir, "lookups").select(
@@ -130,7 +131,8 @@ def lookup_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
         bucket_of("vid", EXAMPLE.shards, EXAMPLE.buckets_per_shard).alias("bucket"))
     from graphshard.sources.export import lookup_records
 
-    found = lookup_records(export.read(spark), requests)
+    asked = sorted(r.shard for r in requests.select("shard").distinct().collect())
+    found = lookup_records(export.read(spark, shards=asked, with_position=False), requests)
     return found.select("request_id", "key_hex", "kind", "vid", "type_or_tag", "dst", "version")
 
 

@@ -49,7 +49,8 @@ def stored_schema(records: DataFrame) -> T.StructType:
     return T.StructType([f for f in records.schema.fields if f.name not in ("shard", "bucket")])
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, shards: Iterable[int] | None = None) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: T.StructType, shards: Iterable[int] | None = None,
+                with_position: bool = True) -> DataFrame:
     """Read an export back with its placement and each record's position in its file.
 
     The schema is explicit, so an export with no records still reads (as zero
@@ -61,10 +62,9 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, shards: It
     df = spark.read.schema(full).parquet(path)
     if shards is not None:
         df = df.where(F.col("shard").isin(list(shards)))
-    return df.withColumns({
-        "pos": F.col("_metadata.row_index"),
-        "key_hex": F.hex(F.col("key")),
-    })
+    if with_position:
+        df = df.withColumn("pos", F.col("_metadata.row_index"))
+    return df.withColumn("key_hex", F.hex(F.col("key")))
 
 
 def shard_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -85,8 +85,7 @@ def lookup_records(export: DataFrame, requests: DataFrame, vid: str = "vid", typ
     ``type_or_tag`` (signed); ``requests`` carries ``request_id`` and the same
     three columns.  A negative type asks for a vertex's incoming edges, because
     reversed edges are stored under their destination with the type negated.
-    When the requests carry ``shard`` and ``bucket`` the join also uses them,
-    which lets Spark prune the export's folders.
+    When the requests carry ``shard`` and ``bucket`` the join also uses them.
     """
     keys: Sequence[str] = [k for k in ("shard", "bucket") if k in requests.columns and k in export.columns]
     return requests.join(export, [*keys, vid, type_or_tag, kind], "inner")
