@@ -94,3 +94,45 @@ def integer_text(t: str) -> str:
 def coerce_int_text(t: str) -> str:
     """Declared ``int`` coercion of text: null and empty are 0, else :func:`integer_text`."""
     return f"(CASE WHEN {t} IS NULL OR {t} = '' THEN 0 ELSE {integer_text(t)} END)"
+
+
+_M = 0xC6A4A7935BD1E995
+_MASK = TWO_64
+
+
+def _mul(a: str) -> str:
+    """``a * m`` modulo 2^64 for a UBIGINT expression."""
+    return f"((({a})::UHUGEINT * {_M}::UHUGEINT) % {_MASK}::UHUGEINT)::UBIGINT"
+
+
+def _mix(k: str) -> str:
+    k1 = _mul(k)
+    k2 = f"xor({k1}, {k1} >> 47)"
+    return _mul(k2)
+
+
+def _le_u64(blob: str, start: str, width: str) -> str:
+    """Unsigned little-endian value of ``width`` bytes of a BLOB from 0-based ``start``."""
+    pairs = (f"array_to_string(list_reverse(list_transform(range(0, {width}), "
+             f"lambda j: substring(hex({blob}), 2 * ({start} + j) + 1, 2))), '')")
+    return f"(CASE WHEN {width} = 0 THEN 0::UBIGINT ELSE ('0x' || {pairs})::UBIGINT END)"
+
+
+def _let(value: str, name: str, body: str) -> str:
+    """Evaluate ``value`` once and use it as ``name`` inside ``body``."""
+    return f"list_transform([{value}], lambda {name}: {body})[1]"
+
+
+def murmur64a(text: str, seed: int = 0xC70F6907) -> str:
+    """Signed 64-bit MurmurHash64A of the UTF-8 bytes of a VARCHAR expression."""
+    n = "octet_length(mm_b)"
+    h0 = f"xor({seed}::UBIGINT, {_mul(f'{n}::UBIGINT')})"
+    blocks = f"list_transform(range(0, {n} // 8), lambda mm_k: {_mix(_le_u64('mm_b', 'mm_k * 8', '8'))})"
+    folded = f"list_reduce(list_prepend({h0}, {blocks}), lambda mm_h, mm_x: {_mul('xor(mm_h, mm_x)')})"
+    rem = f"({n} % 8)"
+    tail = _le_u64("mm_b", f"({n} // 8) * 8", rem)
+    with_tail = _let(folded, "mm_f", f"CASE WHEN {rem} > 0 THEN {_mul(f'xor(mm_f, {tail})')} ELSE mm_f END")
+    final = _let(with_tail, "mm_t", _let(_mul("xor(mm_t, mm_t >> 47)"), "mm_u", "xor(mm_u, mm_u >> 47)"))
+    signed = _let(final, "mm_r", f"CASE WHEN mm_r >= 9223372036854775808 THEN (mm_r::HUGEINT - {TWO_64})::BIGINT "
+                                 f"ELSE mm_r::BIGINT END")
+    return f"(CASE WHEN {text} IS NULL THEN NULL ELSE {_let(f'encode({text})', 'mm_b', signed)} END)"

@@ -143,3 +143,28 @@ def ingest_readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     export = run_transfer_export(spark, tables_dir)
     return file_checks(spark, export.path, EXAMPLE)
+
+_EDGE_ROUNDTRIP = f"""
+SELECT *, unhex({S.edge_key_hex('shard', 'src_id', 'edge_type', 'rank', 'dst_id', 'version')}) AS key
+FROM (SELECT *, {S.shard('src_id', 100)} AS shard, {S.compact_version('event_time')} AS version FROM transfers)
+WHERE edge_type BETWEEN 1 AND 1073741823 AND version IS NOT NULL"""
+
+_VERTEX_ROUNDTRIP = f"""
+SELECT *, unhex({S.vertex_key_hex('shard', 'account_id', 'tag_id', 'version')}) AS key
+FROM (SELECT *, {S.shard('account_id', 100)} AS shard, {S.compact_version('updated')} AS version FROM accounts)
+WHERE tag_id BETWEEN 0 AND 1073741823 AND version IS NOT NULL"""
+
+KEY_ROUNDTRIP_AUDIT_SQL = f"""
+SELECT 'transfers' AS source, count(*) AS rows_checked,
+       count(*) FILTER (WHERE NOT (octet_length(key) = 40 AND floor({S.read_le('key', 0, 4)} / 256) = shard
+         AND {S.read_le('key', 4, 8)} = src_id AND {S.read_le('key', 16, 8)} = rank
+         AND {S.read_le('key', 24, 8)} = dst_id AND {S.read_be('key', 32)} = version
+         AND ({S.read_le('key', 12, 4)} & 3221225471) = edge_type)) AS mismatches
+FROM ({_EDGE_ROUNDTRIP})
+UNION ALL
+SELECT 'accounts', count(*),
+       count(*) FILTER (WHERE NOT (octet_length(key) = 24 AND floor({S.read_le('key', 0, 4)} / 256) = shard
+         AND {S.read_le('key', 4, 8)} = account_id AND {S.read_le('key', 12, 4)} = tag_id
+         AND {S.read_be('key', 16)} = version))
+FROM ({_VERTEX_ROUNDTRIP})
+"""

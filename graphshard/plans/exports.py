@@ -252,19 +252,35 @@ parsed AS (
   FROM fp)"""
 
 
-def edge_records_sql(good: str, props: str, order: str, shards: int, per_shard: int, version: str = "0") -> str:
-    """CTEs ending in ``recs``: mirrored, keyed, de-duplicated edge records of ``good``."""
+def edge_records_sql(good: str, props: str, order: str, shards: int, per_shard: int, version: str = "0",
+                     edge_type: int = 1, name: str = "recs") -> str:
+    """CTEs ending in ``name``: mirrored, keyed, de-duplicated edge records of ``good`` (rank 0)."""
     key = S.edge_key_hex("shard", "src", "edge_type", "rank", "dst", "version")
     return f"""
-mir AS (
-  SELECT src, 1 AS edge_type, 0::BIGINT AS rank, dst, {version}::BIGINT AS version, {props} FROM {good}
+{name}_mir AS (
+  SELECT src, {edge_type} AS edge_type, 0::BIGINT AS rank, dst, {version}::BIGINT AS version, {props} FROM {good}
   UNION ALL
-  SELECT dst, -1, 0::BIGINT, src, {version}::BIGINT, {props} FROM {good}),
-placed AS (SELECT *, {S.shard('src', shards)} AS shard, {S.bucket('src', shards, per_shard)} AS bucket FROM mir),
-keyed AS (SELECT *, {key} AS key_hex FROM placed),
-recs AS (
+  SELECT dst, -{edge_type}, 0::BIGINT, src, {version}::BIGINT, {props} FROM {good}),
+{name}_placed AS (
+  SELECT *, {S.shard('src', shards)} AS shard, {S.bucket('src', shards, per_shard)} AS bucket FROM {name}_mir),
+{name}_keyed AS (SELECT *, {key} AS key_hex FROM {name}_placed),
+{name} AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY {order}) AS rn FROM keyed) WHERE rn = 1)"""
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY {order}) AS rn FROM {name}_keyed) WHERE rn = 1)"""
+
+
+def vertex_records_sql(good: str, props: str, order: str, shards: int = 100, per_shard: int = 1,
+                       name: str = "vrecs") -> str:
+    """CTEs ending in ``name``: keyed, de-duplicated vertex records of ``good`` (vid, tag_id, version)."""
+    key = S.vertex_key_hex("shard", "vid", "tag_id", "version")
+    return f"""
+{name}_placed AS (
+  SELECT vid, tag_id, version, {props}, {S.shard('vid', shards)} AS shard, {S.bucket('vid', shards, per_shard)}
+    AS bucket FROM {good}),
+{name}_keyed AS (SELECT *, {key} AS key_hex FROM {name}_placed),
+{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key_hex ORDER BY {order}) AS rn FROM {name}_keyed) WHERE rn = 1)"""
 
 
 FOLLOW_EDGE_EXPORT_SQL = f"""
@@ -309,3 +325,58 @@ ACCOUNT_VERTEX_EXPORT_SQL = f"""
 WITH {account_records_sql()}
 {_positioned('arecs', 'vid, tag_id, version, name, balance, level, verified, bio, photo')}
 """
+
+
+def device_records_sql() -> str:
+    """CTEs ending in ``drecs``: the device export's vertex records."""
+    return f"""
+dq AS (
+  SELECT {S.murmur64a('fingerprint')} AS vid, tag_id, {S.compact_version('seen_at')} AS version,
+         COALESCE(os, '') AS os, COALESCE(model, '') AS model, COALESCE(trusted, FALSE) AS trusted,
+         COALESCE(risk, 0) AS risk
+  FROM devices),
+dgood AS (SELECT * FROM dq WHERE tag_id BETWEEN 0 AND 1073741823 AND version IS NOT NULL),
+{vertex_records_sql('dgood', 'os, model, trusted, risk', 'os, model, trusted, risk', name='drecs')}"""
+
+
+def login_records_sql() -> str:
+    """CTEs ending in ``lrecs``: the login export's edge records."""
+    return f"""
+lq AS (
+  SELECT account_id AS src, {S.murmur64a('fingerprint')} AS dst, {S.compact_version('login_time')} AS version,
+         COALESCE(success, FALSE) AS success, COALESCE(method, '') AS method, fingerprint
+  FROM logins),
+lgood AS (SELECT * FROM lq WHERE fingerprint IS NOT NULL AND version IS NOT NULL),
+{edge_records_sql('lgood', 'success, method', 'success, method', 100, 1, version='version', edge_type=4,
+                  name='lrecs')}"""
+
+
+DEVICE_VERTEX_EXPORT_SQL = f"""
+WITH {device_records_sql()}
+{_positioned('drecs', 'vid, tag_id, version, os, model, trusted, risk')}
+"""
+
+LOGIN_EDGE_EXPORT_SQL = f"""
+WITH {login_records_sql()}
+{_positioned('lrecs', 'src, edge_type, dst, version, success, method')}
+"""
+
+CUSTOMER_VERTEX_EXPORT_SQL = f"""
+WITH cq AS (
+  SELECT {S.murmur64a('c_name')} AS vid, 2 AS tag_id, 0::BIGINT AS version, c_name AS name,
+         COALESCE(c_nationkey, 0)::BIGINT AS nationkey, COALESCE(c_acctbal, 0.0) AS acctbal,
+         COALESCE(c_mktsegment, '') AS mktsegment
+  FROM customer WHERE c_name IS NOT NULL),
+{vertex_records_sql('cq', 'name, nationkey, acctbal, mktsegment', 'name, nationkey, acctbal, mktsegment',
+                    name='crecs')}
+{_positioned('crecs', 'vid, name, nationkey, acctbal, mktsegment')}
+"""
+
+EVENT_EDGE_EXPORT_SQL = f"""
+WITH eq AS (
+  SELECT user_id AS src, {S.murmur64a('event_type')} AS dst, {S.compact_version("strftime(ts, '%Y%m%d')")}
+         AS version, COALESCE(value, 0.0) AS value
+  FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL),
+{edge_records_sql('eq', 'value', 'value', 100, 1, version='version', name='erecs')}
+{_positioned('erecs', 'src, edge_type, dst, version, value')}
+"""

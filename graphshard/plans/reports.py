@@ -20,7 +20,8 @@ from graphshard.operators.keys import edge_key_hex
 from graphshard.operators.placement import bucket_of, place_by_layouts, shard_of
 from graphshard.operators.props import default_fill_counts as fill_counts
 from graphshard.plans import exports, sources
-from graphshard.plans.exports import account_records_sql, transfer_records_sql
+from graphshard.plans.exports import (account_records_sql, device_records_sql, edge_list_sql, login_records_sql,
+                                      transfer_records_sql)
 from graphshard.plans.export import records_of, unique_records
 from graphshard.plans.workspace import materialize, new_folder
 from graphshard.sources.export import read_export, stored_schema, write_sorted
@@ -465,3 +466,50 @@ SELECT l.layout_name, l.shards, b.budget, b.fit::INTEGER AS buckets_per_shard,
        (SELECT vid FROM heavy) AS heaviest_vid
 FROM layouts l JOIN best b ON b.p = l.shards
 """
+
+DEVICE_LOGIN_LOOKUP_SQL = f"""
+WITH {login_records_sql()},
+dv AS (SELECT fingerprint, {S.murmur64a('fingerprint')} AS vid FROM (SELECT DISTINCT fingerprint FROM devices))
+SELECT dv.fingerprint, r.dst AS account_id, count(*) AS records, min(r.version) AS latest_version
+FROM dv JOIN lrecs r ON r.src = dv.vid AND r.edge_type = -4 GROUP BY 1, 2
+"""
+
+EXPORT_SUMMARY_SQL = f"""
+WITH {account_records_sql()}, {device_records_sql()}, {transfer_records_sql()}, {login_records_sql()},
+allrecs AS (
+  SELECT 'vertex' AS kind, tag_id AS type_or_tag, vid, shard, version FROM arecs
+  UNION ALL SELECT 'vertex', tag_id, vid, shard, version FROM drecs
+  UNION ALL SELECT 'edge', edge_type, src, shard, version FROM trecs
+  UNION ALL SELECT 'edge', edge_type, src, shard, version FROM lrecs)
+SELECT kind, type_or_tag, count(*) AS records, count(DISTINCT vid) AS owners, count(DISTINCT shard) AS shards,
+       min(version) AS min_version, max(version) AS max_version
+FROM allrecs GROUP BY 1, 2
+"""
+
+HASH_COLLISION_REPORT_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT fingerprint FROM (SELECT fingerprint FROM devices UNION ALL SELECT fingerprint FROM logins)
+  WHERE fingerprint IS NOT NULL),
+h AS (SELECT fingerprint, {S.murmur64a('fingerprint')} AS vid FROM k)
+SELECT vid, list_sort(list(fingerprint)) AS keys, count(*) AS n FROM h GROUP BY vid HAVING count(*) > 1
+"""
+
+REJECT_REPORT_SQL = f"""
+WITH {edge_list_sql()},
+reasons AS (
+  SELECT 'follow_lines' AS source, error AS reason FROM parsed
+  UNION ALL
+  SELECT 'transfers', CASE WHEN NOT (edge_type BETWEEN 1 AND 1073741823) THEN 'bad_type'
+                           WHEN {S.compact_version('event_time')} IS NULL THEN 'bad_time'
+                           WHEN {S.coerce_int_text('fee')} IS NULL THEN 'bad_fee' END FROM transfers
+  UNION ALL
+  SELECT 'accounts', CASE WHEN NOT (tag_id BETWEEN 0 AND 1073741823) THEN 'bad_tag'
+                          WHEN {S.compact_version('updated')} IS NULL THEN 'bad_time' END FROM accounts
+  UNION ALL
+  SELECT 'devices', CASE WHEN NOT (tag_id BETWEEN 0 AND 1073741823) THEN 'bad_tag'
+                         WHEN {S.compact_version('seen_at')} IS NULL THEN 'bad_time' END FROM devices
+  UNION ALL
+  SELECT 'logins', CASE WHEN fingerprint IS NULL THEN 'null_fingerprint'
+                        WHEN {S.compact_version('login_time')} IS NULL THEN 'bad_time' END FROM logins)
+SELECT source, reason, count(*) AS rows FROM reasons WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -283,3 +283,7 @@ STAMP_VERSIONS_SQL = f"""
 SELECT updated, {S.compact_version('updated')} AS version
 FROM (SELECT DISTINCT updated FROM accounts WHERE updated IS NOT NULL)
 """
+
+HASH_VERTEX_IDS_SQL = f"""
+SELECT fingerprint, {S.murmur64a('fingerprint')} AS vid FROM (SELECT DISTINCT fingerprint FROM devices)
+"""

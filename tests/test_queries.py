@@ -48,6 +48,16 @@ WITH_SQL = [
     (reports.default_fill_counts, reports.DEFAULT_FILL_COUNTS_SQL),
     (reports.dropped_duplicates, reports.DROPPED_DUPLICATES_SQL),
     (reports.bucket_size_plan, reports.BUCKET_SIZE_PLAN_SQL),
+    (exports.device_vertex_export, exports.DEVICE_VERTEX_EXPORT_SQL),
+    (exports.login_edge_export, exports.LOGIN_EDGE_EXPORT_SQL),
+    (exports.customer_vertex_export, exports.CUSTOMER_VERTEX_EXPORT_SQL),
+    (exports.event_edge_export, exports.EVENT_EDGE_EXPORT_SQL),
+    (steps.hash_vertex_ids, steps.HASH_VERTEX_IDS_SQL),
+    (reports.device_login_lookup, reports.DEVICE_LOGIN_LOOKUP_SQL),
+    (reports.export_summary, reports.EXPORT_SUMMARY_SQL),
+    (reports.hash_collision_report, reports.HASH_COLLISION_REPORT_SQL),
+    (reports.reject_report, reports.REJECT_REPORT_SQL),
+    (audits.key_roundtrip_audit, audits.KEY_ROUNDTRIP_AUDIT_SQL),
 ]
 
 
