@@ -380,3 +380,14 @@ WITH eq AS (
 {edge_records_sql('eq', 'value', 'value', 100, 1, version='version', name='erecs')}
 {_positioned('erecs', 'src, edge_type, dst, version, value')}
 """
+
+RESHARD_EXPORT_SQL = f"""
+WITH {transfer_records_sql()},
+moved AS (
+  SELECT {S.shard('src', 8)} AS shard, {S.bucket('src', 8, 2)} AS bucket, key_hex AS old_key_hex,
+         {S.le_hex(f"({S.shard('src', 8)}::BIGINT << 8) | 1", 4)} || substring(key_hex, 9) AS key_hex
+  FROM trecs)
+SELECT shard, bucket, (row_number() OVER (PARTITION BY shard, bucket ORDER BY unhex(key_hex)) - 1)::BIGINT AS pos,
+       key_hex, old_key_hex
+FROM moved
+"""

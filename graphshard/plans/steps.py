@@ -17,7 +17,8 @@ from graphshard.layout import EXAMPLE
 from graphshard.operators import dedupe, keys, props
 from graphshard.operators.mirror import mirror_edges as mirror
 from graphshard.operators.placement import place_by_layouts
-from graphshard.plans.exports import edge_list_sql, run_graph_export, run_transfer_export, schema_of
+from graphshard.plans.exports import (account_records_sql, device_records_sql, edge_list_sql, login_records_sql,
+                                      run_graph_export, run_transfer_export, schema_of, transfer_records_sql)
 from graphshard.sources.edge_list import parse_edge_lines
 from graphshard.sources.export import read_export, shard_manifest as manifest, write_shards as write
 from graphshard.sources.tables import load_layouts, read_table
@@ -287,3 +288,14 @@ FROM (SELECT DISTINCT updated FROM accounts WHERE updated IS NOT NULL)
 HASH_VERTEX_IDS_SQL = f"""
 SELECT fingerprint, {S.murmur64a('fingerprint')} AS vid FROM (SELECT DISTINCT fingerprint FROM devices)
 """
+
+LOOKUP_PREFIX_SQL = f"""
+WITH {account_records_sql()}, {device_records_sql()}, {transfer_records_sql()}, {login_records_sql()},
+graph AS (
+  SELECT key_hex, 'vertex' AS kind, vid, tag_id AS type_or_tag, NULL::BIGINT AS dst, version FROM arecs
+  UNION ALL SELECT key_hex, 'vertex', vid, tag_id, NULL::BIGINT, version FROM drecs
+  UNION ALL SELECT key_hex, 'edge', src, edge_type, dst, version FROM trecs
+  UNION ALL SELECT key_hex, 'edge', src, edge_type, dst, version FROM lrecs)
+SELECT l.request_id, g.key_hex, g.kind, g.vid, g.type_or_tag, g.dst, g.version
+FROM lookups l JOIN graph g ON g.vid = l.vid AND g.type_or_tag = l.type_or_tag AND g.kind = l.kind
+"""

@@ -58,6 +58,8 @@ WITH_SQL = [
     (reports.hash_collision_report, reports.HASH_COLLISION_REPORT_SQL),
     (reports.reject_report, reports.REJECT_REPORT_SQL),
     (audits.key_roundtrip_audit, audits.KEY_ROUNDTRIP_AUDIT_SQL),
+    (steps.lookup_prefix, steps.LOOKUP_PREFIX_SQL),
+    (exports.reshard_export, exports.RESHARD_EXPORT_SQL),
 ]
 
 
