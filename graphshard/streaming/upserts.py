@@ -38,11 +38,17 @@ class UpsertBatches:
         self.layout = layout
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        source = self.to_source(batch)
-        source.rejected.write.mode("overwrite").parquet(os.path.join(self.table_path, REJECTS, f"batch={batch_id}"))
-        recs = dedupe_keys(records_of(source, self.layout), source.order_by)
-        recs.write.mode("overwrite").partitionBy("shard", "bucket").parquet(
-            os.path.join(self.table_path, BATCHES, f"batch={batch_id}"))
+        # One micro-batch feeds two writes, so it is kept for the duration of the batch.
+        batch.persist()
+        try:
+            source = self.to_source(batch)
+            source.rejected.write.mode("overwrite").parquet(
+                os.path.join(self.table_path, REJECTS, f"batch={batch_id}"))
+            recs = dedupe_keys(records_of(source, self.layout), source.order_by)
+            # Plain files per batch: the winner of each key is resolved when the table is read.
+            recs.write.mode("overwrite").parquet(os.path.join(self.table_path, BATCHES, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
 
 def record_schema(spark: SparkSession, input_schema: T.StructType, to_source: Callable[[DataFrame], Source],
@@ -54,9 +60,7 @@ def record_schema(spark: SparkSession, input_schema: T.StructType, to_source: Ca
 
 def current_records(spark: SparkSession, table_path: str, schema: T.StructType, order_by: list[Column]) -> DataFrame:
     """The table as of the last completed batch: the winning record of each key."""
-    fields = [f for f in schema.fields if f.name not in ("shard", "bucket")]
-    full = T.StructType(fields + [T.StructField("batch", T.LongType()), T.StructField("shard", T.IntegerType()),
-                                  T.StructField("bucket", T.IntegerType())])
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     logged = spark.read.schema(full).option("basePath", os.path.join(table_path, BATCHES)).parquet(
         os.path.join(table_path, BATCHES))
     return dedupe_keys(logged, order_by).drop("batch")
