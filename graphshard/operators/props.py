@@ -108,7 +108,8 @@ def check_props(spark: SparkSession, prop_schemas: DataFrame, tables: Mapping[st
     for name, df in tables.items():
         for f in df.schema.fields:
             type_rows.append((name, f.name, f.dataType.simpleString().lower(), f.dataType.json()))
-    col_types = spark.createDataFrame(type_rows, "table string, column_name string, actual_type string, type_json string")
+    col_types = spark.createDataFrame(
+        type_rows, "table string, column_name string, actual_type string, type_json string")
     nulls = []
     for name, df in tables.items():
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])

@@ -39,19 +39,23 @@ def schema_of(spark: SparkSession, tables_dir: str, name: str) -> list[tuple[str
 # -- sources of the project tables -------------------------------------------------
 
 def transfer_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.transfer_edges(read_table(spark, tables_dir, "transfers", spread=True), schema_of(spark, tables_dir, "transfer_v1"))
+    return src.transfer_edges(read_table(spark, tables_dir, "transfers", spread=True),
+                              schema_of(spark, tables_dir, "transfer_v1"))
 
 
 def account_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.account_vertices(read_table(spark, tables_dir, "accounts", spread=True), schema_of(spark, tables_dir, "account_v1"))
+    return src.account_vertices(read_table(spark, tables_dir, "accounts", spread=True),
+                                schema_of(spark, tables_dir, "account_v1"))
 
 
 def device_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.device_vertices(read_table(spark, tables_dir, "devices", spread=True), schema_of(spark, tables_dir, "device_v1"))
+    return src.device_vertices(read_table(spark, tables_dir, "devices", spread=True),
+                               schema_of(spark, tables_dir, "device_v1"))
 
 
 def login_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.login_edges(read_table(spark, tables_dir, "logins", spread=True), schema_of(spark, tables_dir, "login_v1"))
+    return src.login_edges(read_table(spark, tables_dir, "logins", spread=True),
+                           schema_of(spark, tables_dir, "login_v1"))
 
 
 def follow_source(spark: SparkSession, tables_dir: str) -> src.Source:
@@ -139,14 +143,16 @@ def graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supply_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier to part edges of lineitem in 8 shards of 2 buckets."""
     records, _ = _out(spark, "supply", None)
-    export = export_source(src.supply_edges(read_table(spark, tables_dir, "lineitem", spread=True)), SUPPLY_LAYOUT, records)
+    lineitem = read_table(spark, tables_dir, "lineitem", spread=True)
+    export = export_source(src.supply_edges(lineitem), SUPPLY_LAYOUT, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "name", "cnt")
 
 
 def customer_vertex_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers as vertices keyed by the hash of their names."""
     records, _ = _out(spark, "customers", None)
-    export = export_source(src.customer_vertices(read_table(spark, tables_dir, "customer", spread=True)), EXAMPLE, records)
+    customer = read_table(spark, tables_dir, "customer", spread=True)
+    export = export_source(src.customer_vertices(customer), EXAMPLE, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "vid", "name", "nationkey", "acctbal",
                                      "mktsegment")
 
@@ -154,7 +160,8 @@ def customer_vertex_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User events as day-versioned edges to hashed event types."""
     records, _ = _out(spark, "events", None)
-    export = export_source(src.event_edges(read_table(spark, tables_dir, "events", spread=True)), EXAMPLE, records)
+    events = read_table(spark, tables_dir, "events", spread=True)
+    export = export_source(src.event_edges(events), EXAMPLE, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "version",
                                      F.col("value_prop").alias("value"))
 

@@ -18,7 +18,8 @@ EDGE_GOLDEN = [  # src, type, rank, dst, version, key hex with 100 shards
 
 
 def test_edge_key_golden(spark):
-    df = spark.createDataFrame([g[:5] for g in EDGE_GOLDEN], "src long, edge_type int, rank long, dst long, version long")
+    df = spark.createDataFrame([g[:5] for g in EDGE_GOLDEN],
+                               "src long, edge_type int, rank long, dst long, version long")
     got = [r.h for r in encode_edge_keys(df, 100).select(F.hex("key").alias("h")).collect()]
     assert got == [g[5] for g in EDGE_GOLDEN]
 

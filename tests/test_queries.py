@@ -154,7 +154,8 @@ def test_reshard_equals_export_with_the_target_layout(spark, tables):
     from graphshard.layout import Layout
     from graphshard.plans.export import unique_records
     direct = unique_records(exports.transfer_source(spark, folder), Layout(8, 2))
-    want = Counter((r.shard, r.bucket, r.h) for r in direct.select("shard", "bucket", F.hex("key").alias("h")).collect())
+    keyed = direct.select("shard", "bucket", F.hex("key").alias("h"))
+    want = Counter((r.shard, r.bucket, r.h) for r in keyed.collect())
     assert Counter((r.shard, r.bucket, r.key_hex) for r in moved) == want
     assert all(r.old_key_hex[8:] == r.key_hex[8:] for r in moved)
 
