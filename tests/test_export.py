@@ -136,3 +136,19 @@ def test_file_checks_find_unsorted_repeated_and_misplaced_keys(spark, scratch):
     rows = {(r.shard, r.bucket): r for r in file_checks(spark, bad_path, layout).collect()}
     assert rows[(2, 2)].unsorted > 0 and rows[(2, 2)].repeated == 1 and not rows[(2, 2)].ready
     assert rows[(2, 3)].misplaced >= 1
+
+
+def test_write_shards_twice_gives_one_copy(spark, scratch):
+    from graphshard.sources.export import read_export, write_shards
+
+    # Made-up records for the test: odd key lengths, a repeated key and a null payload.
+    rows = [(1, 0, b"\x02", b"a"), (1, 0, b"\x01\x00", None), (1, 0, b"\x01", b"b"), (1, 0, b"\x01", b"c"),
+            (3, 9, b"\xff", b"d")]
+    df = spark.createDataFrame(rows, "shard int, bucket int, key binary, value binary")
+    path = os.path.join(scratch, "out")
+    write_shards(df, path)
+    schema = write_shards(df, path)
+    back = read_export(spark, path, schema).orderBy("shard", "bucket", "pos").collect()
+    assert [(r.shard, r.bucket, r.pos, r.key_hex) for r in back] == [
+        (1, 0, 0, "01"), (1, 0, 1, "01"), (1, 0, 2, "0100"), (1, 0, 3, "02"), (3, 9, 0, "FF")]
+    assert sorted(bytes(r.value) for r in back) == [b"", b"a", b"b", b"c", b"d"]
