@@ -22,6 +22,7 @@ from graphshard.plans import sources as src
 from graphshard.plans.export import Export, export_source, export_sources
 from graphshard.plans.workspace import new_folder
 from graphshard.sources.export import RECORD_SCHEMA, read_export, read_records, write_sorted
+from graphshard.sources.edge_list import read_lines
 from graphshard.sources.tables import load_layouts, load_prop_schema, read_table
 
 SUPPLY_LAYOUT = Layout(8, 2)
@@ -398,3 +399,13 @@ SELECT shard, bucket, (row_number() OVER (PARTITION BY shard, bucket ORDER BY un
        key_hex, old_key_hex
 FROM moved
 """
+
+
+def run_follow_export_from_folder(spark: SparkSession, folder: str, layout: Layout = EXAMPLE,
+                                  out_dir: str | None = None) -> Export:
+    """Export every headerless edge-list text file under ``folder``; bad lines are quarantined."""
+    records, rejects = _out(spark, "follows", out_dir)
+    return export_source(src.follow_edges(read_lines(spark, folder)), layout, records, rejects)
+
+
+FOLLOW_COLUMNS = ["shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "name", "cnt"]

@@ -152,3 +152,14 @@ def test_write_shards_twice_gives_one_copy(spark, scratch):
     assert [(r.shard, r.bucket, r.pos, r.key_hex) for r in back] == [
         (1, 0, 0, "01"), (1, 0, 1, "01"), (1, 0, 2, "0100"), (1, 0, 3, "02"), (3, 9, 0, "FF")]
     assert sorted(bytes(r.value) for r in back) == [b"", b"a", b"b", b"c", b"d"]
+
+
+def test_command_line_follow_export(spark, scratch):
+    from graphshard.__main__ import main
+
+    write_lines(os.path.join(scratch, "in"), SMALL_CASE + ["bad line"])
+    out = os.path.join(scratch, "out")
+    assert main(["follow", "--input", os.path.join(scratch, "in"), "--output", out, "--shards", "2",
+                 "--buckets-per-shard", "2"]) == 0
+    assert len(glob.glob(os.path.join(out, "records", "shard=*", "bucket=*", "*.parquet"))) == 4
+    assert [r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["short_line"]
