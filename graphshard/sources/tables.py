@@ -67,6 +67,8 @@ def load_prop_schema(prop_schemas: DataFrame, name: str) -> list[tuple[str, str]
     rows = (prop_schemas.where(F.col("schema_name") == name)
             .select("position", "column_name", "declared_type").distinct().collect())
     rows = sorted(rows, key=lambda r: r.position)
+    if not rows:
+        raise ValueError(f"property schema {name!r} is not declared")
     if len({r.position for r in rows}) != len(rows):
         raise ValueError(f"property schema {name!r} has two columns at one position")
     return [(r.column_name, r.declared_type) for r in rows]

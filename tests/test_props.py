@@ -87,3 +87,16 @@ def test_pack_props_refuses_nulls(spark):
 def test_float_widens_when_packed(spark):
     df = spark.createDataFrame([(0.5,)], "score float").withColumn("score", F.col("score").cast("float"))
     assert json.loads(bytes(pack_props(df, [("score", "double")]).first().value)) == {"score": 0.5}
+
+
+def test_schema_loading(spark):
+    from graphshard.sources.tables import load_prop_schema
+
+    rows = [("s", 1, "b", "int"), ("s", 0, "a", "string"), ("s", 0, "a", "string"), ("t", 0, "x", "bool")]
+    table = spark.createDataFrame(rows, "schema_name string, position int, column_name string, declared_type string")
+    assert load_prop_schema(table, "s") == [("a", "string"), ("b", "int")]
+    with pytest.raises(ValueError):
+        load_prop_schema(table, "missing")
+    clash = table.unionByName(spark.createDataFrame([("s", 1, "c", "int")], table.schema))
+    with pytest.raises(ValueError):
+        load_prop_schema(clash, "s")
