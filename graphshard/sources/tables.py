@@ -32,7 +32,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     task; observing the spread rows keeps them above it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df._jdf.rdd().getNumPartitions() < target:
         name = f"spread_rows_{uuid.uuid4().hex[:8]}"
         return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
     return df
@@ -46,6 +46,14 @@ def check_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> int:
     return n
 
 
+def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
+    """Rows of a configuration table, refused when it exceeds ``limit`` rows (one job)."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"configuration table has more than {limit} rows")
+    return rows
+
+
 def broadcast_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> DataFrame:
     """Broadcast a configuration table after checking its size."""
     check_small(df, limit)
@@ -56,16 +64,14 @@ def load_layouts(layouts: DataFrame) -> dict:
     """Named layouts of a ``layouts`` table (``layout_name, shards, buckets_per_shard``)."""
     from graphshard.layout import Layout
 
-    check_small(layouts)
-    rows = layouts.select("layout_name", "shards", "buckets_per_shard").collect()
+    rows = collect_small(layouts.select("layout_name", "shards", "buckets_per_shard"))
     return {r.layout_name: Layout(int(r.shards), int(r.buckets_per_shard)) for r in rows}
 
 
 def load_prop_schema(prop_schemas: DataFrame, name: str) -> list[tuple[str, str]]:
     """Ordered ``(column, declared_type)`` pairs of one declared property schema."""
-    check_small(prop_schemas)
-    rows = (prop_schemas.where(F.col("schema_name") == name)
-            .select("position", "column_name", "declared_type").distinct().collect())
+    rows = collect_small(prop_schemas.where(F.col("schema_name") == name)
+                         .select("position", "column_name", "declared_type").distinct())
     rows = sorted(rows, key=lambda r: r.position)
     if not rows:
         raise ValueError(f"property schema {name!r} is not declared")
