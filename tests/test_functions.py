@@ -49,7 +49,7 @@ HASH_GOLDEN = {"": 6142509188972423790, "a": 4993892634952068459, "hello": 27621
                "图": -3196908175954085642}
 
 
-def murmur_reference(data: bytes, seed: int = 0xC70F6907) -> int:
+def murmur_by_blocks(data: bytes, seed: int = 0xC70F6907) -> int:
     """Straightforward MurmurHash64A, one block at a time."""
     m, r, mask = 0xC6A4A7935BD1E995, 47, (1 << 64) - 1
     h = (seed ^ (len(data) * m)) & mask
@@ -79,9 +79,9 @@ def test_hash_golden_values():
 
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.binary(max_size=70)), max_size=30))
-def test_hash_matches_reference(values):
+def test_hash_matches_block_by_block_version(values):
     got = murmur64a(pa.array(values, type=pa.binary())).to_pylist()
-    assert got == [None if v is None else murmur_reference(v) for v in values]
+    assert got == [None if v is None else murmur_by_blocks(v) for v in values]
 
 
 def test_hash_in_spark(spark):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphshard.plans import audits, estimates, exports, reports, steps
-from tests.test_functions import murmur_reference
+from tests.test_functions import murmur_by_blocks
 
 WITH_SQL = [
     (exports.transfer_edge_export, exports.TRANSFER_EDGE_EXPORT_SQL),
@@ -105,7 +105,7 @@ def test_hash_vertex_ids(spark, tables):
     folder, _ = tables
     rows = steps.hash_vertex_ids(spark, folder).collect()
     assert len({r.fingerprint for r in rows}) == len(rows)
-    assert all(r.vid == murmur_reference(r.fingerprint.encode("utf-8")) for r in rows)
+    assert all(r.vid == murmur_by_blocks(r.fingerprint.encode("utf-8")) for r in rows)
 
 
 def test_graph_export_is_the_union_of_the_four_exports(spark, tables):
