@@ -9,6 +9,8 @@ properties use the export's own de-duplication.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from graphshard.plans.exports import (account_records_sql, device_records_sql, e
                                       transfer_records_sql)
 from graphshard.plans.export import records_of, unique_records
 from graphshard.plans.workspace import materialize, new_folder
-from graphshard.sources.export import read_export, stored_schema, write_sorted
+from graphshard.sources.export import stored_schema, write_sorted
 from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
 from graphshard.sources.tables import load_layouts, read_table
 
@@ -135,14 +137,22 @@ def _cutoff_sources(spark: SparkSession, tables_dir: str) -> tuple[sources.Sourc
     return old, sources.transfer_edges(transfers, schema)
 
 
-def _diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    old_src, new_src = _cutoff_sources(spark, tables_dir)
-    cols = ["key", "shard", "bucket", "src", "edge_type", "rank", "dst", "version", "txn_id", *PROPERTY_FIELDS]
-    old = unique_records(old_src, EXAMPLE).select(*[F.col(c).alias(f"old_{c}") for c in cols])
-    new = unique_records(new_src, EXAMPLE).select(*[F.col(c).alias(f"new_{c}") for c in cols])
-    both = old.join(new, old.old_key == new.new_key, "full_outer")
+DIFF_COLUMNS = ["key", "shard", "bucket", "src", "edge_type", "rank", "dst", "version", "txn_id", *PROPERTY_FIELDS]
+
+
+def diff_records(old: DataFrame, new: DataFrame, compare=("txn_id", *PROPERTY_FIELDS)) -> DataFrame:
+    """Key-by-key changes between two sets of unique records.
+
+    Both sides hold :data:`DIFF_COLUMNS`; the result has them prefixed ``old_``
+    and ``new_`` and a ``change``: added, removed, or changed when any of
+    ``compare`` differs.  Keys are unique on each side, so the full join on
+    the key is free of skew.
+    """
+    o = old.select(*[F.col(c).alias(f"old_{c}") for c in DIFF_COLUMNS])
+    n = new.select(*[F.col(c).alias(f"new_{c}") for c in DIFF_COLUMNS])
+    both = o.join(n, o.old_key == n.new_key, "full_outer")
     same = F.lit(True)
-    for c in ["txn_id", *PROPERTY_FIELDS]:
+    for c in compare:
         same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
     change = (F.when(F.col("old_key").isNull(), F.lit("added"))
               .when(F.col("new_key").isNull(), F.lit("removed"))
@@ -150,6 +160,11 @@ def _diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.withColumn("change", change).where(F.col("change").isNotNull())
 
 
+def _diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    old_src, new_src = _cutoff_sources(spark, tables_dir)
+    return diff_records(unique_records(old_src, EXAMPLE), unique_records(new_src, EXAMPLE))
+
+
 def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-by-key comparison of the transfer export as of an arrival cutoff with the full export."""
     d = _diff(spark, tables_dir)
@@ -159,15 +174,29 @@ def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("old_txn_id"), F.col("new_txn_id"))
 
 
+def write_delta(spark: SparkSession, earlier: exports.Export, new_records: DataFrame, layout: Layout,
+                path: str) -> exports.Export:
+    """Write the records of ``new_records`` that are new or changed against a written export.
+
+    The earlier export is only read (its key, transaction and properties); the
+    delta goes to ``path`` as its own key-sorted export, one file per bucket.
+    Both directions of a changed edge change, so both are in the delta.
+    """
+    old = earlier.read(spark, with_position=False).select(*DIFF_COLUMNS)
+    changed = diff_records(old, new_records).where(F.col("change").isin("added", "changed"))
+    delta = changed.select(*[F.col(f"new_{c}").alias(c) for c in
+                             ["key", "shard", "bucket", "src", "edge_type", "rank", "dst", "version", "txn_id"]])
+    write_sorted(sort_by_key(exchange_by_bucket(delta, layout.buckets)), path)
+    return exports.Export(path, stored_schema(delta))
+
+
 def incremental_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the new or changed transfer records since the cutoff as their own key-sorted export."""
-    d = _diff(spark, tables_dir).where(F.col("change").isin("added", "changed"))
-    delta = d.select(*[F.col(f"new_{c}").alias(c) for c in
-                       ["key", "shard", "bucket", "src", "edge_type", "rank", "dst", "version", "txn_id"]])
-    path = out_dir or new_folder(spark, "transfer_delta")
-    ordered = sort_by_key(exchange_by_bucket(delta, EXAMPLE.buckets))
-    write_sorted(ordered, path)
-    return read_export(spark, path, stored_schema(delta)).select(
+    """Export the transfers that arrived before the cutoff, then write the delta of all rows against it."""
+    base = out_dir or new_folder(spark, "transfer_delta")
+    old_src, new_src = _cutoff_sources(spark, tables_dir)
+    earlier = exports.export_source(old_src, EXAMPLE, os.path.join(base, "earlier"))
+    delta = write_delta(spark, earlier, unique_records(new_src, EXAMPLE), EXAMPLE, os.path.join(base, "delta"))
+    return delta.read(spark).select(
         "shard", "bucket", "pos", "key_hex", "src", "edge_type", "rank", "dst", "version", "txn_id")
 
 
