@@ -249,3 +249,38 @@ def test_decode_values(spark, tables):
 
         want.add((bytes(r.key).hex().upper(), obj, pick("name", str), pick("cnt", int), pick("level", int)))
     assert got == want
+
+
+def test_delta_leaves_the_earlier_export_untouched(spark, tables, tmp_path):
+    import glob
+
+    from graphshard.layout import EXAMPLE
+    from graphshard.plans.export import export_source, unique_records
+
+    folder, _ = tables
+    old_src, new_src = reports._cutoff_sources(spark, folder)
+    earlier = export_source(old_src, EXAMPLE, str(tmp_path / "earlier"))
+    before = {p: (os.path.getsize(p), os.path.getmtime(p)) for p in glob.glob(str(tmp_path / "earlier" / "**"),
+                                                                              recursive=True)}
+    delta = reports.write_delta(spark, earlier, unique_records(new_src, EXAMPLE), EXAMPLE, str(tmp_path / "delta"))
+    after = {p: (os.path.getsize(p), os.path.getmtime(p)) for p in glob.glob(str(tmp_path / "earlier" / "**"),
+                                                                             recursive=True)}
+    assert before == after
+    changed = reports.export_diff(spark, folder).where(F.col("change") != "removed")
+    assert delta.read(spark).count() == changed.count()
+
+
+def test_sampled_bucket_loads_project_the_record_total(spark, tables):
+    folder, _ = tables
+    sampled = estimates.sample_bucket_loads(spark, folder, fraction=0.5, seed=3)
+    per_layout = {r.layout_name: r.total for r in sampled.groupBy("layout_name")
+                  .agg(F.sum("estimated_records").alias("total")).collect()}
+    t = spark.read.parquet(os.path.join(folder, "transfers.parquet"))
+    from graphshard.functions.compact_time import compact_time_version
+
+    rows = t.where(F.col("edge_type").between(1, (1 << 30) - 1)
+                   & compact_time_version(F.col("event_time")).isNotNull()).count()
+    assert set(per_layout) == {r.layout_name for r in spark.read.parquet(
+        os.path.join(folder, "layouts.parquet")).collect()}
+    for total in per_layout.values():
+        assert abs(total - 2 * rows) <= 0.15 * 2 * rows
