@@ -163,3 +163,35 @@ def test_command_line_follow_export(spark, scratch):
                  "--buckets-per-shard", "2"]) == 0
     assert len(glob.glob(os.path.join(out, "records", "shard=*", "bucket=*", "*.parquet"))) == 4
     assert [r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["short_line"]
+
+
+def test_vertex_export_plan_has_one_shuffle(spark):
+    from graphshard.plans.sources import account_vertices
+
+    # Made-up account rows for the test.
+    rows = [(1, 1, "20240101", "a", 1.0, 2, True, "bio", b"\x00", 0.5), (-7, 3, "2024", None, None, None, None,
+                                                                          None, None, None)]
+    df = spark.createDataFrame(rows, "account_id long, tag_id int, updated string, name string, balance double, "
+                                     "level long, verified boolean, bio string, photo binary, score float")
+    schema = [("name", "string"), ("balance", "double"), ("level", "int"), ("verified", "bool"), ("bio", "string"),
+              ("photo", "string")]
+    source = account_vertices(df, schema)
+    out = prepare_export(records_of(source, Layout(100, 1)), Layout(100, 1), source.order_by)
+    plan = _plan(out)
+    assert plan.count("Exchange") == 1 and "EvalPython" not in plan
+    assert out.count() == 2
+
+
+def test_result_does_not_depend_on_input_order_or_partitioning(spark, scratch):
+    lines = [f"{(i * 37) % 23 - 11},{(i * 11) % 17},n{i % 4},{i % 5}" for i in range(400)]
+    write_lines(os.path.join(scratch, "a"), lines)
+    write_lines(os.path.join(scratch, "b"), list(reversed(lines[:200])), "x.csv")
+    write_lines(os.path.join(scratch, "b"), list(reversed(lines[200:])), "y.csv")
+    layout = Layout(5, 3)
+    results = []
+    for name, parts in (("a", 1), ("b", 7)):
+        lines_df = read_lines(spark, os.path.join(scratch, name)).repartition(parts)
+        export = export_source(follow_edges(lines_df), layout, os.path.join(scratch, f"out_{name}"))
+        results.append(sorted(tuple(r) for r in export.read(spark).select(
+            "shard", "bucket", "pos", "key_hex", "name", "cnt").collect()))
+    assert results[0] == results[1]
