@@ -22,12 +22,6 @@ def _col(c: Column | str | int) -> Column:
     return F.lit(c)
 
 
-def floor_div(a: Column | str | int, b: Column | str | int) -> Column:
-    """Integer division rounding towards negative infinity (``b`` positive)."""
-    a, b = _col(a), _col(b)
-    return F.call_function("div", a - F.pmod(a, b), b)
-
-
 def unsigned_mod(v: Column | str, n: Column | str | int) -> Column:
     """``u(v) mod n`` where ``u(v)`` reads the 64 bits of ``v`` as unsigned.
 

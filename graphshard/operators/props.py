@@ -122,6 +122,7 @@ def check_props(spark: SparkSession, prop_schemas: DataFrame, tables: Mapping[st
     schema_names = [r.schema_name for r in prop_schemas.select("schema_name").distinct().collect()]
     mapping = [(s, table_of_schema(s)) for s in schema_names]
     mapping = spark.createDataFrame([m for m in mapping if m[1] is not None], "schema_name string, table string")
+    # The broadcast sides hold one row per schema or per table column: table metadata, not data.
     declared = (prop_schemas.select("schema_name", "position", "column_name", "declared_type").distinct()
                 .join(F.broadcast(mapping), "schema_name"))
     joined = (declared.join(F.broadcast(col_types), ["table", "column_name"], "left")

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Configuration tables (layouts, property schemas) are broadcast or read on
-# the driver only after their row count is checked against this bound.
+# Configuration tables (layouts, property schemas) are read on the driver
+# only after their row count is checked against this bound.
 MAX_CONFIG_ROWS = 100_000
 
 
@@ -38,14 +38,6 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def check_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> int:
-    """Count a configuration table and refuse it when it exceeds ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"configuration table has more than {limit} rows")
-    return n
-
-
 def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
     """Rows of a configuration table, refused when it exceeds ``limit`` rows (one job)."""
     rows = df.limit(limit + 1).collect()
@@ -54,12 +46,6 @@ def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
     return rows
 
 
-def broadcast_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast a configuration table after checking its size."""
-    check_small(df, limit)
-    return F.broadcast(df)
-
-
 def load_layouts(layouts: DataFrame) -> dict:
     """Named layouts of a ``layouts`` table (``layout_name, shards, buckets_per_shard``)."""
     from graphshard.layout import Layout
