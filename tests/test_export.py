@@ -85,7 +85,9 @@ def test_every_edge_has_its_mirror_and_shard_reads_prune(spark, scratch):
     recs = read_records(spark, export.path)
     forward = {(r.vid, r.type_or_tag, r.rank, r.dst, r.version) for r in recs.collect()}
     assert {(d, -t, k, s, v) for s, t, k, d, v in forward} == forward
-    assert {r.shard for r in read_records(spark, export.path, shards=[2, 5]).collect()} <= {2, 5}
+    some = sorted(tuple(r) for r in read_records(spark, export.path, shards=[2, 5]).collect())
+    assert some == sorted(tuple(r) for r in recs.where(F.col("shard").isin(2, 5)).collect())
+    assert some and {r[recs.columns.index("shard")] for r in some} <= {2, 5}
     plan = read_records(spark, export.path, shards=[2])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(shard" in plan
 
