@@ -7,6 +7,9 @@ Jobs:
 ``transfers``
     ``--input`` is a transfers Parquet table and ``--schemas`` the property
     schema table holding ``transfer_v1``.
+``graph``
+    ``--input`` is a folder of tables (accounts, devices, transfers, logins,
+    prop_schemas); all four sources go into one mixed export.
 
 The export is written to ``<output>/records`` and rejected rows, with their
 reason, to ``<output>/rejects``; earlier output there is replaced.
@@ -22,6 +25,7 @@ from pyspark.sql import SparkSession
 
 from graphshard.layout import Layout
 from graphshard.plans.export import export_source
+from graphshard.plans.exports import run_graph_export
 from graphshard.plans.sources import follow_edges, transfer_edges
 from graphshard.sources.edge_list import read_lines
 from graphshard.sources.tables import load_prop_schema
@@ -29,7 +33,7 @@ from graphshard.sources.tables import load_prop_schema
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="graphshard", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["follow", "transfers"])
+    parser.add_argument("job", choices=["follow", "transfers", "graph"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--shards", type=int, default=100)
@@ -40,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
 
     layout = Layout(args.shards, args.buckets_per_shard)
     spark = SparkSession.builder.appName(f"graphshard-{args.job}").getOrCreate()
+    if args.job == "graph":
+        run_graph_export(spark, args.input, layout, out_dir=args.output)
+        return 0
     if args.job == "follow":
         source = follow_edges(read_lines(spark, args.input))
     else:

@@ -197,3 +197,15 @@ def test_result_does_not_depend_on_input_order_or_partitioning(spark, scratch):
         results.append(sorted(tuple(r) for r in export.read(spark).select(
             "shard", "bucket", "pos", "key_hex", "name", "cnt").collect()))
     assert results[0] == results[1]
+
+
+def test_command_line_graph_export(spark, small_tables, scratch):
+    from graphshard.__main__ import main
+
+    out = os.path.join(scratch, "graph")
+    assert main(["graph", "--input", small_tables, "--output", out, "--shards", "7", "--buckets-per-shard", "3"]) == 0
+    recs = read_records(spark, os.path.join(out, "records")).collect()
+    assert {r.kind for r in recs} == {"vertex", "edge"}
+    assert all(0 <= r.bucket < 21 and 3 * (r.shard - 1) <= r.bucket < 3 * r.shard for r in recs)
+    assert {r.source for r in spark.read.parquet(os.path.join(out, "rejects")).collect()} <= {
+        "accounts", "devices", "transfers", "logins"}
