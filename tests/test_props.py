@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -100,3 +102,35 @@ def test_schema_loading(spark):
     clash = table.unionByName(spark.createDataFrame([("s", 1, "c", "int")], table.schema))
     with pytest.raises(ValueError):
         load_prop_schema(clash, "s")
+
+
+def integer_rule(text):
+    """The declared-int rule for text, written out directly: None means the row fails."""
+    if text is None or text == "":
+        return 0
+    body = text[1:] if text[:1] in "+-" else text
+    if not body or any(c not in "0123456789" for c in body):
+        return None
+    value = int(text)
+    if -(1 << 63) <= value < (1 << 63):
+        return value
+    if (1 << 63) <= value < (1 << 64):
+        return value - (1 << 64)
+    return None
+
+
+texts = st.one_of(
+    st.none(),
+    st.text(alphabet="+-0123456789 x.\n", max_size=6),
+    st.integers(-(1 << 65), 1 << 65).map(str),
+    st.integers(0, 1 << 64).map(lambda v: "+" + str(v)),
+    st.integers(0, 1000).map(lambda v: "00" + str(v)),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=25))
+def test_integer_coercion_matches_the_rule(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, p string")
+    got = {r.i: (None if r.error else r.p) for r in coerce_props(df, [("p", "int")], on_error="flag").collect()}
+    assert got == {i: integer_rule(v) for i, v in enumerate(values)}
