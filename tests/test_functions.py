@@ -1,5 +1,6 @@
 """Column functions: unsigned placement, compact times, hashing and sizes."""
 
+import datetime as dt
 import struct
 
 import pyarrow as pa
@@ -140,3 +141,31 @@ def test_readable_size(spark):
     df = spark.createDataFrame([(n,) for n in cases], "n long")
     got = {r.n: r.t for r in df.select("n", readable_size(F.col("n")).alias("t")).collect()}
     assert got == cases
+
+
+def compact_rule(text):
+    """Epoch seconds of a compact time by plain date arithmetic (None when rejected)."""
+    if text is None or not (4 <= len(text) <= 14) or not text.isascii() or not text.isdigit():
+        return None
+
+    def field(start, default):
+        part = text[start:start + 2]
+        return int(part) if part else default
+
+    year, month, day = int(text[:4]), field(4, 1), field(6, 1)
+    y, m = year + (month - 1) // 12, (month - 1) % 12 + 1
+    if y < 1:
+        return None
+    first = dt.date(y, m, 1) + dt.timedelta(days=day - 1)
+    secs = (first - dt.date(1970, 1, 1)).days * 86400 + field(8, 0) * 3600 + field(10, 0) * 60 + field(12, 0)
+    return secs if secs >= 0 else None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(
+    st.builds(lambda y, rest: f"{y:04d}{rest}", st.integers(1900, 9980), st.text(alphabet="0123456789", max_size=10)),
+    st.text(alphabet="0123456789-: ", max_size=16)), min_size=1, max_size=25))
+def test_compact_time_matches_date_arithmetic(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    got = {r.i: r.s for r in df.select("i", compact_time_seconds("t").alias("s")).collect()}
+    assert got == {i: compact_rule(v) for i, v in enumerate(values)}
