@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphshard.plans.workspace import new_folder
+
 #: Bytes of text that a task works on at once; a longer text is worked on alone.
 PIECE_BYTES = 4 << 20
+_SLOTS = 1 << 20
 
 
 def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -53,6 +56,24 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder that all executors share, and read it back."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(docs: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The inner join of documents with the ``wanted`` ones among them.
+
+    Most documents that aren't wanted are dropped before the shuffle, by a broadcast of the
+    hash values in use, of which there are ``_SLOTS`` at most.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).alias("slot")
+    used = F.broadcast(wanted.select(slot).distinct())
+    return docs.join(used, F.pmod(F.xxhash64(*[docs[k] for k in keys]), F.lit(_SLOTS)) == used["slot"], "left_semi").join(wanted, keys)
+
+
 def lists(flat: pa.Array, counts) -> pa.ListArray:
     """An array of lists from their joined elements and each list's length."""
     import numpy as np

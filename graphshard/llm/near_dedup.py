@@ -3,49 +3,48 @@
 For each of several hash orders a text's signature is made of the ``PICKED`` smallest of its
 occurrence-labelled word runs, in the order in which they stand in the text, so texts share
 signatures if they share runs in the same order.  Documents with a common signature are
-compared to the first of them by alignment; those unlike it look for another leader among
-themselves, until each has met one or is alone.
+compared to leaders among them by alignment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphshard.llm.alignment import aligned, shingles
-from graphshard.llm.batches import add_columns, lists
+from graphshard.llm.batches import add_columns, lists, rows_of, stored
 from graphshard.llm.components import connected_components
-from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix
+from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
 
-PICKED = 3
-#: Sets of leaders: in a large group each document is compared to so many at most per turn.
-_LEADERS = 3
+#: Word runs in a signature, and how many of each text's smallest are looked at to find them.
+PICKED = 5
+_LIKELY = 24
 
 
 def order_signatures(hashes: np.ndarray, first: np.ndarray, orders: int) -> np.ndarray:
     """One row of ``orders`` signatures for each text; every text needs a hash."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    out = np.empty((len(first) - 1, orders), np.uint64)
-    factors = mix(np.arange(1, orders + 1, dtype=np.uint64)) | np.uint64(1)
-    for k in range(orders):
-        ranks, places = hashes * factors[k], []
-        for _ in range(PICKED):
-            least = np.minimum.reduceat(ranks, first[:-1])
-            at = np.flatnonzero(ranks == np.repeat(least, np.diff(first)))
-            new = np.ones(len(at), bool)
-            new[1:] = owner[at[1:]] != owner[at[:-1]]
-            places.append(at[new])
-            ranks[at] = np.iinfo(np.uint64).max
-        signature = np.full(len(out), k, np.uint64)
-        for place in np.sort(places, axis=0):
-            signature = mix(signature * np.uint64(0x9E3779B97F4A7C15) + hashes[place])
-        out[:, k] = signature
+    counts = np.diff(first)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    wanted = np.minimum(counts, PICKED)
+    # The smallest hashes almost surely lie under this limit; texts with too few there use all.
+    limit = np.minimum(_LIKELY / counts, 1) * float(1 << 63)
+    limit = np.where(counts <= _LIKELY, np.iinfo(np.uint64).max, 2 * limit.astype(np.uint64))
+    limits, out = np.repeat(limit, counts), np.empty((len(counts), orders), np.uint64)
+    for k, factor in enumerate(mix(np.arange(1, orders + 1, dtype=np.uint64)) | np.uint64(1)):
+        ranks = hashes * factor
+        at = np.flatnonzero(ranks <= limits)
+        few = np.flatnonzero(np.bincount(owner[at], minlength=len(counts)) < wanted)
+        if len(few):
+            at = np.union1d(at, np.flatnonzero(np.isin(owner, few)))
+        at = at[np.lexsort((ranks[at], owner[at]))]
+        start = np.searchsorted(owner[at], np.arange(len(counts)))
+        at = np.sort(at[np.arange(len(at)) - start[owner[at]] < PICKED])
+        start = np.cumsum(wanted) - wanted
+        out[:, k] = run_hashes(hashes[at], start, start + wanted) ^ np.uint64(k)
     return out
 
 
@@ -64,17 +63,42 @@ def sign(docs: DataFrame, size: int, orders: int) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Add ``similar`` to pairs of ``node`` and ``leader``."""
+    """The similar ones of pairs of ``node`` and ``leader``."""
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         (a, first_a), (b, first_b) = (shingles(Words(batch.column(c), LETTERS_AND_DIGITS), size) for c in ("text", "leader_text"))
         return [pa.array([aligned(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]], similarity) > 0 for i in range(batch.num_rows)], pa.bool_())]
 
-    both = pairs.join(texts.withColumnRenamed("doc_id", "node"), "node").join(
-        texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    return add_columns(both, T.StructType([T.StructField("similar", T.BooleanType())]), compute, drop=("text", "leader_text"))
+    both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+    judged = add_columns(both, T.StructType([T.StructField("similar", T.BooleanType())]), compute, drop=("text", "leader_text"))
+    return judged.where("similar").select("node", "leader").distinct()
+
 
+def _similar_pairs(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of similar documents that connect all those with a signature in common.
 
-def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, orders: int = 12) -> DataFrame:
+    In each group of documents with one signature all are compared to a leader.  Those unlike it
+    are then compared to more leaders from among themselves, and so on, until none is left.
+    """
+    group = ["k", "signature"]
+    waiting = nodes.select("node", F.posexplode("signatures").alias("k", "signature"))
+    waiting = materialize(waiting.join(waiting.groupBy(group).count().where("count > 1"), group, "left_semi"))
+    wanted = waiting.select(F.col("node").alias("doc_id")).distinct()
+    texts = stored(rows_of(docs, wanted, ["doc_id"]).select(F.col("doc_id").alias("node"), "text"), "candidates")
+    leaders, found = 1, None
+    while not waiting.isEmpty():
+        turn = Window.partitionBy(group).orderBy(F.xxhash64("node"), "node")
+        leading = waiting.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= leaders).select(*group, F.col("node").alias("leader"))
+        met = waiting.join(leading, group).where("node != leader")
+        pair = [F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")]
+        similar = materialize(_verify(met.select(*pair).distinct(), texts, size, similarity))
+        found = similar if found is None else found.union(similar)
+        settled = met.select(*group, F.col("node").alias("own"), *pair).join(similar, ["node", "leader"], "left_semi").select(*group, F.col("own").alias("node"))
+        waiting = materialize(waiting.join(settled.union(leading), [*group, "node"], "left_anti"))
+        leaders *= 8
+    return found if found is not None else wanted.select("doc_id", "doc_id").limit(0)
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, orders: int = 18) -> DataFrame:
     """The class of near-duplicates of each document: ``doc_id`` and ``class_id``, its smallest id.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Two texts are near-duplicates if at least
@@ -86,27 +110,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, ord
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.md5("text").alias("copy"))
     signed = materialize(sign(ids.where("doc_id IS NOT NULL"), size, orders).drop("text"))
-    texts = ids.select("doc_id", "text")
     nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
-    waiting = nodes.select("node", F.posexplode("signatures").alias("k", "signature")).withColumn("turn", F.xxhash64("node", F.col("k") % _LEADERS))
-    links = None
-    while True:
-        leaders = (waiting.groupBy("k", "signature").agg(F.min(F.struct("turn", "node"))["node"].alias("leader"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"))
-        met = materialize(waiting.join(leaders, ["k", "signature"]).where("node != leader"))
-        if met.isEmpty():
-            break
-        pairs = met.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
-        judged = materialize(_verify(pairs, texts, size, similarity).groupBy("node", "leader").agg(F.max("similar").alias("similar")))
-        found = judged.where("similar").select("node", "leader")
-        links = found if links is None else links.union(found)
-        unlike = judged.where("NOT similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        waiting = met.join(unlike, (F.least("node", "leader") == F.col("a")) & (F.greatest("node", "leader") == F.col("b")), "left_semi").drop("leader")
-    out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left")
-    if links is None:
-        out = out.withColumn("component", F.lit(None).cast("long"))
-    else:
-        out = out.join(connected_components(links), "node", "left")
+    links = _similar_pairs(nodes, ids.select("doc_id", "text"), size, similarity)
+    out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left").join(connected_components(links), "node", "left")
     missing = docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"))
     return out.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id")).union(missing)
 
