@@ -1,7 +1,7 @@
 """Fuzzy line de-duplication: keep one occurrence of lines that are equal or nearly so.
 
 Lines are compared by their lower-cased words.  Equal ones are grouped first.  Each different
-line then gets a SimHash of ``BLOCKS`` blocks; lines that differ in fewer bits than there are
+line then gets a SimHash of ``BLOCKS`` blocks of 32 bits; lines that differ in fewer bits than there are
 blocks agree in a whole block (the pigeonhole principle), so candidates come from a join on
 blocks, and are verified by aligning their words.
 """
@@ -16,40 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphshard.llm.alignment import aligned, shingles
-from graphshard.llm.batches import add_columns, lists, text_key
+from graphshard.llm.batches import add_columns, lists, rows_of, stored, text_key
 from graphshard.llm.components import connected_components
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
 
 BLOCKS = 4
-#: Bits of a block: wide enough that unlike lines seldom share one in a large corpus.
-_BLOCK_BITS = 32
-_TABLE_BITS = 12
-#: At most so many rows are broadcast to look up lines by document.
-_FEW = 10_000
 
 _LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("blocks", T.ArrayType(T.IntegerType()))])
 
 
-def _signs() -> np.ndarray:
-    """A row of +1 and -1 for every value of a word hash's first bits."""
-    size = (1 << _TABLE_BITS, BLOCKS * _BLOCK_BITS)
-    bits = mix(np.arange(1, size[0] * size[1] // 64 + 1, dtype=np.uint64)).view(np.uint8)
-    return np.unpackbits(bits).reshape(size).astype(np.int8) * 2 - 1
-
-
 def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row of ``BLOCKS`` integers for each run of word hashes that begins at one of ``first``."""
-    table, out = _signs(), []
-    rows = (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    out = []
     ends = np.append(first[1:], len(hashes))
     at = 0
     while at < len(first):  # some thousand words at a time
         to = max(at + 1, int(np.searchsorted(ends, first[at] + 20_000)))
-        votes = np.add.reduceat(table[rows[first[at]:ends[to - 1]]], first[at:to] - first[at], axis=0, dtype=np.int32)
-        out.append(np.packbits(votes > 0, axis=1))
+        own = hashes[first[at]:ends[to - 1]]
+        bits = np.unpackbits(np.stack([own, mix(own + np.uint64(1))], axis=1).view(np.uint8), axis=1)
+        votes = np.add.reduceat(bits, first[at:to] - first[at], axis=0, dtype=np.int32)
+        out.append(np.packbits(2 * votes > (ends[at:to] - first[at:to])[:, None], axis=1))
         at = to
-    return np.concatenate(out).view(">i4").astype(np.int32) if out else np.empty((0, BLOCKS), np.int32)
+    return np.concatenate(out).view(np.int32) if out else np.empty((0, BLOCKS), np.int32)
 
 
 def _lines(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -74,10 +63,8 @@ def _similar_lines(groups: DataFrame, docs: DataFrame, similarity: float) -> Dat
     pairs = materialize(blocks.join(leaders, ["k", "block"]).where("hash != leader").select("hash", "leader").distinct())
     wanted = materialize(pairs.select(F.explode(F.array("hash", "leader")).alias("hash")).distinct().join(groups.select("hash", "first"), "hash")
                          .select("hash", "first.doc_id", "first.version", "first.line"))
-    # Few candidates are sent to the documents; many are joined by a shuffle.
-    wanted = F.broadcast(wanted) if wanted.count() <= _FEW else wanted
-    texts = docs.join(wanted, ["doc_id", "version"]).select("hash", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
-    texts = texts.dropDuplicates(["hash"])
+    found = rows_of(docs, wanted, ["doc_id", "version"]).select("hash", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
+    texts = stored(found.dropDuplicates(["hash"]), "lines")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         (a, first_a), (b, first_b) = (shingles(Words(batch.column(c), LETTERS_AND_DIGITS), 1) for c in ("text", "leader_text"))
