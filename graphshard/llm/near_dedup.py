@@ -49,7 +49,7 @@ def order_signatures(hashes: np.ndarray, first: np.ndarray, orders: int) -> np.n
 
 
 def sign(docs: DataFrame, size: int, orders: int) -> DataFrame:
-    """Add ``signatures``, an array of longs, null for texts without words."""
+    """Add ``runs``, the number of word runs, and ``signatures``, null for texts without words."""
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         hashes, first = shingles(Words(batch.column("text"), LETTERS_AND_DIGITS), size)
         some = np.flatnonzero(np.diff(first))
@@ -57,9 +57,9 @@ def sign(docs: DataFrame, size: int, orders: int) -> DataFrame:
         index = np.full(len(first) - 1, -1)
         index[some] = np.arange(len(some))
         signed = lists(pa.array(rows.view(np.int64).ravel()), np.full(len(rows), orders))
-        return [signed.take(pa.array(index, mask=index < 0))]
+        return [pa.array(np.diff(first), pa.int64()), signed.take(pa.array(index, mask=index < 0))]
 
-    return add_columns(docs, T.StructType([T.StructField("signatures", T.ArrayType(T.LongType()))]), compute)
+    return add_columns(docs, T.StructType([T.StructField("runs", T.LongType()), T.StructField("signatures", T.ArrayType(T.LongType()))]), compute)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -76,25 +76,29 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
 def _similar_pairs(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """Pairs of similar documents that connect all those with a signature in common.
 
-    In each group of documents with one signature all are compared to a leader.  Those unlike it
-    are then compared to more leaders from among themselves, and so on, until none is left.
+    In each group of documents with one signature all are compared to a leader: the one that
+    shares most signatures with others, so the text that most copies derive from.  Those unlike
+    it are then compared to more leaders from among themselves, and so on, until none is left.
     """
     group = ["k", "signature"]
-    waiting = nodes.select("node", F.posexplode("signatures").alias("k", "signature"))
-    waiting = materialize(waiting.join(waiting.groupBy(group).count().where("count > 1"), group, "left_semi"))
+    waiting = nodes.select("node", "runs", F.posexplode("signatures").alias("k", "signature"))
+    waiting = waiting.join(waiting.groupBy(group).count().where("count > 1"), group)
+    shared = waiting.groupBy("node").agg(F.sum("count").alias("shared"))
+    waiting = materialize(waiting.drop("count").join(shared, "node"))
     wanted = waiting.select(F.col("node").alias("doc_id")).distinct()
     texts = stored(rows_of(docs, wanted, ["doc_id"]).select(F.col("doc_id").alias("node"), "text"), "candidates")
     leaders, found = 1, None
     while not waiting.isEmpty():
-        turn = Window.partitionBy(group).orderBy(F.xxhash64("node"), "node")
-        leading = waiting.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= leaders).select(*group, F.col("node").alias("leader"))
+        turn = Window.partitionBy(group).orderBy(F.desc("shared"), "node")
+        leading = waiting.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= leaders).select(*group, F.col("node").alias("leader"), F.col("runs").alias("leader_runs"))
         met = waiting.join(leading, group).where("node != leader")
+        met = met.where(F.least("runs", "leader_runs") >= similarity * F.greatest("runs", "leader_runs"))  # others can't be similar
         pair = [F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")]
         similar = materialize(_verify(met.select(*pair).distinct(), texts, size, similarity))
         found = similar if found is None else found.union(similar)
         settled = met.select(*group, F.col("node").alias("own"), *pair).join(similar, ["node", "leader"], "left_semi").select(*group, F.col("own").alias("node"))
-        waiting = materialize(waiting.join(settled.union(leading), [*group, "node"], "left_anti"))
-        leaders *= 8
+        waiting = materialize(waiting.join(settled.union(leading.select(*group, "leader")), [*group, "node"], "left_anti"))
+        leaders *= 4
     return found if found is not None else wanted.select("doc_id", "doc_id").limit(0)
 
 
@@ -110,7 +114,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, ord
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.md5("text").alias("copy"))
     signed = materialize(sign(ids.where("doc_id IS NOT NULL"), size, orders).drop("text"))
-    nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
+    nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("runs").alias("runs"), F.first("signatures").alias("signatures"))
     links = _similar_pairs(nodes, ids.select("doc_id", "text"), size, similarity)
     out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left").join(connected_components(links), "node", "left")
     missing = docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"))
