@@ -1,9 +1,10 @@
 """Fuzzy line de-duplication: keep one occurrence of lines that are equal or nearly so.
 
 Lines are compared by their lower-cased words.  Equal ones are grouped first.  Each different
-line then gets a SimHash of ``BLOCKS`` blocks of 32 bits; lines that differ in fewer bits than there are
-blocks agree in a whole block (the pigeonhole principle), so candidates come from a join on
-blocks, and are verified by aligning their words.
+line then gets a SimHash of its word pairs (single words are too common), in ``BLOCKS`` blocks
+of 32 bits.  Lines that differ in fewer bits than there are blocks agree in a whole block (the
+pigeonhole principle), so candidates come from a join on blocks, and are verified by aligning
+their words.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ _LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("line",
 
 
 def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A row of ``BLOCKS`` integers for each run of word hashes that begins at one of ``first``."""
-    out = []
+    """A row of ``BLOCKS`` integers for each run of hashes that begins at one of ``first``."""
+    out, ties = [], np.arange(32 * BLOCKS) % 2
     ends = np.append(first[1:], len(hashes))
     at = 0
     while at < len(first):  # some thousand words at a time
@@ -36,13 +37,16 @@ def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         own = hashes[first[at]:ends[to - 1]]
         bits = np.unpackbits(np.stack([own, mix(own + np.uint64(1))], axis=1).view(np.uint8), axis=1)
         votes = np.add.reduceat(bits, first[at:to] - first[at], axis=0, dtype=np.int32)
-        out.append(np.packbits(2 * votes > (ends[at:to] - first[at:to])[:, None], axis=1))
+        out.append(np.packbits(2 * votes + ties > (ends[at:to] - first[at:to])[:, None], axis=1))
         at = to
     return np.concatenate(out).view(np.int32) if out else np.empty((0, BLOCKS), np.int32)
 
 
-def _lines(batch: pa.RecordBatch) -> list[pa.Array]:
-    """The different lines of each text that have words: hash, first place and SimHash."""
+def _lines(batch: pa.RecordBatch, similarity: float) -> list[pa.Array]:
+    """The lines of each text that have words: hash, place and SimHash.
+
+    A line of so few words that one more makes it unlike has no SimHash: only its equals matter.
+    """
     split = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
     owner = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy(zero_copy_only=False))
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
@@ -50,8 +54,13 @@ def _lines(batch: pa.RecordBatch) -> list[pa.Array]:
     some = np.flatnonzero(words.counts)
     hashes = words.hashes()
     keys = run_hashes(hashes, words.first[some], words.first[some + 1])
+    enough = some[words.counts[some] >= max(2, similarity / (1 - similarity) - 1e-9)] if similarity < 1 else some[:0]
+    at = words.window_starts(2)
+    at = at[np.isin(words.owners()[at], enough)]
+    first = np.searchsorted(at, words.first[enough])
+    blocks = lists(pa.array(simhash(run_hashes(hashes, at, at + 2), first).ravel()), np.where(np.isin(some, enough), BLOCKS, 0))
     found = pa.StructArray.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(place[some], pa.int32()), lists(pa.array(simhash(hashes, words.first[some]).ravel()), np.full(len(some), BLOCKS))],
+        [pa.array(keys.view(np.int64)), pa.array(place[some], pa.int32()), blocks],
         fields=[pa.field("hash", pa.int64()), pa.field("line", pa.int32()), pa.field("blocks", pa.list_(pa.int32()))])
     return [lists(found, np.bincount(owner[some], minlength=len(split)))]
 
@@ -64,7 +73,7 @@ def _similar_lines(groups: DataFrame, docs: DataFrame, similarity: float) -> Dat
     wanted = materialize(pairs.select(F.explode(F.array("hash", "leader")).alias("hash")).distinct().join(groups.select("hash", "first"), "hash")
                          .select("hash", "first.doc_id", "first.version", "first.line"))
     found = rows_of(docs, wanted, ["doc_id", "version"]).select("hash", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
-    texts = stored(found.dropDuplicates(["hash"]), "lines")
+    texts = stored(found.dropDuplicates(["hash"]), "line-texts")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         (a, first_a), (b, first_b) = (shingles(Words(batch.column(c), LETTERS_AND_DIGITS), 1) for c in ("text", "leader_text"))
@@ -91,9 +100,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                        text_key().alias("version"))
     texts = rows.drop("row")
     found = T.StructType([T.StructField("found", T.ArrayType(_LINE))])
-    lines = materialize(add_columns(texts, found, _lines, drop=("text",)).select("doc_id", "version", F.inline("found")))
+    lines = stored(add_columns(texts, found, lambda batch: _lines(batch, similarity), drop=("text",)).select("doc_id", "version", F.inline("found")), "lines")
     place = F.struct("doc_id", "line", "version")
-    groups = materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("blocks").alias("blocks")))
+    groups = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("blocks").alias("blocks")), "line-groups")
     near = connected_components(_similar_lines(groups, texts, similarity))
     nearly = groups.join(near.withColumnRenamed("node", "hash"), "hash")
     kept = nearly.groupBy("component").agg(F.min("first").alias("kept"))
