@@ -83,7 +83,7 @@ def unmirrored_edges(records: DataFrame) -> DataFrame:
     """
     edges = decode_edge_keys(records).select("src", "edge_type", "rank", "dst", "version").distinct()
     mirrors = edges.select(
-        F.col("dst").alias("m_src"), (-F.col("edge_type")).alias("m_type"), F.col("rank").alias("m_rank"),
+        F.col("dst").alias("m_src"), F.when(F.col("edge_type") == -(1 << 31), F.col("edge_type")).otherwise(-F.col("edge_type")).alias("m_type"), F.col("rank").alias("m_rank"),
         F.col("src").alias("m_dst"), F.col("version").alias("m_version"))
     cond = ((edges.src == mirrors.m_src) & (edges.edge_type == mirrors.m_type) & (edges.rank == mirrors.m_rank)
             & (edges.dst == mirrors.m_dst) & (edges.version == mirrors.m_version))
@@ -97,8 +97,12 @@ def decode_payloads(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     when absent, of another JSON type, or when the payload is null or not a
     JSON object; ``parsed`` tells whether the payload is a JSON object.
     """
-    doc = F.try_parse_json(F.col("value").cast("string"))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a value; as the only item of a list nothing may follow it.
+    text = F.col("value").cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    doc = F.variant_get(items, "$[0]", "variant")
+    alone = F.variant_get(items, "$[1]", "variant").isNull() & F.rtrim(text).rlike(r"\}\s*$")
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & alone, F.lit(False))
     out = {"parsed": is_object}
     for name, kind in fields.items():
         item = F.variant_get(doc, f"$.{name}", "variant")

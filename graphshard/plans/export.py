@@ -26,9 +26,14 @@ from graphshard.sources.export import read_export, stored_schema, write_sorted
 RECORD_FIELDS = ["kind", "vid", "type_or_tag", "rank", "dst", "version"]
 
 
-def edge_records(source: Source, layout: Layout) -> DataFrame:
+def _payload(source: Source, keys_only: bool) -> list[str]:
+    """Columns that records carry beside their keys; counting jobs read none of them."""
+    return [] if keys_only else [*source.props, *source.carry, "value"]
+
+
+def edge_records(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
     """Mirrored, placed and keyed records of a validated edge source (not de-duplicated)."""
-    good = source.good.select("src", "edge_type", "rank", "dst", "version", *source.props, *source.carry, "value")
+    good = source.good.select("src", "edge_type", "rank", "dst", "version", *_payload(source, keys_only))
     placed = partition_by_bucket(mirror_edges(good), "src", layout)
     keyed = encode_edge_keys(placed, layout.shards, shard="shard")
     return keyed.withColumns({
@@ -38,9 +43,9 @@ def edge_records(source: Source, layout: Layout) -> DataFrame:
     })
 
 
-def vertex_records(source: Source, layout: Layout) -> DataFrame:
+def vertex_records(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
     """Placed and keyed records of a validated vertex source (not de-duplicated)."""
-    good = source.good.select("vid", "tag_id", "version", *source.props, *source.carry, "value")
+    good = source.good.select("vid", "tag_id", "version", *_payload(source, keys_only))
     placed = partition_by_bucket(good, "vid", layout)
     keyed = encode_vertex_keys(placed, layout.shards, shard="shard")
     return keyed.withColumns({
@@ -51,8 +56,8 @@ def vertex_records(source: Source, layout: Layout) -> DataFrame:
     })
 
 
-def records_of(source: Source, layout: Layout) -> DataFrame:
-    return edge_records(source, layout) if source.kind == "edge" else vertex_records(source, layout)
+def records_of(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
+    return (edge_records if source.kind == "edge" else vertex_records)(source, layout, keys_only)
 
 
 def unique_records(source: Source, layout: Layout) -> DataFrame:

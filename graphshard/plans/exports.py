@@ -40,27 +40,27 @@ def schema_of(spark: SparkSession, tables_dir: str, name: str) -> list[tuple[str
 # -- sources of the project tables -------------------------------------------------
 
 def transfer_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.transfer_edges(read_table(spark, tables_dir, "transfers", spread=True),
+    return src.transfer_edges(read_table(spark, tables_dir, "transfers"),
                               schema_of(spark, tables_dir, "transfer_v1"))
 
 
 def account_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.account_vertices(read_table(spark, tables_dir, "accounts", spread=True),
+    return src.account_vertices(read_table(spark, tables_dir, "accounts"),
                                 schema_of(spark, tables_dir, "account_v1"))
 
 
 def device_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.device_vertices(read_table(spark, tables_dir, "devices", spread=True),
+    return src.device_vertices(read_table(spark, tables_dir, "devices"),
                                schema_of(spark, tables_dir, "device_v1"))
 
 
 def login_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.login_edges(read_table(spark, tables_dir, "logins", spread=True),
+    return src.login_edges(read_table(spark, tables_dir, "logins"),
                            schema_of(spark, tables_dir, "login_v1"))
 
 
 def follow_source(spark: SparkSession, tables_dir: str) -> src.Source:
-    return src.follow_edges(read_table(spark, tables_dir, "follow_lines", spread=True))
+    return src.follow_edges(read_table(spark, tables_dir, "follow_lines"))
 
 
 # -- export jobs ------------------------------------------------------------------
@@ -144,7 +144,7 @@ def graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supply_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier to part edges of lineitem in 8 shards of 2 buckets."""
     records, _ = _out(spark, "supply", None)
-    lineitem = read_table(spark, tables_dir, "lineitem", spread=True)
+    lineitem = read_table(spark, tables_dir, "lineitem")
     export = export_source(src.supply_edges(lineitem), SUPPLY_LAYOUT, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "name", "cnt")
 
@@ -152,7 +152,7 @@ def supply_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_vertex_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers as vertices keyed by the hash of their names."""
     records, _ = _out(spark, "customers", None)
-    customer = read_table(spark, tables_dir, "customer", spread=True)
+    customer = read_table(spark, tables_dir, "customer")
     export = export_source(src.customer_vertices(customer), EXAMPLE, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "vid", "name", "nationkey", "acctbal",
                                      "mktsegment")
@@ -161,7 +161,7 @@ def customer_vertex_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User events as day-versioned edges to hashed event types."""
     records, _ = _out(spark, "events", None)
-    events = read_table(spark, tables_dir, "events", spread=True)
+    events = read_table(spark, tables_dir, "events")
     export = export_source(src.event_edges(events), EXAMPLE, records)
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "version",
                                      F.col("value_prop").alias("value"))

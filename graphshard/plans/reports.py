@@ -37,7 +37,7 @@ PROPERTY_FIELDS = ["amount", "fee", "currency", "memo", "channel", "flagged"]
 
 def record_keys(source: sources.Source, layout: Layout) -> DataFrame:
     """Distinct records of a source by key, with owner, placement and signed type or tag."""
-    return records_of(source, layout).select("shard", "bucket", "vid", "type_or_tag", "version", "key").distinct()
+    return records_of(source, layout, keys_only=True).select("shard", "bucket", "vid", "type_or_tag", "version", "key").distinct()
 
 
 def owner_counts(source: sources.Source, layout: Layout = EXAMPLE) -> DataFrame:
@@ -254,9 +254,12 @@ def bucket_size_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("buckets_per_shard").isNotNull(), F.col("fit_load")).otherwise(F.col("last_load"))
         .cast("long").alias("max_bucket_records"))
     names = spark.createDataFrame([(n, lay.shards) for n, lay in layouts.items()], "layout_name string, p int")
-    return (names.join(result, "p").join(heaviest, how="left")
-            .select("layout_name", F.col("p").alias("shards"), "budget", "buckets_per_shard", "max_bucket_records",
-                    "heaviest_vid"))
+    # An empty export fits into one bucket per shard.
+    planned = F.col("budget").isNotNull()
+    return (names.join(result, "p", "left").join(heaviest, how="left")
+            .select("layout_name", F.col("p").alias("shards"), F.coalesce("budget", F.lit(0).cast("long")).alias("budget"),
+                    F.when(planned, F.col("buckets_per_shard")).otherwise(1).alias("buckets_per_shard"),
+                    F.coalesce("max_bucket_records", F.lit(0).cast("long")).alias("max_bucket_records"), "heaviest_vid"))
 
 
 def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,11 +211,12 @@ def event_edges(events: DataFrame, edge_type: int = 1) -> Source:
     timestamp's date written ``yyyyMMdd``, so all events of a day share it.
     """
     ok = F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull()
+    version = compact_time_version(F.date_format(F.col("ts"), "yyyyMMdd"))
     base = events.select(
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("left_out")).alias("reason"),
+        F.when(~ok, "left_out").when(version.isNull(), "bad_time").alias("reason"),
         F.col("user_id").alias("src"), F.lit(edge_type).alias("edge_type"), F.lit(0).cast("long").alias("rank"),
         vertex_id_hash("event_type").alias("dst"),
-        compact_time_version(F.date_format(F.col("ts"), "yyyyMMdd")).alias("version"),
+        version.alias("version"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value_prop"))
     rows = base.withColumn("value", F.encode(F.to_json(F.struct(F.col("value_prop").alias("value"))), "UTF-8"))
     return Source(rows, "edge", ["value_prop"], order=[("value_prop", False)])

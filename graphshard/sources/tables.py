@@ -3,61 +3,27 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Configuration tables (layouts, property schemas) are read on the driver
-# only after their row count is checked against this bound.
-MAX_CONFIG_ROWS = 100_000
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``.
-
-    With ``spread``, a scan that arrives in fewer partitions than the session
-    has cores (for example one unsplittable file) is spread over them before
-    the per-row work; a scan that is already split is left alone.
-    """
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread_input(df) if spread else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the session's cores when it has fewer partitions.
-
-    The optimizer would push later filters (row validation, which is the
-    expensive part) below a plain repartition and back into the single scan
-    task; observing the spread rows keeps them above it.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
-        name = f"spread_rows_{uuid.uuid4().hex[:8]}"
-        return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
-    return df
-
-
-def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
-    """Rows of a configuration table, refused when it exceeds ``limit`` rows (one job)."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"configuration table has more than {limit} rows")
-    return rows
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def load_layouts(layouts: DataFrame) -> dict:
-    """Named layouts of a ``layouts`` table (``layout_name, shards, buckets_per_shard``)."""
+    """Named layouts of a ``layouts`` table (``layout_name, shards, buckets_per_shard``), one row per layout."""
     from graphshard.layout import Layout
 
-    rows = collect_small(layouts.select("layout_name", "shards", "buckets_per_shard"))
+    rows = layouts.select("layout_name", "shards", "buckets_per_shard").collect()
     return {r.layout_name: Layout(int(r.shards), int(r.buckets_per_shard)) for r in rows}
 
 
 def load_prop_schema(prop_schemas: DataFrame, name: str) -> list[tuple[str, str]]:
     """Ordered ``(column, declared_type)`` pairs of one declared property schema."""
-    rows = collect_small(prop_schemas.where(F.col("schema_name") == name)
-                         .select("position", "column_name", "declared_type").distinct())
+    rows = (prop_schemas.where(F.col("schema_name") == name)
+            .select("position", "column_name", "declared_type").distinct().collect())  # one row per declared column
     rows = sorted(rows, key=lambda r: r.position)
     if not rows:
         raise ValueError(f"property schema {name!r} is not declared")

@@ -61,6 +61,8 @@ def record_schema(spark: SparkSession, input_schema: T.StructType, to_source: Ca
 def current_records(spark: SparkSession, table_path: str, schema: T.StructType, order_by: list[Column]) -> DataFrame:
     """The table as of the last completed batch: the winning record of each key."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    # A stream that has seen no input yet has no batch folder: an empty one stands in.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(table_path, BATCHES, "batch=-1"))
     logged = spark.read.schema(full).option("basePath", os.path.join(table_path, BATCHES)).parquet(
         os.path.join(table_path, BATCHES))
     return dedupe_keys(logged, order_by).drop("batch")
