@@ -26,7 +26,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WHITE]+(?![^WHITE])|[WHITE]+").replace("WHITE", _WHITE)
 
 #: Pieces whose ids a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 _LONG = 64
 
 
@@ -55,13 +55,16 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     tree = [none] * (2 * size)
     tree[size:size + n] = map(pair, range(n))
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     def put(leaf: int, value: int) -> None:
         node = size + leaf
         tree[node] = value
         while node > 1:
-            least = min(tree[node], tree[node ^ 1])
+            least, other = tree[node], tree[node ^ 1]
+            if other < least:
+                least = other
             node >>= 1
             if tree[node] == least:
                 break
