@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 COERCIBLE_TYPES = ("bool", "int", "timestamp", "double", "string")
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
+#: Decimal numbers as the JVM reads them, with its type suffixes and special values.
+DOUBLE_TEXT_PATTERN = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)[\x00-\x20]*\z"
 _TWO_64 = 1 << 64
 _TWO_63 = 1 << 63
 
@@ -93,7 +95,7 @@ def coerce_value(c: Column, dtype: T.DataType, declared: str) -> Coerced:
             return Coerced(F.coalesce(c.cast("double"), F.lit(0.0)), _never())
         if isinstance(dtype, (T.StringType, T.BinaryType)):
             s = _text(c, dtype)
-            parsed = F.when(s == "", F.lit(0.0)).otherwise(s.try_cast("double"))
+            parsed = F.when(s == "", F.lit(0.0)).otherwise(F.when(s.rlike(DOUBLE_TEXT_PATTERN), s.try_cast("double")))
             return Coerced(F.coalesce(parsed, F.lit(0.0)), present & parsed.isNull())
         return Coerced(F.lit(0.0), present if not isinstance(dtype, T.NullType) else _never())
     # string

@@ -9,9 +9,12 @@ new folder under the session's checkpoint folder unless a path is given.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphshard.functions import sql as S
 from graphshard.functions.bits import le_hex, read_int64
@@ -19,10 +22,10 @@ from graphshard.layout import EXAMPLE, Layout
 from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
 from graphshard.operators.placement import bucket_of, shard_of
 from graphshard.plans import sources as src
-from graphshard.plans.export import Export, export_source, export_sources
+from graphshard.plans.export import RECORD_FIELDS, Export, export_source, export_sources, records_of, write_export
 from graphshard.plans.workspace import new_folder
 from graphshard.sources.export import RECORD_SCHEMA, read_export, read_records, write_sorted
-from graphshard.sources.edge_list import read_lines
+from graphshard.sources.edge_list import FOLLOW_SCHEMA, read_lines
 from graphshard.sources.tables import load_layouts, load_prop_schema, read_table
 
 SUPPLY_LAYOUT = Layout(8, 2)
@@ -141,6 +144,49 @@ def graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_graph_export(spark, tables_dir).read(spark).select(*GRAPH_COLUMNS)
 
 
+def unpack_values(records: DataFrame, sources: Sequence[src.Source]) -> DataFrame:
+    """Read the JSON payload ``value`` of mixed records back into the typed properties of their sources.
+
+    Properties of other sources are null.  Binary properties stand as base64 text in the payload;
+    for each, ``<name>_text`` holds that text.
+    """
+    fields = {c: s.rows.schema[c].dataType for s in sources for c in s.props}
+    stored = T.StructType([T.StructField(c, T.StringType() if isinstance(t, T.BinaryType) else t) for c, t in fields.items()])
+    parsed = records.withColumn("_props", F.from_json(F.decode("value", "UTF-8"), stored))
+    out = []
+    for c, t in fields.items():
+        stands = F.col("_props")[c]
+        out += [stands.alias(f"{c}_text"), F.unbase64(stands).alias(c)] if isinstance(t, T.BinaryType) else [stands.alias(c)]
+    return parsed.select(*records.columns, *out)
+
+
+def graph_export_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the mixed graph export with its properties, read from its payload."""
+    records = run_graph_export(spark, tables_dir).read(spark).select("key_hex", "kind", "type_or_tag", "value")
+    return unpack_values(records, graph_sources(spark, tables_dir)).drop("value")
+
+
+SALES_COLUMNS = ["shard", "bucket", "pos", "key_hex", *RECORD_FIELDS, "label", "amount"]
+
+
+def run_sales_export(spark: SparkSession, tables_dir: str, layout: Layout = EXAMPLE, out_dir: str | None = None) -> Export:
+    """Write a sales database as one graph export, and its rejected edges with their source and reason."""
+    records, rejects = _out(spark, "sales", out_dir)
+    tables = [read_table(spark, tables_dir, name) for name in ("customer", "supplier", "part", "orders", "lineitem")]
+    sources = src.sales_sources(*tables)
+    rejected = [s.rejected.select(F.lit(name).alias("source"), "reason", F.to_json(F.struct(*[c for c in s.rejected.columns if c != "reason"])).alias("row"))
+                for name, s in sources.items()]
+    reduce(DataFrame.union, rejected).write.mode("overwrite").parquet(rejects)
+    kept = ["shard", "bucket", "key", "value", *RECORD_FIELDS, "label", "amount"]
+    union = reduce(DataFrame.union, [records_of(s, layout).select(*kept) for s in sources.values()])
+    return write_export(union, layout, records, ["label", "amount"])
+
+
+def sales_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, suppliers, parts and orders with the edges between them, in one key-sorted export."""
+    return run_sales_export(spark, tables_dir).read(spark).select(*SALES_COLUMNS)
+
+
 def supply_edge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier to part edges of lineitem in 8 shards of 2 buckets."""
     records, _ = _out(spark, "supply", None)
@@ -401,11 +447,14 @@ FROM moved
 """
 
 
-def run_follow_export_from_folder(spark: SparkSession, folder: str, layout: Layout = EXAMPLE,
-                                  out_dir: str | None = None) -> Export:
-    """Export every headerless edge-list text file under ``folder``; bad lines are quarantined."""
-    records, rejects = _out(spark, "follows", out_dir)
-    return export_source(src.follow_edges(read_lines(spark, folder)), layout, records, rejects)
+def run_edge_list_export(spark: SparkSession, folder: str, schema: Sequence[tuple[str, str]] = FOLLOW_SCHEMA,
+                         edge_type: int = 1, layout: Layout = EXAMPLE, out_dir: str | None = None) -> Export:
+    """Export every headerless edge-list text file under ``folder``; bad lines are quarantined.
+
+    ``schema`` declares the properties that follow ``src,dst`` on each line.
+    """
+    records, rejects = _out(spark, "edge-list", out_dir)
+    return export_source(src.edge_list_edges(read_lines(spark, folder), schema, edge_type), layout, records, rejects)
 
 
 FOLLOW_COLUMNS = ["shard", "bucket", "pos", "key_hex", "src", "edge_type", "dst", "name", "cnt"]

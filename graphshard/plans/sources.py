@@ -11,6 +11,7 @@ same key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from graphshard.functions.compact_time import compact_time_version
 from graphshard.functions.murmur import vertex_id_hash
 from graphshard.operators.keys import MAX_TYPE
 from graphshard.operators.props import PropSchema, coercion_columns, pack_value
-from graphshard.sources.edge_list import parse_edge_lines
+from graphshard.sources.edge_list import FOLLOW_SCHEMA, parse_edge_lines
 
 INT64_MIN_DOUBLE = -9.223372036854775808e18
 INT64_LIMIT_DOUBLE = 9.223372036854775808e18
@@ -82,6 +83,58 @@ def _with_props(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return df.withColumn("value", F.when(good, pack_value(list(values))))
 
 
+def _given(value: Column | str | int) -> Column:
+    """A column as it is, by its name, or a fixed number."""
+    return value if isinstance(value, Column) else F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def _source(table: DataFrame, kind: str, fields: dict[str, Column], schema: PropSchema, reason: Column, order, carry) -> Source:
+    props = [c for c, _ in schema]
+    if clash := {c.lower() for c in (*props, *carry)} & {*fields, "reason", "value"}:
+        raise ValueError(f"rename {sorted(clash)}: records have fields of these names")
+    values, _ = _coerced(table, schema)
+    base = table.select(*carry, *[c.alias(name) for name, c in fields.items()], reason.alias("reason"), *props)
+    return Source(_with_props(base, values), kind, props, order=list(order or [(c, False) for c in props]),
+                  carry=list(carry), quarantine=_quarantine(table, reason))
+
+
+def edges(table: DataFrame, src: Column | str, dst: Column | str, edge_type: Column | str | int, schema: PropSchema,
+          rank: Column | str | int = 0, version: Column | str | int = 0, required: Sequence[str] = (),
+          order: Sequence[tuple[str, bool]] | None = None, carry: Sequence[str] = ()) -> Source:
+    """Edges of any table.
+
+    ``src``, ``dst``, ``edge_type``, ``rank`` and ``version`` are each a column, a column's name
+    or (but for the ends) a fixed number; ``schema`` names the properties and their declared
+    types.  Rows are rejected, in this order, as ``null_<column>`` (an end, rank or ``required``
+    column given by name is null), ``bad_type`` (outside ``1..2^30-1``), ``bad_time`` (no
+    version) or ``bad_<column>`` (a property that does not coerce).  Among rows with one key the
+    first by ``order`` (columns, and whether they descend) stays, else the smallest properties.
+    ``carry`` names further columns to keep in the records.
+    """
+    needed = dict.fromkeys([*required, *[c for c in (src, dst, rank) if isinstance(c, str)]])
+    kind, version = _given(edge_type).cast("int"), _given(version).cast("long")
+    reason = _first_reason(*[(F.col(c).isNull(), f"null_{c}") for c in needed],
+                           (~F.coalesce(kind.between(1, MAX_TYPE), F.lit(False)), "bad_type"),
+                           (version.isNull(), "bad_time"), _coerced(table, schema)[1])
+    fields = {"src": _given(src), "edge_type": kind, "rank": _given(rank).cast("long"), "dst": _given(dst), "version": version}
+    return _source(table, "edge", fields, schema, reason, order, [*carry])
+
+
+def vertices(table: DataFrame, vid: Column | str, tag_id: Column | str | int, schema: PropSchema,
+             version: Column | str | int = 0, required: Sequence[str] = (),
+             order: Sequence[tuple[str, bool]] | None = None, carry: Sequence[str] = ()) -> Source:
+    """Vertices of any table; arguments and rejections are those of :func:`edges`.
+
+    A tag outside ``0..2^30-1`` is a ``bad_tag``.
+    """
+    needed = dict.fromkeys([*required, *([vid] if isinstance(vid, str) else [])])
+    tag, version = _given(tag_id).cast("int"), _given(version).cast("long")
+    reason = _first_reason(*[(F.col(c).isNull(), f"null_{c}") for c in needed],
+                           (~F.coalesce(tag.between(0, MAX_TYPE), F.lit(False)), "bad_tag"),
+                           (version.isNull(), "bad_time"), _coerced(table, schema)[1])
+    return _source(table, "vertex", {"vid": _given(vid), "tag_id": tag, "version": version}, schema, reason, order, [*carry])
+
+
 def transfer_reason(transfers: DataFrame, schema: PropSchema) -> Column:
     """Why a transfer row is rejected, or null when it qualifies.
 
@@ -100,29 +153,27 @@ def transfer_edges(transfers: DataFrame, schema: PropSchema) -> Source:
 
     Rows are rejected by :func:`transfer_reason`.
     """
-    values, _ = _coerced(transfers, schema)
-    version = compact_time_version(F.col("event_time"))
-    reason = transfer_reason(transfers, schema)
-    base = transfers.select(
-        "txn_id", "ingested_at", "event_time",
-        F.col("src_id").alias("src"), "edge_type", "rank", F.col("dst_id").alias("dst"),
-        version.alias("version"), reason.alias("reason"), *[c for c, _ in schema])
-    rows = _with_props(base, values)
-    return Source(rows, "edge", [c for c, _ in schema],
-                  order=[("ingested_at", True), ("txn_id", True)],
-                  carry=["txn_id", "ingested_at"], quarantine=_quarantine(transfers, reason))
+    return edges(transfers, F.col("src_id"), F.col("dst_id"), "edge_type", schema, rank="rank",
+                 version=compact_time_version(F.col("event_time")), order=[("ingested_at", True), ("txn_id", True)],
+                 carry=["txn_id", "ingested_at"])
 
 
-def follow_edges(lines: DataFrame) -> Source:
-    """Follow edges of an edge list: type 1, rank 0, version 0, properties ``name, cnt``."""
-    parsed = parse_edge_lines(lines, "line", on_error="flag")
+def edge_list_edges(lines: DataFrame, schema: PropSchema = FOLLOW_SCHEMA, edge_type: int = 1) -> Source:
+    """Edges of headerless edge-list lines (``file_name, line``) with the given properties; rank and version 0."""
+    parsed = parse_edge_lines(lines, "line", on_error="flag", schema=schema)
+    props = [c for c, _ in schema]
     rows = parsed.select(
         "file_name", "line", F.col("error").alias("reason"),
-        "src", F.lit(1).alias("edge_type"), F.lit(0).cast("long").alias("rank"), "dst",
-        F.lit(0).cast("long").alias("version"), "name", "cnt",
-        F.when(F.col("error").isNull(), pack_value(["name", "cnt"])).alias("value"))
+        "src", F.lit(edge_type).alias("edge_type"), F.lit(0).cast("long").alias("rank"), "dst",
+        F.lit(0).cast("long").alias("version"), *props,
+        F.when(F.col("error").isNull(), pack_value(props)).alias("value"))
     quarantine = parsed.where(F.col("error").isNotNull()).select("file_name", "line", F.col("error").alias("reason"))
-    return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)], quarantine=quarantine)
+    return Source(rows, "edge", props, order=[(c, False) for c in props], quarantine=quarantine)
+
+
+def follow_edges(lines: DataFrame) -> Source:
+    """Follow edges of an edge list: type 1, rank 0, version 0, properties ``name, cnt``."""
+    return edge_list_edges(lines)
 
 
 LOGIN_EDGE_TYPE = 4
@@ -133,38 +184,19 @@ def login_edges(logins: DataFrame, schema: PropSchema) -> Source:
 
     Rules: ``null_fingerprint``, ``bad_time``, then ``bad_<column>``.
     """
-    values, prop_error = _coerced(logins, schema)
-    version = compact_time_version(F.col("login_time"))
-    reason = _first_reason((F.col("fingerprint").isNull(), "null_fingerprint"), (version.isNull(), "bad_time"),
-                           prop_error)
-    base = logins.select(
-        F.col("account_id").alias("src"), F.lit(LOGIN_EDGE_TYPE).alias("edge_type"),
-        F.lit(0).cast("long").alias("rank"), vertex_id_hash("fingerprint").alias("dst"),
-        version.alias("version"), "fingerprint", reason.alias("reason"), *[c for c, _ in schema])
-    rows = _with_props(base, values)
-    props = [c for c, _ in schema]
-    return Source(rows, "edge", props, order=[(c, False) for c in props], quarantine=_quarantine(logins, reason))
-
-
-def _vertices(df: DataFrame, vid: Column, tag: Column, version: Column, schema: PropSchema, pre=()) -> Source:
-    values, prop_error = _coerced(df, schema)
-    reason = _first_reason(*pre, (~tag.between(0, MAX_TYPE), "bad_tag"), (version.isNull(), "bad_time"), prop_error)
-    base = df.select(vid.alias("vid"), tag.alias("tag_id"), version.alias("version"), reason.alias("reason"),
-                     *[c for c, _ in schema])
-    rows = _with_props(base, values)
-    props = [c for c, _ in schema]
-    return Source(rows, "vertex", props, order=[(c, False) for c in props], quarantine=_quarantine(df, reason))
+    return edges(logins, F.col("account_id"), vertex_id_hash("fingerprint"), LOGIN_EDGE_TYPE, schema,
+                 version=compact_time_version(F.col("login_time")), required=["fingerprint"])
 
 
 def account_vertices(accounts: DataFrame, schema: PropSchema) -> Source:
     """Account vertex versions.  Rules: ``bad_tag`` (outside ``0..2^30-1``), ``bad_time``."""
-    return _vertices(accounts, F.col("account_id"), F.col("tag_id"), compact_time_version(F.col("updated")), schema)
+    return vertices(accounts, F.col("account_id"), "tag_id", schema, version=compact_time_version(F.col("updated")))
 
 
 def device_vertices(devices: DataFrame, schema: PropSchema) -> Source:
     """Device vertices keyed by the hash of their fingerprint, versioned by sighting time."""
-    return _vertices(devices, vertex_id_hash("fingerprint"), F.col("tag_id"),
-                     compact_time_version(F.col("seen_at")), schema)
+    return vertices(devices, vertex_id_hash("fingerprint"), "tag_id", schema,
+                    version=compact_time_version(F.col("seen_at")))
 
 
 def supply_edges(lineitem: DataFrame, check_quantity: bool = True) -> Source:
@@ -220,3 +252,49 @@ def event_edges(events: DataFrame, edge_type: int = 1) -> Source:
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value_prop"))
     rows = base.withColumn("value", F.encode(F.to_json(F.struct(F.col("value_prop").alias("value"))), "UTF-8"))
     return Source(rows, "edge", ["value_prop"], order=[("value_prop", False)])
+
+
+def _key_id(table: str, column: str) -> Column:
+    """Vertex id of a row of a sales table: the hash of ``table:key``."""
+    return vertex_id_hash(F.concat(F.lit(table + ":"), F.col(column).cast("string")))
+
+
+def _labelled(table: DataFrame, label: str, amount: str) -> DataFrame:
+    return table.withColumns({"label": F.col(label), "amount": F.col(amount)})
+
+
+def _day_version(column: str) -> Column:
+    return compact_time_version(F.date_format(F.col(column), "yyyyMMdd"))
+
+
+SALES_SCHEMA = (("label", "string"), ("amount", "double"))
+
+
+def sales_sources(customer: DataFrame, supplier: DataFrame, part: DataFrame, orders: DataFrame,
+                  lineitem: DataFrame) -> dict[str, Source]:
+    """A sales database as a graph: its parties, parts and orders, and how orders connect them.
+
+    Vertices have tags 11 to 14.  Edges lead from an order to its customer (type 11, versioned by
+    order date) and, for each line, to the part (12) and supplier (13), versioned by ship date.
+    """
+    def party(table: DataFrame, name: str, key: str, tag: int, label: str, amount: str) -> Source:
+        return vertices(_labelled(table, label, amount), _key_id(name, key), tag, SALES_SCHEMA, required=[key])
+
+    placed = edges(_labelled(orders, "o_orderpriority", "o_totalprice"), _key_id("orders", "o_orderkey"),
+                   _key_id("customer", "o_custkey"), 11, SALES_SCHEMA, version=_day_version("o_orderdate"),
+                   required=["o_orderkey", "o_custkey"])
+
+    def line(name: str, key: str, edge_type: int) -> Source:
+        return edges(_labelled(lineitem, "l_returnflag", "l_extendedprice"), _key_id("orders", "l_orderkey"),
+                     _key_id(name, key), edge_type, SALES_SCHEMA, rank="l_linenumber",
+                     version=_day_version("l_shipdate"), required=["l_orderkey", key])
+
+    return {
+        "customer": party(customer, "customer", "c_custkey", 11, "c_name", "c_acctbal"),
+        "supplier": party(supplier, "supplier", "s_suppkey", 12, "s_name", "s_acctbal"),
+        "part": party(part, "part", "p_partkey", 13, "p_name", "p_retailprice"),
+        "orders": party(orders, "orders", "o_orderkey", 14, "o_orderstatus", "o_totalprice"),
+        "orders to customer": placed,
+        "lineitem to part": line("part", "l_partkey", 12),
+        "lineitem to supplier": line("supplier", "l_suppkey", 13),
+    }

@@ -1,43 +1,47 @@
-"""Headerless ``src,dst,name,cnt`` edge-list text.
+"""Headerless edge-list text: ``src,dst`` and then the properties that the caller declares.
 
-A line splits on commas with no quoting; fields past the fourth are ignored
-and an empty fourth field counts.  Ids are signed 64-bit decimal text with no
-spaces; ``cnt`` is integer text coerced like a declared ``int`` property.  A
+A line splits on commas with no quoting; fields past the last property are
+ignored and an empty last field counts.  Ids are signed 64-bit decimal text
+with no spaces; properties are coerced from text to their declared types.  A
 line that cannot be read gets the first reason that applies: ``short_line``
-(fewer than four fields, blank lines included), ``bad_src``, ``bad_dst`` or
-``bad_cnt``.
+(too few fields, blank lines included), ``bad_src``, ``bad_dst`` or
+``bad_<property>``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from graphshard.functions.coercion import INTEGER_TEXT_PATTERN, integer_text
+from graphshard.functions.coercion import INTEGER_TEXT_PATTERN, coerce_value
 
-EDGE_LIST_REASONS = ("short_line", "bad_src", "bad_dst", "bad_cnt")
+#: Properties of follow lists, ``src,dst,name,cnt``.
+FOLLOW_SCHEMA = (("name", "string"), ("cnt", "int"))
 
 
 def _signed_id(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("long"))
 
 
-def parse_edge_lines(df: DataFrame, line: str = "line", on_error: str = "flag") -> DataFrame:
-    """Parse a column of edge-list lines into ``src, dst, name, cnt`` and ``error``.
+def parse_edge_lines(df: DataFrame, line: str = "line", on_error: str = "flag",
+                     schema: Sequence[tuple[str, str]] = FOLLOW_SCHEMA) -> DataFrame:
+    """Parse a column of edge-list lines into ``src, dst``, the properties of ``schema`` and ``error``.
 
     With ``on_error='flag'`` a bad line keeps its row with ``error`` set and the
     parsed fields null; with ``'fail'`` the job fails on the first bad line.
     """
     fields = F.split(F.col(line), ",", -1)
-    n = F.size(fields)
     src = _signed_id(F.get(fields, 0))
     dst = _signed_id(F.get(fields, 1))
-    cnt_text = F.get(fields, 3)
-    cnt = F.when(cnt_text == "", F.lit(0).cast("long")).otherwise(integer_text(cnt_text))
-    error = (F.when(n < 4, F.lit("short_line"))
+    props = {name: coerce_value(F.get(fields, i), T.StringType(), declared) for i, (name, declared) in enumerate(schema, 2)}
+    error = (F.when(F.col(line).isNull() | (F.size(fields) < 2 + len(props)), F.lit("short_line"))
              .when(src.isNull(), F.lit("bad_src"))
-             .when(dst.isNull(), F.lit("bad_dst"))
-             .when(cnt.isNull(), F.lit("bad_cnt")))
+             .when(dst.isNull(), F.lit("bad_dst")))
+    for name, prop in props.items():
+        error = error.when(prop.error, F.lit(f"bad_{name}"))
     parsed = df.withColumn("error", error)
     ok = F.col("error").isNull()
     if on_error == "fail":
@@ -49,8 +53,7 @@ def parse_edge_lines(df: DataFrame, line: str = "line", on_error: str = "flag")
     return parsed.withColumns({
         "src": F.when(ok, src),
         "dst": F.when(ok, dst),
-        "name": F.when(ok, F.get(fields, 2)),
-        "cnt": F.when(ok, cnt),
+        **{name: F.when(ok, prop.value) for name, prop in props.items()},
     })
 
 
@@ -64,6 +67,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
 
 
-def read_edge_list(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+def read_edge_list(spark: SparkSession, path: str, on_error: str = "fail",
+                   schema: Sequence[tuple[str, str]] = FOLLOW_SCHEMA) -> DataFrame:
     """Read and parse every edge-list text file under ``path``."""
-    return parse_edge_lines(read_lines(spark, path), "line", on_error)
+    return parse_edge_lines(read_lines(spark, path), "line", on_error, schema)
