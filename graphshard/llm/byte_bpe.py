@@ -13,6 +13,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,9 +132,14 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         if not state:
-            state.append({rank: token for token, rank in shared.value.items()}.__getitem__)
+            token_of = {rank: token for token, rank in shared.value.items()}
+            state.append(pa.array([token_of.get(i) for i in range(max(token_of, default=-1) + 1)], pa.binary()))
         ids = batch.column("token_ids")
-        return [pa.array([b"".join(map(state[0], own.values.to_numpy().tolist())) if own.is_valid else b"" for own in ids], pa.binary())]
+        found = state[0].take(ids.flatten())
+        if found.null_count:
+            raise ValueError("an id has no token in this vocabulary")
+        sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        return [pc.binary_join(lists(found, sizes), b"")]
 
     sized = tokens.withColumn("_size", F.expr("cast(null as string)"))
     return add_columns(sized, T.StructType([T.StructField("decoded", T.BinaryType())]), compute, text="_size", drop=("_size",))
