@@ -2,7 +2,8 @@
 
 A piece of text is merged with a segment tree over its bytes.  A leaf holds the rank of the pair
 that begins there, an inner node the smallest below it, so the root names the leftmost pair to
-merge next, and a merge updates three leaves in logarithmic time.
+merge next, and a merge updates three leaves in logarithmic time.  Short pieces, which are nearly all,
+are merged side by side in NumPy.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +29,11 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: space spelled out as Unicode defines it.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WHITE]+(?![^WHITE])|[WHITE]+").replace("WHITE", _WHITE)
 
-#: Pieces whose ids a task remembers.
+#: Pieces whose ids a Python worker remembers.
 _REMEMBERED = 1_000_000
+#: Pieces of more bytes are merged one by one, others so many at once.
 _LONG = 64
+_TOGETHER = 8192
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -88,20 +93,110 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """The ranks of token pairs by token id, for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.none = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left * self.none + right] = rank
+        self.keys = np.array(sorted(found), np.int64)
+        self.ranks = np.array([found[key] for key in self.keys.tolist()] + [self.none], np.int32)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or ``none``; an id of -1 is no token."""
+        wanted = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * self.none + right)
+        at = np.searchsorted(self.keys, wanted)
+        at[self.keys.take(at, mode="clip") != wanted] = len(self.keys)
+        return self.ranks[at]
+
+
+def merge_short(pieces: list[bytes], pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """``merge`` for many pieces side by side: their ids one after another, and how many each has.
+
+    Every piece has a row with its own segment tree, and each step merges one pair in every row.
+    """
+    size = 1 << (max(map(len, pieces)) - 1).bit_length()
+    none, rows = pairs.none * size, np.arange(len(pieces))
+    tokens = np.full((len(pieces), size + 1), -1, np.int32)
+    inside = np.arange(size + 1) < np.fromiter(map(len, pieces), np.int64, len(pieces))[:, None]
+    tokens[inside] = pairs.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+    ends = np.tile(np.arange(1, size + 2, dtype=np.int32), (len(pieces), 1))
+    before = ends - 2
+    tree = np.empty((len(pieces), 2 * size), np.int32)
+    tree[:, size:] = np.minimum(pairs(tokens[:, :-1], tokens[:, 1:]) * size + np.arange(size), none)
+    half = size
+    while half > 1:
+        half //= 2
+        tree[:, half:2 * half] = np.minimum(tree[:, 2 * half:4 * half:2], tree[:, 2 * half + 1:4 * half:2])
+
+    flat, depth = tree.ravel(), size.bit_length() - 1
+
+    def put(rows: np.ndarray, leaves: np.ndarray, value: np.ndarray) -> None:
+        base, node = rows * (2 * size), size + leaves
+        flat[base + node] = value
+        for _ in range(depth):
+            value = np.minimum(value, flat[base + (node ^ 1)])
+            node >>= 1
+            flat[base + node] = value
+
+    def put_pair(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        put(rows, left, np.minimum(pairs(tokens[rows, left], tokens[rows, right]) * size + left, none))
+
+    while len(rows := rows[tree[rows, 1] < none]):
+        rank, start = np.divmod(tree[rows, 1], size)
+        middle = ends[rows, start]
+        after = ends[rows, middle]
+        tokens[rows, start], tokens[rows, middle] = rank, -1
+        ends[rows, start], before[rows, after] = after, start
+        put(rows, middle, np.full(len(rows), none, np.int32))
+        put_pair(rows, start, after)
+        inner = before[rows, start] >= 0
+        put_pair(rows[inner], before[rows, start][inner], start[inner])
+    left = tokens >= 0
+    return tokens[left], left.sum(axis=1)
+
+
 class _Pieces(dict):
-    """Packed ids by piece, worked out when first asked for; long pieces are not remembered."""
+    """Packed ids by piece; long pieces are worked out one by one and not remembered."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.pairs = ranks, PairRanks(ranks)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Work out all short pieces that are not known yet."""
+        new = pieces - self.keys()
+        if len(self) + len(new) > _REMEMBERED:
+            self.clear()
+            new = pieces
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in new:
+            data = piece.encode()
+            if data in self.ranks:
+                self[piece] = array("i", [self.ranks[data]]).tobytes()
+            elif len(data) <= _LONG:
+                by_size.setdefault((len(data) - 1).bit_length(), []).append((piece, data))
+        for alike in by_size.values():
+            for at in range(0, len(alike), _TOGETHER):
+                names, data = zip(*alike[at:at + _TOGETHER])
+                ids, counts = merge_short(data, self.pairs)
+                ids, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+                self.update(zip(names, map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= _LONG:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+        return array("i", merge(piece.encode(), self.ranks)).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _known_pieces(ranks: Broadcast) -> _Pieces:
+    """The pieces this worker has met so far, also in earlier tasks of the same job."""
+    return _Pieces(ranks.value)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -110,13 +205,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A missing or empty text has no ids.  The new column replaces an input column of that name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary: fixed in size
-    state: list = []
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        if not state:
-            state.extend([regex.compile(PATTERN).findall, _Pieces(shared.value)])
-        split, known = state
-        blobs = [b"".join(map(known.__getitem__, split(text))) if text else b"" for text in batch.column("text").to_pylist()]
+        split, known = regex.compile(PATTERN).findall, _known_pieces(shared)
+        texts = [split(text or "") for text in batch.column("text").to_pylist()]
+        known.learn(set().union(*texts))
+        blobs = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
         return [lists(pa.array(np.frombuffer(b"".join(blobs), np.int32)), [len(b) // 4 for b in blobs])]
 
     return add_columns(docs, T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType()))]), compute)

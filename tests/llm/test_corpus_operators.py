@@ -7,6 +7,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -197,3 +198,14 @@ def test_license_notices(spark, docs):
     rows = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "Licensed under the Apache License, Version 2.0.")], "id int, text string")).collect()
     assert [[(n.license, n.line) for n in r.notices] for r in rows] == [[("MIT", 2), ("CC-BY-NC-4.0", 3)], [], [("Apache-2.0", 1)]]
     assert all(not r.notices for r in license_scan.scan_licenses(docs).collect())
+
+
+def test_short_pieces_merge_alike_side_by_side_and_alone():
+    ranks = byte_bpe.default_ranks()
+    rows = np.random.default_rng(3)
+    pieces = [bytes(rows.choice(list(b" aeinorst\0\xff"), size).tolist()) for size in rows.integers(1, 64, 500)]
+    pieces = [piece for piece in pieces if piece not in ranks]
+    ids, counts = byte_bpe.merge_short(pieces, byte_bpe.PairRanks(ranks))
+    alone = [byte_bpe.merge(piece, ranks) for piece in pieces]
+    assert counts.tolist() == [len(a) for a in alone]
+    assert ids.tolist() == [i for a in alone for i in a]
