@@ -30,7 +30,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WHITE]+(?![^WHITE])|[WHITE]+").replace("WHITE", _WHITE)
 
 #: Pieces whose ids a Python worker remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 #: Pieces of more bytes are merged one by one, others so many at once.
 _LONG = 64
 _TOGETHER = 8192
