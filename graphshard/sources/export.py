@@ -22,8 +22,13 @@ PLACEMENT_FIELDS = [T.StructField("shard", T.IntegerType()), T.StructField("buck
 
 
 def write_sorted(records: DataFrame, path: str) -> None:
-    """Write records that are already exchanged by bucket and sorted by key."""
+    """Write records that are already exchanged by bucket and sorted by key.
+
+    A stored ``vid`` gets a Bloom filter, as key order scatters vertex ids over each file: a read
+    of a few vertices (``where vid in (...)``) then skips the row groups without them.
+    """
     (records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("parquet.bloom.filter.enabled#vid", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
      .partitionBy("shard", "bucket").parquet(path))
 
 

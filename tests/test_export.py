@@ -10,7 +10,7 @@ from graphshard.layout import Layout
 from graphshard.plans.export import export_source, prepare_export, records_of
 from graphshard.plans.sources import follow_edges, transfer_edges
 from graphshard.sources.edge_list import read_lines
-from graphshard.sources.export import read_records
+from graphshard.sources.export import read_records, write_shards
 
 SMALL_CASE = ["1,2,alice,3", "1,2,alice,9", "1,256,bob,1", "3,3,self,0", "-1,2,neg,7", "5,1,,18446744073709551615"]
 
@@ -209,3 +209,27 @@ def test_command_line_graph_export(spark, small_tables, scratch):
     assert all(0 <= r.bucket < 21 and 3 * (r.shard - 1) <= r.bucket < 3 * r.shard for r in recs)
     assert {r.source for r in spark.read.parquet(os.path.join(out, "rejects")).collect()} <= {
         "accounts", "devices", "transfers", "logins"}
+
+
+def rows_scanned(df):
+    """Rows that the file scan of an executed, shuffle-free query gave."""
+    df.collect()
+    node = df._jdf.queryExecution().executedPlan()
+    while not node.nodeName().startswith("Scan"):
+        node = node.children().apply(0)
+    return node.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_of_one_vertex_skips_row_groups(spark, scratch):
+    path, ids = os.path.join(scratch, "out"), F.xxhash64("id")
+    records = spark.range(200_000).select(F.lit(1).alias("shard"), F.lit(0).alias("bucket"),
+                                          F.sha1(F.col("id").cast("string")).cast("binary").alias("key"), ids.alias("vid"))
+    spark.conf.set("parquet.block.size", str(1 << 20))
+    try:
+        write_shards(records, path, 1)
+    finally:
+        spark.conf.unset("parquet.block.size")
+    wanted = spark.range(77, 78).select(ids.alias("vid")).first().vid
+    found = spark.read.parquet(path).where(F.col("vid") == wanted)
+    assert found.count() == 1
+    assert rows_scanned(found) < 100_000
