@@ -1,10 +1,10 @@
 """Fuzzy line de-duplication: keep one occurrence of lines that are equal or nearly so.
 
 Lines are compared by their lower-cased words.  Equal ones are grouped first.  Each different
-line then gets a SimHash of its word pairs (single words are too common), in ``BLOCKS`` blocks
-of 32 bits.  Lines that differ in fewer bits than there are blocks agree in a whole block (the
-pigeonhole principle), so candidates come from a join on blocks, and are verified by aligning
-their words.
+line then gets ``SIGNATURES`` MinHash signatures, each of the smallest words in ``ROWS`` random
+orders.  Two lines that share 0.8 of their words have a given signature in common with a chance
+of 0.8 to the power of ``ROWS``, so they miss all of them in one of 500 cases.  Lines with a
+common signature are verified by aligning their words.
 """
 
 from __future__ import annotations
@@ -12,76 +12,67 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphshard.llm.alignment import aligned, shingles
+from graphshard.llm.alignment import shingles
 from graphshard.llm.batches import add_columns, lists, rows_of, stored, text_key
-from graphshard.llm.components import connected_components
+from graphshard.llm.similar_groups import similar_groups
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
 
-BLOCKS = 4
+SIGNATURES = 12
+ROWS = 4
 
-_LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("blocks", T.ArrayType(T.IntegerType()))])
+_LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("signatures", T.ArrayType(T.LongType()))])
 
 
-def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A row of ``BLOCKS`` integers for each run of hashes that begins at one of ``first``."""
-    out, ties = [], np.arange(32 * BLOCKS) % 2
-    ends = np.append(first[1:], len(hashes))
-    at = 0
-    while at < len(first):  # some thousand words at a time
-        to = max(at + 1, int(np.searchsorted(ends, first[at] + 20_000)))
-        own = hashes[first[at]:ends[to - 1]]
-        bits = np.unpackbits(np.stack([own, mix(own + np.uint64(1))], axis=1).view(np.uint8), axis=1)
-        votes = np.add.reduceat(bits, first[at:to] - first[at], axis=0, dtype=np.int32)
-        out.append(np.packbits(2 * votes + ties > (ends[at:to] - first[at:to])[:, None], axis=1))
-        at = to
-    return np.concatenate(out).view(np.int32) if out else np.empty((0, BLOCKS), np.int32)
+def minhash_signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of ``SIGNATURES`` numbers for each run of hashes that begins at one of ``first``."""
+    out = np.empty((len(first), SIGNATURES), np.uint64)
+    factors = mix(np.arange(1, SIGNATURES * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    for k in range(SIGNATURES if len(first) else 0):
+        signature = np.full(len(first), k, np.uint64)
+        for factor in factors[k * ROWS:(k + 1) * ROWS]:
+            signature = mix(signature + np.minimum.reduceat(hashes * factor, first))
+        out[:, k] = signature
+    return out
 
 
 def _lines(batch: pa.RecordBatch, similarity: float) -> list[pa.Array]:
-    """The lines of each text that have words: hash, place and SimHash.
+    """The lines of each text that have words: hash, place and signatures.
 
-    A line of so few words that one more makes it unlike has no SimHash: only its equals matter.
+    A line of so few words that one more makes it unlike has no signatures: only its equals
+    matter.  Of equal lines in a batch the first has them.
     """
     split = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
     owner = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy(zero_copy_only=False))
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    words = Words(split.flatten(), LETTERS_AND_DIGITS)
+    texts = split.flatten()
+    words = Words(texts, LETTERS_AND_DIGITS)
     some = np.flatnonzero(words.counts)
-    hashes = words.hashes()
-    keys = run_hashes(hashes, words.first[some], words.first[some + 1])
-    enough = some[words.counts[some] >= max(2, similarity / (1 - similarity) - 1e-9)] if similarity < 1 else some[:0]
-    at = words.window_starts(2)
-    at = at[np.isin(words.owners()[at], enough)]
-    first = np.searchsorted(at, words.first[enough])
-    blocks = lists(pa.array(simhash(run_hashes(hashes, at, at + 2), first).ravel()), np.where(np.isin(some, enough), BLOCKS, 0))
-    found = pa.StructArray.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(place[some], pa.int32()), blocks],
-        fields=[pa.field("hash", pa.int64()), pa.field("line", pa.int32()), pa.field("blocks", pa.list_(pa.int32()))])
+    keys = run_hashes(words.hashes(), words.first[some], words.first[some + 1])
+    signed = np.zeros(len(some), bool)
+    signed[np.unique(keys, return_index=True)[1]] = True
+    signed &= words.counts[some] * (1 - similarity) >= similarity - 1e-9 if similarity < 1 else False
+    hashes, first = shingles(Words(texts.take(pa.array(some[signed])), LETTERS_AND_DIGITS), 1)
+    signatures = lists(pa.array(minhash_signatures(hashes, first[:-1]).view(np.int64).ravel()), np.where(signed, SIGNATURES, 0))
+    found = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(place[some], pa.int32()), signatures],
+                                       fields=[pa.field("hash", pa.int64()), pa.field("line", pa.int32()), pa.field("signatures", pa.list_(pa.int64()))])
     return [lists(found, np.bincount(owner[some], minlength=len(split)))]
 
 
-def _similar_lines(groups: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of line hashes whose words agree."""
-    blocks = groups.select("hash", F.posexplode("blocks").alias("k", "block"))
-    leaders = blocks.groupBy("k", "block").agg(F.min("hash").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = materialize(blocks.join(leaders, ["k", "block"]).where("hash != leader").select("hash", "leader").distinct())
-    wanted = materialize(pairs.select(F.explode(F.array("hash", "leader")).alias("hash")).distinct().join(groups.select("hash", "first"), "hash")
+def _similar_lines(lines: DataFrame, groups: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The connected groups of similar lines: ``node``, a line's hash, and ``component``."""
+    signed = lines.select(F.col("hash").alias("node"), F.explode("signatures").alias("signature"))
+    same = Window.partitionBy("signature")
+    shared = signed.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
+    members = materialize(shared.select("node", "signature").distinct())
+    wanted = materialize(members.select(F.col("node").alias("hash")).distinct().join(groups.select("hash", "first"), "hash")
                          .select("hash", "first.doc_id", "first.version", "first.line"))
-    found = rows_of(docs, wanted, ["doc_id", "version"]).select("hash", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
-    texts = stored(found.dropDuplicates(["hash"]), "line-texts")
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        (a, first_a), (b, first_b) = (shingles(Words(batch.column(c), LETTERS_AND_DIGITS), 1) for c in ("text", "leader_text"))
-        return [pa.array([aligned(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]], similarity) > 0 for i in range(batch.num_rows)], pa.bool_())]
-
-    both = pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    judged = add_columns(both, T.StructType([T.StructField("similar", T.BooleanType())]), compute, drop=("text", "leader_text"))
-    return judged.where("similar").select("hash", "leader")
+    found = rows_of(docs, wanted, ["doc_id", "version"]).select(F.col("hash").alias("node"), F.get(F.split("text", "\n"), F.col("line")).alias("text"))
+    return similar_groups(members, found.dropDuplicates(["node"]), 1, similarity)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -102,8 +93,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     found = T.StructType([T.StructField("found", T.ArrayType(_LINE))])
     lines = stored(add_columns(texts, found, lambda batch: _lines(batch, similarity), drop=("text",)).select("doc_id", "version", F.inline("found")), "lines")
     place = F.struct("doc_id", "line", "version")
-    groups = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("blocks").alias("blocks")), "line-groups")
-    near = connected_components(_similar_lines(groups, texts, similarity))
+    groups = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-groups")
+    near = _similar_lines(lines, groups, texts, similarity)
     nearly = groups.join(near.withColumnRenamed("node", "hash"), "hash")
     kept = nearly.groupBy("component").agg(F.min("first").alias("kept"))
     nearly = nearly.join(kept, "component").select("hash", "kept")

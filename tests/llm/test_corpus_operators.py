@@ -167,6 +167,15 @@ def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark, docs, empt
     assert line_dedup.dedup_lines(docs).count() == len(TEXTS) and line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_finds_lines_with_one_changed_word(spark):
+    # Made-up lines of 10 to 40 words, each with an edited copy in a later document.
+    first = [[f"a{i}x{j}" for j in range(10 + i % 31)] for i in range(200)]
+    copies = [[*words[:i % 9], "changed", *words[i % 9 + 1:]] for i, words in enumerate(first)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(first + copies)]
+    got = {r.doc_id for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_lines_removed = 1").collect()}
+    assert not got & set(range(200)) and len(got) >= 0.98 * 200
+
+
 def test_language_network_on_held_out_text(spark):
     # Made-up languages: each has its own syllables.
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ein", "ung"], "cc": ["eau", "ille", "que"]}
