@@ -1,8 +1,9 @@
 """Connected groups of similar texts, from signatures that similar texts are likely to share.
 
 Texts that share a signature are candidates.  Comparing all candidates would take a number of
-steps that grows with the square of a group, so each is compared to the one among them that
-shares most with others.
+steps that grows with the square of a group, so each is compared first to the one among them
+that shares most with others.  After that only candidates in different groups are compared,
+since a link within a group changes nothing.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, size: int, similarity:
 
     ``members`` has each ``signature`` of each ``node`` once, ``texts`` the ``text`` of each node.
     Two texts are linked if they share a signature and ``similarity`` of their runs of ``size``
-    words, of those links that lead to the text which shares most.  Texts without a link are left out.
+    words.  In the end no such link between two groups is left.  Texts without a link are left out.
     """
     def sketch(batch: pa.RecordBatch) -> list[pa.Array]:
         hashes, first = shingles(Words(batch.column("text"), LETTERS_AND_DIGITS), size)
@@ -73,4 +74,23 @@ def similar_groups(members: DataFrame, texts: DataFrame, size: int, similarity:
     led = members.alias("a").join(leaders.alias("b"), "signature").where((F.col("a.node") != F.col("b.node")) & _may_agree("a", "b", similarity))
     checked = materialize(led.select(*pair).distinct())
     groups = materialize(connected_components(_similar(checked, texts, size, similarity)))
+
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
+    placed = materialize(placed.join(split, "signature").drop("shared"))
+    across = placed.alias("a").join(placed.alias("b"), "signature").where(
+        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_agree("a", "b", similarity))
+    left = materialize(across.select(*pair).distinct().join(checked, ["a", "b"], "left_anti"))
+    at_once = texts.count()
+    while waiting := left.count():
+        # A part of the links joins most groups, after which most of the others need no look.
+        part = F.pmod(F.xxhash64("a", "b"), F.lit(-(-waiting // at_once))) == 0
+        links = _similar(left.where(part), texts, size, similarity)
+        groups = materialize(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)))
+        if waiting <= at_once:
+            break
+        ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b")]
+        left = left.where(~part).join(ends[0], "a", "left").join(ends[1], "b", "left")
+        left = materialize(left.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+        at_once *= 8
     return groups

@@ -176,6 +176,14 @@ def test_line_dedup_finds_lines_with_one_changed_word(spark):
     assert not got & set(range(200)) and len(got) >= 0.98 * 200
 
 
+def test_line_dedup_links_all_copies_of_one_line(spark):
+    # Made-up: copies of one line, each with another word changed; two copies are unlike, the line is like each.
+    words = [f"b{j}" for j in range(15)]
+    rows = [(0, " ".join(words))] + [(i, " ".join([*words[:i % 15], f"new{i}", *words[i % 15 + 1:]])) for i in range(1, 301)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_lines_removed = 0").collect()
+    assert [r.doc_id for r in got] == [0]
+
+
 def test_language_network_on_held_out_text(spark):
     # Made-up languages: each has its own syllables.
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ein", "ung"], "cc": ["eau", "ille", "que"]}
