@@ -3,20 +3,20 @@
 For each of several hash orders a text's signature is made of the ``PICKED`` smallest of its
 occurrence-labelled word runs, in the order in which they stand in the text, so texts share
 signatures if they share runs in the same order.  Documents with a common signature are
-compared to leaders among them by alignment.
+compared by alignment until no link between two classes is left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphshard.llm.alignment import aligned, shingles
-from graphshard.llm.batches import add_columns, lists, rows_of, stored
-from graphshard.llm.components import connected_components
+from graphshard.llm.alignment import shingles
+from graphshard.llm.batches import add_columns, lists, rows_of
+from graphshard.llm.similar_groups import similar_groups
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
 
@@ -62,44 +62,13 @@ def sign(docs: DataFrame, size: int, orders: int) -> DataFrame:
     return add_columns(docs, T.StructType([T.StructField("runs", T.LongType()), T.StructField("signatures", T.ArrayType(T.LongType()))]), compute)
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The similar ones of pairs of ``node`` and ``leader``."""
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        (a, first_a), (b, first_b) = (shingles(Words(batch.column(c), LETTERS_AND_DIGITS), size) for c in ("text", "leader_text"))
-        return [pa.array([aligned(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]], similarity) > 0 for i in range(batch.num_rows)], pa.bool_())]
-
-    both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    judged = add_columns(both, T.StructType([T.StructField("similar", T.BooleanType())]), compute, drop=("text", "leader_text"))
-    return judged.where("similar").select("node", "leader").distinct()
-
-
-def _similar_pairs(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Pairs of similar documents that connect all those with a signature in common.
-
-    In each group of documents with one signature all are compared to a leader: the one that
-    shares most signatures with others, so the text that most copies derive from.  Those unlike
-    it are then compared to more leaders from among themselves, and so on, until none is left.
-    """
-    group = ["k", "signature"]
-    waiting = nodes.select("node", "runs", F.posexplode("signatures").alias("k", "signature"))
-    waiting = waiting.join(waiting.groupBy(group).count().where("count > 1"), group)
-    shared = waiting.groupBy("node").agg(F.sum("count").alias("shared"))
-    waiting = materialize(waiting.drop("count").join(shared, "node"))
-    wanted = waiting.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(rows_of(docs, wanted, ["doc_id"]).select(F.col("doc_id").alias("node"), "text"), "candidates")
-    leaders, found = 1, None
-    while not waiting.isEmpty():
-        turn = Window.partitionBy(group).orderBy(F.desc("shared"), "node")
-        leading = waiting.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= leaders).select(*group, F.col("node").alias("leader"), F.col("runs").alias("leader_runs"))
-        met = waiting.join(leading, group).where("node != leader")
-        met = met.where(F.least("runs", "leader_runs") >= similarity * F.greatest("runs", "leader_runs"))  # others can't be similar
-        pair = [F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")]
-        similar = materialize(_verify(met.select(*pair).distinct(), texts, size, similarity))
-        found = similar if found is None else found.union(similar)
-        settled = met.select(*group, F.col("node").alias("own"), *pair).join(similar, ["node", "leader"], "left_semi").select(*group, F.col("own").alias("node"))
-        waiting = materialize(waiting.join(settled.union(leading.select(*group, "leader")), [*group, "node"], "left_anti"))
-        leaders *= 4
-    return found if found is not None else wanted.select("doc_id", "doc_id").limit(0)
+def _similar_nodes(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The connected groups of similar documents among those with a signature in common."""
+    members = nodes.select("node", F.explode(F.array_distinct("signatures")).alias("signature"))
+    members = materialize(members.join(members.groupBy("signature").count().where("count > 1"), "signature").select("node", "signature"))
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = rows_of(docs, wanted, ["doc_id"]).select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
+    return similar_groups(members, texts, size, similarity)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, orders: int = 18) -> DataFrame:
@@ -114,9 +83,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, ord
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.md5("text").alias("copy"))
     signed = materialize(sign(ids.where("doc_id IS NOT NULL"), size, orders).drop("text"))
-    nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("runs").alias("runs"), F.first("signatures").alias("signatures"))
-    links = _similar_pairs(nodes, ids.select("doc_id", "text"), size, similarity)
-    out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left").join(connected_components(links), "node", "left")
+    nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
+    groups = _similar_nodes(nodes, ids.select("doc_id", "text"), size, similarity)
+    out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left").join(groups, "node", "left")
     missing = docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"))
     return out.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id")).union(missing)
 

@@ -123,6 +123,18 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_keep_links_between_copies(spark):
+    # Made-up families: a text, ten copies with one changed word, and a text that is only like the first copy.
+    rows = []
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(200)]
+        copies = [[f"c{i}" if j == 15 + 17 * i else w for j, w in enumerate(words)] for i in range(10)]
+        last = [f"d{j}" if j in (50, 90, 130, 180) else w for j, w in enumerate(copies[0])]
+        rows += [(family * 100 + i, " ".join(text)) for i, text in enumerate([words, *copies, last])]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 100 * 100 for r in got) and len(got) == len(rows)
+
+
 def test_bpe_agrees_with_the_public_library_and_round_trips(docs):
     ranks = byte_bpe.default_ranks()
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
