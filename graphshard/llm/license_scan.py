@@ -1,14 +1,15 @@
 """Licence scans: find the licence notices in documents and name the licence.
 
-Each line, and the text as a whole, is normalised and compared to known notices by the Dice
-coefficient of their word pairs.  Two passages can only be similar if their sizes are, so a
-passage is compared to the notices of fitting size alone.  A passage's size counts repeated pairs
-each time, so that its number of words decides.
+Passages are normalised and compared to known notices and licence texts by the Dice coefficient
+of their word pairs.  A passage is a line, or a window of as many words as the notice has, so
+notices are found within longer lines and across lines.  A text that lacks too many of a notice's
+pairs can't hold it, so windows are only compared in texts that have enough of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,13 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in sorted(files("graphshard.llm").joinpath("licenses").iterdir(), key=lambda f: f.name)),
 )
+#: Notices of more word pairs are looked for in texts of fitting size alone.
+_SHORT = 300
 
 
 def _words(text: Column) -> Column:
@@ -44,41 +51,68 @@ def _pairs(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.slice(words, i, 2)))
 
 
-def _notice_pairs(text: str) -> list[str]:
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def _notice_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
+def _constant(pairs: list[str]) -> Column:
+    """An array of constants as one literal: thousands of single ones would be slow to plan."""
+    return F.split(F.lit("\n".join(pairs)), "\n")
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, similarity: float = 0.8) -> DataFrame:
     """Add ``notices`` to documents with a ``text``, an array of structs (license, score, line).
 
-    Each line that resembles a notice, with a Dice coefficient of ``similarity`` or more, is
-    listed with the most similar one (of equals the first by name); line 0 is the text as a
-    whole, if it has several lines.  Missing and empty texts have none.  The new column replaces an input column
-    of that name.
+    Each passage that resembles a notice, with a Dice coefficient of ``similarity`` or more, is
+    listed with the line in which it begins.  Of passages that overlap the most similar counts (of
+    equals the longest, then the first by name).  Missing and empty texts have none.  The new
+    column replaces an input column of that name.
     """
-    known = [(name, _notice_pairs(text)) for name, text in notices]
+    known = []
+    for rank, (name, text) in enumerate(sorted(notices)):
+        words = _notice_words(text)
+        known.append((rank, name, len(words) - 1, sorted({f"{a} {b}" for a, b in zip(words, words[1:])})))
     low, high = similarity / (2 - similarity), (2 - similarity) / similarity
-    least, most = min(len(p) for _, p in known) * low, max(len(p) for _, p in known) * high
-
-    def compare(pairs: Column) -> Column:
-        scores = [F.when(F.size(pairs).between(len(own) * low, len(own) * high),
-                         F.struct((2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / (F.size(pairs) + len(own))).alias("score"),
-                                  F.lit(-rank).alias("rank"), F.lit(name).alias("license")))
-                  for rank, (name, own) in enumerate(sorted(known))]
-        return F.array_max(F.array(*scores))
-
-    def best(passage: Column) -> Column:
-        fits = lambda words: F.size(words).between(least + 1, most + 1)
-        return F.transform(F.array(_words(passage)), lambda w: F.when(fits(w), F.transform(F.array(_pairs(w)), compare)[0]))[0]
-
-    lines = F.split("text", "\n")
-    passages = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
-    found = F.transform(passages, lambda p, i: F.struct(best(p).alias("best"), i.alias("line")))
-    found = F.filter(found, lambda x: x["best"]["score"] >= similarity)
-    return docs.withColumn("notices", F.coalesce(F.transform(found, lambda x: F.struct(
-        x["best"]["license"].alias("license"), x["best"]["score"].alias("score"), x["line"].alias("line"))),
-        F.array().cast("array<struct<license:string,score:double,line:int>>")))
+    short = _constant(sorted({pair for *_, own in known if len(own) <= _SHORT for pair in own}))
+    kind = "array<struct<score:double,size:int,rank:int,license:string,at:int>>"
+
+    def passages(pairs: Column, seen: Column, lines: Column, rank: int, name: str, size: int, own: list[str]) -> Column:
+        """Windows of a notice's size that begin with one of its pairs, and lines, if they resemble it."""
+        def score(at: Column, n: Column) -> Column:
+            passage = F.slice(pairs, at, n)
+            share = 2 * F.size(F.array_intersect(passage, _constant(own))) / (F.size(F.array_distinct(passage)) + len(own))
+            return F.struct(share.alias("score"), n.cast("int").alias("size"), F.lit(-rank).alias("rank"), F.lit(name).alias("license"), at.cast("int").alias("at"))
+
+        hits = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(_constant(own), F.get(pairs, i - 1)))
+        moved = F.transform(hits, lambda at: score(at, F.least(F.lit(size), F.size(pairs) - at + 1)))
+        whole = F.transform(F.filter(lines, lambda x: x["n"].between(len(own) * low, size * high)), lambda x: score(x["at"], x["n"]))
+        enough = F.size(F.array_intersect(seen if len(own) <= _SHORT else pairs, _constant(own))) >= len(own) * low
+        good = F.filter(F.concat(moved.cast(kind), whole.cast(kind)), lambda x: x["score"] >= similarity)
+        return F.when((F.size(pairs) >= len(own) * low) & enough, good).otherwise(F.array().cast(kind))
+
+    def apart(found: Column) -> Column:
+        """The best passages that don't overlap, in the order of the text."""
+        overlap = lambda x, y: (x["at"] <= y["at"] + y["size"]) & (y["at"] <= x["at"] + x["size"])
+        kept = F.aggregate(F.sort_array(found, asc=False), F.array().cast(kind),
+                           lambda kept, x: F.when(F.exists(kept, lambda y: overlap(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
+        return F.array_sort(kept, lambda x, y: x["at"] - y["at"])
+
+    def scan(lines: Column) -> Column:
+        ends = F.aggregate(lines, F.array(F.lit(0)), lambda ends, line: F.concat(ends, F.array(F.element_at(ends, -1) + F.size(line))))
+        starts = lambda ends: F.transform(lines, lambda line, i: F.struct((ends[i] + 1).alias("at"), (F.size(line) - 1).alias("n")))
+        listed = lambda ends, found: F.transform(found, lambda x: F.struct(x["license"].alias("license"), x["score"].alias("score"),
+                                                                           F.size(F.filter(ends, lambda end: end < x["at"])).alias("line")))
+        return _let(_pairs(F.flatten(lines)), lambda pairs: _let(F.array_intersect(pairs, short), lambda seen: F.when(
+            F.size(seen) > 0, _let(ends, lambda ends: listed(ends, apart(F.concat(*[passages(pairs, seen, starts(ends), *notice) for notice in known])))))))
+
+    lines = F.transform(F.split("text", "\n"), _words)
+    found = _let(lines, lambda lines: F.when(F.size(F.flatten(lines)) > 1, scan(lines)))
+    return docs.withColumn("notices", F.coalesce(found, F.array().cast("array<struct<license:string,score:double,line:int>>")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

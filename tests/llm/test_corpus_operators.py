@@ -229,6 +229,15 @@ def test_license_notices(spark, docs):
     assert all(not r.notices for r in license_scan.scan_licenses(docs).collect())
 
 
+def test_license_texts_and_notices_within_lines(spark):
+    texts = dict(license_scan.NOTICES[-8:])
+    header = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    rows = [(f"{prose(1, 30)}\n{texts[name].strip()}", [(name, 2)]) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")]
+    rows += [(f"{prose(1, 9)}\n{header}\n{prose(2, 9)}", [("GPL-3.0-or-later", 2)]), (f"{prose(1, 20)} Released under the MIT License. {prose(2, 20)}", [("MIT", 1)])]
+    got = license_scan.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "id int, text string")).orderBy("id").collect()
+    assert [[(n.license, n.line) for n in r.notices] for r in got] == [expected for _, expected in rows]
+
+
 def test_short_pieces_merge_alike_side_by_side_and_alone():
     ranks = byte_bpe.default_ranks()
     rows = np.random.default_rng(3)
