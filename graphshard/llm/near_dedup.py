@@ -25,11 +25,11 @@ PICKED = 5
 _LIKELY = 24
 
 
-def order_signatures(hashes: np.ndarray, first: np.ndarray, orders: int) -> np.ndarray:
+def order_signatures(hashes: np.ndarray, first: np.ndarray, orders: int, picked: int = PICKED) -> np.ndarray:
     """One row of ``orders`` signatures for each text; every text needs a hash."""
     counts = np.diff(first)
     owner = np.repeat(np.arange(len(counts)), counts)
-    wanted = np.minimum(counts, PICKED)
+    wanted = np.minimum(counts, picked)
     # The smallest hashes almost surely lie under this limit; texts with too few there use all.
     limit = np.minimum(_LIKELY / counts, 1) * float(1 << 63)
     limit = np.where(counts <= _LIKELY, np.iinfo(np.uint64).max, 2 * limit.astype(np.uint64))
@@ -42,21 +42,31 @@ def order_signatures(hashes: np.ndarray, first: np.ndarray, orders: int) -> np.n
             at = np.union1d(at, np.flatnonzero(np.isin(owner, few)))
         at = at[np.lexsort((ranks[at], owner[at]))]
         start = np.searchsorted(owner[at], np.arange(len(counts)))
-        at = np.sort(at[np.arange(len(at)) - start[owner[at]] < PICKED])
+        at = np.sort(at[np.arange(len(at)) - start[owner[at]] < picked])
         start = np.cumsum(wanted) - wanted
         out[:, k] = run_hashes(hashes[at], start, start + wanted) ^ np.uint64(k)
     return out
 
 
-def sign(docs: DataFrame, size: int, orders: int) -> DataFrame:
-    """Add ``runs``, the number of word runs, and ``signatures``, null for texts without words."""
+def sign(docs: DataFrame, size: int, orders: int, similarity: float) -> DataFrame:
+    """Add ``runs``, the number of word runs, and ``signatures``, null for texts without words.
+
+    A text that can be similar to one of fewer than ``PICKED`` runs also has signatures of one
+    run each, since those of more differ with the number of runs.
+    """
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         hashes, first = shingles(Words(batch.column("text"), LETTERS_AND_DIGITS), size)
         some = np.flatnonzero(np.diff(first))
         rows = order_signatures(hashes, np.append(first[some], len(hashes)), orders) if len(some) else np.empty((0, orders), np.uint64)
         index = np.full(len(first) - 1, -1)
         index[some] = np.arange(len(some))
-        signed = lists(pa.array(rows.view(np.int64).ravel()), np.full(len(rows), orders))
+        few = np.diff(first)[some] * similarity <= PICKED - 1 + 1e-9
+        own = np.isin(np.repeat(np.arange(len(first) - 1), np.diff(first)), some[few])
+        single = np.zeros_like(rows)
+        if few.any():
+            single[few] = order_signatures(hashes[own], np.append(0, np.cumsum(np.diff(first)[some[few]])), orders, 1)
+        used = np.repeat(np.stack([np.ones_like(few), few], axis=1), orders, axis=1)
+        signed = lists(pa.array(np.concatenate([rows, single], axis=1)[used].view(np.int64)), used.sum(axis=1))
         return [pa.array(np.diff(first), pa.int64()), signed.take(pa.array(index, mask=index < 0))]
 
     return add_columns(docs, T.StructType([T.StructField("runs", T.LongType()), T.StructField("signatures", T.ArrayType(T.LongType()))]), compute)
@@ -82,7 +92,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, ord
     taken as one document.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.md5("text").alias("copy"))
-    signed = materialize(sign(ids.where("doc_id IS NOT NULL"), size, orders).drop("text"))
+    signed = materialize(sign(ids.where("doc_id IS NOT NULL"), size, orders, similarity).drop("text"))
     nodes = signed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
     groups = _similar_nodes(nodes, ids.select("doc_id", "text"), size, similarity)
     out = signed.select("doc_id", "copy").join(nodes.select("copy", "node"), "copy", "left").join(groups, "node", "left")

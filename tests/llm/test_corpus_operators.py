@@ -135,6 +135,13 @@ def test_near_duplicates_keep_links_between_copies(spark):
     assert all(r.class_id == r.doc_id // 100 * 100 for r in got) and len(got) == len(rows)
 
 
+def test_near_duplicates_of_few_words(spark):
+    # Made-up texts of eight words, and the same with one more.
+    rows = [(i, " ".join(f"s{i % 20}w{j}" for j in range(8 + i // 20))) for i in range(40)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 40 and all(r.class_id == r.doc_id % 20 for r in got)
+
+
 def test_bpe_agrees_with_the_public_library_and_round_trips(docs):
     ranks = byte_bpe.default_ranks()
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
