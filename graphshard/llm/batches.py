@@ -18,10 +18,11 @@ _SLOTS = 1 << 20
 
 
 def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of at most ``limit`` bytes of text, one row at least."""
+    """Cut a batch into slices of at most ``limit`` bytes of text (or items of lists), one row at least."""
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    length = pc.list_value_length if pa.types.is_list(batch.column(text).type) else pc.binary_length
+    sizes = pc.fill_null(length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     start = size = 0
     for row, n in enumerate(sizes.tolist()):
         if size and size + n > limit:
