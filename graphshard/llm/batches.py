@@ -33,8 +33,8 @@ def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterat
 
 
 def add_columns(docs: DataFrame, fields: T.StructType, compute: Callable[[pa.RecordBatch], list[pa.Array]],
-                text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add the columns ``fields``, which ``compute`` gives for each slice of rows.
+                text: str = "text", drop: tuple[str, ...] = (), at_once: int = PIECE_BYTES) -> DataFrame:
+    """Add the columns ``fields``, which ``compute`` gives for each slice of ``at_once`` bytes of text.
 
     A new column replaces an input column of the same name (names differ by more than case).
     The columns named in ``drop`` are left out of the result.
@@ -45,7 +45,7 @@ def add_columns(docs: DataFrame, fields: T.StructType, compute: Callable[[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text):
+            for piece in pieces(batch, text, at_once):
                 columns = [piece.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays(columns + list(compute(piece)), names=names)
 

@@ -30,7 +30,7 @@ from graphshard.llm.batches import add_columns, lists, pieces, stored
 
 #: How texts are split before merging, as published with the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text that are encoded at once.
+#: Bytes of text, or links, that a task works on at once.
 _AT_ONCE = 1 << 19
 #: Linked pairs of ids that are sent to all tasks at once.
 _PAIRS = 1 << 21
@@ -163,18 +163,16 @@ def align_tokens(docs: DataFrame, byte_level: bytes, piece_model: bytes) -> Data
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, piece_model))  # two vocabularies
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        tokenizers = _loaded(*shared.value)
-        parts = [_align(piece.column("text"), tokenizers) for piece in pieces(batch, "text", _AT_ONCE)]
-        return [pa.concat_arrays(column) for column in zip(*parts)]
+        return _align(batch.column("text"), _loaded(*shared.value))
 
-    return add_columns(docs, _ALIGNED, compute)
+    return add_columns(docs, _ALIGNED, compute, at_once=_AT_ONCE)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked: ``a``, ``b``, ``n`` and ``best``, if no id has more links with ``b``."""
     def count(batches):
-        for batch in batches:
-            links = pa.table({"a": batch.column("links_a").flatten(), "b": batch.column("links_b").flatten()})
+        for piece in chain.from_iterable(pieces(batch, "links_a", _AT_ONCE) for batch in batches):
+            links = pa.table({"a": piece.column("links_a").flatten(), "b": piece.column("links_b").flatten()})
             yield from links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).select(["a", "b", "count_all"]).rename_columns(["a", "b", "n"]).combine_chunks().to_batches()
 
     counts = aligned.select("links_a", "links_b").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
@@ -207,7 +205,7 @@ def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 out.append(pa.array(batch.column(name).to_numpy() + sums[first[1:]] - sums[first[:-1]]))
             return out
 
-        out = add_columns(stored(out, "counted-links") if k else out, fields, look_up, text="links_a")
+        out = add_columns(stored(out, "counted-links") if k else out, fields, look_up, text="links_a", at_once=_AT_ONCE)
     return out
 
 
