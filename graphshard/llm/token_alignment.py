@@ -158,14 +158,14 @@ def align_tokens(docs: DataFrame, byte_level: bytes, piece_model: bytes) -> Data
     ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``links_a`` and ``links_b`` (the ids of each link)
     and ``groups``: the ids between common ends, as ``a1,a2|b1;a3|b2,b3``.  A text that is missing
     or empty, or that the tokens of one tokenizer don't spell out, has no tokens.  New columns
-    replace input columns of their names.
+    replace input columns of their names; the text is left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, piece_model))  # two vocabularies
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return _align(batch.column("text"), _loaded(*shared.value))
 
-    return add_columns(docs, _ALIGNED, compute, at_once=_AT_ONCE)
+    return add_columns(docs, _ALIGNED, compute, drop=("text",), at_once=_AT_ONCE)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -182,7 +182,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``n_best``, a text's links whose pair is the best of its B id, and ``count_sum``, over the counts of its links.
 
-    The pairs are sent to the tasks in blocks of bounded size, with a pass over the texts for each.
+    The pairs are sent to the tasks in blocks of bounded size, with a pass over the links for each.
+    The links themselves are left out of the result.
     """
     counts = stored(counts, "link-counts")
     fields = T.StructType([T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
@@ -205,7 +206,8 @@ def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 out.append(pa.array(batch.column(name).to_numpy() + sums[first[1:]] - sums[first[:-1]]))
             return out
 
-        out = add_columns(stored(out, "counted-links") if k else out, fields, look_up, text="links_a", at_once=_AT_ONCE)
+        out = add_columns(stored(out, "counted-links") if k else out, fields, look_up, text="links_a",
+                          drop=("links_a", "links_b") if k == blocks - 1 else (), at_once=_AT_ONCE)
     return out
 
 
@@ -218,5 +220,5 @@ def document_alignment(spark: SparkSession, tables_dir: str, folder: str | None
             files.append(file.read())
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     aligned = align_tokens(docs, *files).withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
-    aligned = stored(aligned.withColumn("n_links", F.size("links_a").cast("long")).drop("text", "groups"), "aligned")
-    return add_link_counts(aligned, link_counts(aligned)).drop("links_a", "links_b")
+    aligned = stored(aligned.withColumn("n_links", F.size("links_a").cast("long")).drop("groups"), "aligned")
+    return add_link_counts(aligned, link_counts(aligned))

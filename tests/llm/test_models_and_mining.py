@@ -66,7 +66,8 @@ def test_alignment_matches_the_tokenizer_libraries(spark, vocabularies):
     texts = ["The river, the stone.", "l'été 漢字 ½ \x01 ß", "", None, "  two  spaces \n\n", "<|endoftext|> <s>", "a" * 3000, "The river, the stone.", "x▁y"] + [t for t, _ in made_up_texts(20, 4)]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, groups string").repartition(3)
     aligned = token_alignment.align_tokens(docs, *vocabularies)
-    got = {r.doc_id: r for r in token_alignment.add_link_counts(aligned, token_alignment.link_counts(aligned)).collect()}
+    got = {r.doc_id: r for r in aligned.collect()}
+    counted = {r.doc_id: (r.n_best, r.count_sum) for r in token_alignment.add_link_counts(aligned, token_alignment.link_counts(aligned)).collect()}
 
     a, b = Tokenizer.from_buffer(vocabularies[0]), SentencePieceProcessor(model_proto=vocabularies[1])
     a.encode_special_tokens = True
@@ -96,7 +97,7 @@ def test_alignment_matches_the_tokenizer_libraries(spark, vocabularies):
     for i, (n_a, n_b, links, groups) in expected.items():
         r = got[i]
         assert (r.n_a, r.n_b, r.n_groups, r.groups, [*zip(r.links_a, r.links_b)]) == (n_a, n_b, len(links), groups, links)
-        assert (r.n_best, r.count_sum) == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
+        assert counted[i] == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
     assert expected[8][0] == 0 < expected[1][0]
     empty = token_alignment.align_tokens(docs.where("false"), *vocabularies)
     assert token_alignment.add_link_counts(empty, token_alignment.link_counts(empty)).count() == 0
