@@ -97,11 +97,11 @@ def decode_payloads(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     when absent, of another JSON type, or when the payload is null or not a
     JSON object; ``parsed`` tells whether the payload is a JSON object.
     """
-    # The parser ignores what follows a value; as the only item of a list nothing may follow it.
+    # The parser ignores what follows a value.  Text that is valid both as an item of a list and as
+    # a field of an object is a single value: whatever could follow it breaks one of the two.
     text = F.col("value").cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    doc = F.variant_get(items, "$[0]", "variant")
-    alone = F.variant_get(items, "$[1]", "variant").isNull() & F.rtrim(text).rlike(r"\}\s*$")
+    doc = F.variant_get(F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))), "$.value", "variant")
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & alone, F.lit(False))
     out = {"parsed": is_object}
     for name, kind in fields.items():

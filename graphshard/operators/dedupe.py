@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphshard.plans.workspace import materialize
+
 
 def exchange_by_bucket(df: DataFrame, num_buckets: int | None, bucket: str = "bucket",
                        group: Sequence[str] = ("shard", "bucket")) -> DataFrame:
@@ -48,6 +50,21 @@ def sort_by_key(df: DataFrame, key: str = "key", group: Sequence[str] = ("shard"
 
 def with_position(df: DataFrame, key: str = "key", group: Sequence[str] = ("shard", "bucket"),
                   out: str = "pos") -> DataFrame:
-    """Add the 0-based position of each record within its group in key order."""
-    w = Window.partitionBy(*group).orderBy(key)
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
+    """Add the 0-based position of each record within its group in key order.
+
+    Records are dealt into ranges of (group, key), so a large group spreads over many tasks, and
+    so do the repeats of a key, by a random number.  A record's position is its place in its
+    range plus the number of records that its group has in earlier ranges.
+    """
+    order = [*group, key, "_tie"]
+    ranged = df.withColumn("_tie", F.rand(0)).repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie")
+    # The number is the range in its upper bits and the row's place in the range in the others.
+    placed = materialize(ranged.withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    begun = placed.groupBy(*group, part.alias("_range")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = begun.select(*[F.col(c).alias(f"_{c}") for c in group], "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    # A range begins in one group and each further group begins in it: no more rows than both together.
+    joined = placed.withColumn("_part", part).join(F.broadcast(begun), [F.col("_part") == F.col("_range"), *same])
+    return joined.select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out))

@@ -110,18 +110,15 @@ def check_props(spark: SparkSession, prop_schemas: DataFrame, tables: Mapping[st
             type_rows.append((name, f.name, f.dataType.simpleString().lower(), f.dataType.json()))
     col_types = spark.createDataFrame(
         type_rows, "table string, column_name string, actual_type string, type_json string")
-    nulls = []
+    columns = [(r.schema_name, r.column_name) for r in prop_schemas.select("schema_name", "column_name").distinct().collect()]
+    mapping = {s: table_of_schema(s) for s, _ in columns if table_of_schema(s) is not None}
+    null_counts = spark.createDataFrame([], "column_name string, null_rows long, table string")
     for name, df in tables.items():
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-        nulls.append(counts.unpivot([], df.columns, "column_name", "null_rows")
-                     .withColumn("table", F.lit(name)))
-    null_counts = nulls[0]
-    for other in nulls[1:]:
-        null_counts = null_counts.unionByName(other)
-
-    schema_names = [r.schema_name for r in prop_schemas.select("schema_name").distinct().collect()]
-    mapping = [(s, table_of_schema(s)) for s in schema_names]
-    mapping = spark.createDataFrame([m for m in mapping if m[1] is not None], "schema_name string, table string")
+        declared = sorted({c for s, c in columns if mapping.get(s) == name} & set(df.columns))
+        if declared:  # other columns are not read
+            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in declared])
+            null_counts = null_counts.union(counts.unpivot([], declared, "column_name", "null_rows").withColumn("table", F.lit(name)))
+    mapping = spark.createDataFrame([*mapping.items()], "schema_name string, table string")
     # The broadcast sides hold one row per schema or per table column: table metadata, not data.
     declared = (prop_schemas.select("schema_name", "position", "column_name", "declared_type").distinct()
                 .join(F.broadcast(mapping), "schema_name"))

@@ -231,7 +231,7 @@ def reshard(spark: SparkSession, source_path: str, target: Layout, target_path:
     shard = shard_of(owner, target.shards)
     field = F.unhex(le_hex(F.shiftleft(shard.cast("long"), 8).bitwiseOR(F.lit(1)), 4))
     moved = recs.select(
-        F.concat(field, F.substring(F.col("key"), 5, 1 << 30)).alias("key"), "value",
+        F.concat(field, F.substr("key", F.lit(5))).alias("key"), "value",
         shard.alias("shard"), bucket_of(owner, target.shards, target.buckets_per_shard).alias("bucket"))
     write_sorted(sort_by_key(exchange_by_bucket(moved, target.buckets)), target_path)
 
@@ -247,7 +247,7 @@ def reshard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     old_shard = shard_of(read_int64(F.col("key"), 4), source.shards)
     old_field = le_hex(F.shiftleft(old_shard.cast("long"), 8).bitwiseOR(F.lit(1)), 4)
     return moved.select("shard", "bucket", "pos", "key_hex",
-                        F.concat(old_field, F.substring(F.col("key_hex"), 9, 1 << 30)).alias("old_key_hex"))
+                        F.concat(old_field, F.substr("key_hex", F.lit(9))).alias("old_key_hex"))
 
 
 # -- reference SQL (DuckDB) stating what the exports hold ----------------------------

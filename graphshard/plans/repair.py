@@ -1,4 +1,4 @@
-"""Turning a damaged export into a sound one."""
+"""Changing written exports: repairing damaged ones, and erasing vertices."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphshard.layout import Layout
+from graphshard.layout import EXAMPLE, Layout
 from graphshard.operators.keys import MAX_TYPE, decode_edge_fields, decode_vertex_fields, key_kind
 from graphshard.plans.export import Export, records_of
+from graphshard.plans.exports import run_graph_export
 from graphshard.plans.sources import Source
 from graphshard.plans.workspace import new_folder
 from graphshard.sources.export import write_shards
@@ -57,3 +58,22 @@ def repair_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "export_records")
     export = repair(records, layout, os.path.join(base, "records"), os.path.join(base, "rejects"))
     return export.read(spark).select("shard", "bucket", "pos", "key_hex", "value")
+
+
+def erase(records: DataFrame, erased: DataFrame, layout: Layout, path: str) -> Export:
+    """Write an export's ``records`` at ``path`` without any that name one of the vertices ``erased`` (``vid``).
+
+    That are the vertices' own records, their edges, and the reverse edges kept with other
+    vertices.  All others stay as they are.
+    """
+    gone = erased.select("vid").distinct()
+    left = records.join(gone, "vid", "left_anti").join(gone.withColumnRenamed("vid", "dst"), "dst", "left_anti")
+    return Export(path, write_shards(left.select(*records.columns), path, layout.buckets))
+
+
+def erase_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph export without the vertices that are looked up as such."""
+    export, erased = run_graph_export(spark, tables_dir), read_table(spark, tables_dir, "lookups").where("kind = 'vertex'")
+    records = export.read(spark, with_position=False).drop("key_hex")
+    left = erase(records, erased, EXAMPLE, os.path.join(new_folder(spark, "erased"), "records"))
+    return left.read(spark).select("shard", "bucket", "pos", "key_hex", "kind", "vid", "type_or_tag", "dst")

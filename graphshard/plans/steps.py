@@ -20,9 +20,9 @@ from graphshard.operators.placement import place_by_layouts
 from graphshard.plans.exports import (account_records_sql, device_records_sql, edge_list_sql, login_records_sql,
                                       run_graph_export, run_transfer_export, schema_of, transfer_records_sql)
 from graphshard.sources.edge_list import parse_edge_lines
-from graphshard.sources.export import read_export, shard_manifest as manifest, write_shards as write
+from graphshard.sources.export import lookup_records, read_export, shard_manifest as manifest, write_shards as write
 from graphshard.sources.tables import load_layouts, read_table
-from graphshard.operators.placement import bucket_of, shard_of
+from graphshard.operators.placement import shard_of
 from graphshard.plans.workspace import new_folder
 
 
@@ -119,21 +119,10 @@ def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer point lookups against the written graph export.
-
-    Each request's shard and bucket are computed from its vertex.  The set of
-    shards asked for has at most one entry per shard, so it is read on the
-    driver and only those shard folders of the export are scanned.
-    """
+    """Answer point lookups against the written graph export."""
     export = run_graph_export(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "lookups").select(
-        "request_id", "vid", "type_or_tag", "kind",
-        shard_of("vid", EXAMPLE.shards).alias("shard"),
-        bucket_of("vid", EXAMPLE.shards, EXAMPLE.buckets_per_shard).alias("bucket"))
-    from graphshard.sources.export import lookup_records
-
-    asked = sorted(r.shard for r in requests.select("shard").distinct().collect())
-    found = lookup_records(export.read(spark, shards=asked, with_position=False), requests)
+    requests = read_table(spark, tables_dir, "lookups").select("request_id", "vid", "type_or_tag", "kind")
+    found = lookup_records(spark, export.path, export.schema, EXAMPLE, requests)
     return found.select("request_id", "key_hex", "kind", "vid", "type_or_tag", "dst", "version")
 
 

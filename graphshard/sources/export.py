@@ -10,13 +10,23 @@ protocol leaves a ``_SUCCESS`` marker only once every file is in place.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphshard.functions.sizes import readable_size
+from graphshard.layout import Layout
 from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
+from graphshard.operators.keys import edge_key_hex, vertex_key_hex
+from graphshard.operators.placement import shard_of
+
+#: Records in a page of a written file, the least that a lookup reads.
+PAGE_ROWS = 1000
+#: Different lookups that are pushed into the scan, all in all and in one scan.
+MOST_PUSHED = 4096
+PUSHED_AT_ONCE = 256
 
 PLACEMENT_FIELDS = [T.StructField("shard", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
 
@@ -25,11 +35,12 @@ def write_sorted(records: DataFrame, path: str) -> None:
     """Write records that are already exchanged by bucket and sorted by key.
 
     A stored ``vid`` gets a Bloom filter, as key order scatters vertex ids over each file: a read
-    of a few vertices (``where vid in (...)``) then skips the row groups without them.
+    of a few vertices (``where vid in (...)``) then skips the row groups without them.  Pages are
+    short and know their first and last key, so that a lookup by key reads few records.
     """
     (records.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("parquet.bloom.filter.enabled#vid", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
-     .partitionBy("shard", "bucket").parquet(path))
+     .option("parquet.page.row.count.limit", str(PAGE_ROWS)).partitionBy("shard", "bucket").parquet(path))
 
 
 def write_shards(records: DataFrame, path: str, num_buckets: int | None = None) -> T.StructType:
@@ -82,18 +93,46 @@ def shard_manifest(spark: SparkSession, path: str, schema: T.StructType) -> Data
                            readable_size(F.col("bytes")).alias("size_text"))
 
 
-def lookup_records(export: DataFrame, requests: DataFrame, vid: str = "vid", type_or_tag: str = "type_or_tag",
-                   kind: str = "kind") -> DataFrame:
+def scan_prefixes(spark: SparkSession, path: str, schema: T.StructType, prefixes: Sequence[tuple[int, int, bytes]]) -> DataFrame:
+    """The records of an export whose keys begin with one of some prefixes: (shard, owner, first bytes of the key).
+
+    Files are sorted by key, so the key ranges leave only the pages that can hold a match to be
+    read, and the owners rule out whole row groups.
+    """
+    def after(start: bytes) -> bytes:
+        return (int.from_bytes(start) + 1).to_bytes(len(start))
+
+    ranges = " OR ".join(f"(key >= X'{start.hex()}' AND key < X'{after(start).hex()}')" for *_, start in prefixes)
+    owners = ", ".join(f"{vid}L" if vid > -(1 << 63) else "shiftleft(1L, 63)" for vid in sorted({vid for _, vid, _ in prefixes}))
+    records = read_export(spark, path, schema, sorted({shard for shard, *_ in prefixes}), with_position=False)
+    return records.where(f"vid IN ({owners}) AND ({ranges})")
+
+
+def lookup_records(spark: SparkSession, path: str, schema: T.StructType, layout: Layout, requests: DataFrame) -> DataFrame:
     """Records of the requested vertices for one signed edge type or one tag.
 
-    ``export`` is a read-back export with ``kind``, ``vid`` (the owner) and
-    ``type_or_tag`` (signed); ``requests`` carries ``request_id`` and the same
-    three columns.  A negative type asks for a vertex's incoming edges, because
-    reversed edges are stored under their destination with the type negated.
-    When the requests carry ``shard`` and ``bucket`` the join also uses them.
+    ``requests`` has ``vid`` (the owner), ``kind`` (``edge`` or ``vertex``), ``type_or_tag`` and
+    any other columns; the export stores the same three beside its keys.  A negative type asks
+    for a vertex's incoming edges, because reversed edges are stored under their destination with
+    the type negated.
+
+    Up to ``MOST_PUSHED`` different lookups are pushed into scans of ``PUSHED_AT_ONCE`` each, in the
+    order of the keys.  For more, the shards asked for are read whole.
     """
-    keys: Sequence[str] = [k for k in ("shard", "bucket") if k in requests.columns and k in export.columns]
-    return requests.join(export, [*keys, vid, type_or_tag, kind], "inner")
+    shard, none = shard_of("vid", layout.shards), F.lit(0).cast("long")
+    edge, vertex = edge_key_hex(shard, "vid", "type_or_tag", none, none, none), vertex_key_hex(shard, "vid", "type_or_tag", none)
+    # Vertex, and type or tag, are the first 16 bytes of both kinds of keys.
+    start = F.unhex(F.substring(F.when(F.col("kind") == "edge", edge).when(F.col("kind") == "vertex", vertex), 1, 32))
+    different = requests.select(shard.alias("shard"), "vid", start.alias("start")).where("start IS NOT NULL").distinct()
+    asked = sorted(((r.shard, r.vid, bytes(r.start)) for r in different.limit(MOST_PUSHED + 1).collect()), key=lambda r: r[2])
+    if not asked:
+        records = read_export(spark, path, schema, with_position=False).where("false")
+    elif len(asked) <= MOST_PUSHED:
+        records = reduce(DataFrame.union, [scan_prefixes(spark, path, schema, asked[i:i + PUSHED_AT_ONCE]) for i in range(0, len(asked), PUSHED_AT_ONCE)])
+    else:
+        shards = [r.shard for r in different.select("shard").distinct().collect()]  # one row for each shard at most
+        records = read_export(spark, path, schema, shards, with_position=False)
+    return requests.join(records, ["vid", "type_or_tag", "kind"])
 
 
 # Stored columns every export has: the key and its payload.

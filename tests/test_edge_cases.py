@@ -24,10 +24,11 @@ def test_edge_type_without_a_negative_is_audited(spark):
 
 
 def test_payload_is_one_object_and_nothing_else(spark):
-    texts = ['{"name":"a"}', '{"name":"a"} ', '{"name":"a"} xyz', '{"cnt":5}{"cnt":6}', '{"cnt":5},{"cnt":6}', "[1]", "", None]
+    texts = ['{"name":"a"}', '{"name":"a"} ', '{"name":"a"} xyz', '{"cnt":5}{"cnt":6}', '{"cnt":5},{"cnt":6}', "[1]", "", None,
+             '{"cnt":5}] {}', '{"cnt":5}]}', '{"cnt":5}}', '{"cnt":5},"a":{"cnt":6}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     got = {r.i: r.parsed for r in decode_payloads(rows, {"name": "string"}).collect()}
-    assert [got[i] for i in range(len(texts))] == [True, True] + [False] * 6
+    assert [got[i] for i in range(len(texts))] == [True, True] + [False] * 10
 
 
 def test_events_before_1970_are_rejected_for_their_time(spark):
