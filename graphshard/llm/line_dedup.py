@@ -1,10 +1,11 @@
 """Fuzzy line de-duplication: keep one occurrence of lines that are equal or nearly so.
 
 Lines are compared by their lower-cased words.  Equal ones are grouped first.  Each different
-line then gets ``SIGNATURES`` MinHash signatures, each of the smallest words in ``ROWS`` random
-orders.  Two lines that share 0.8 of their words have a given signature in common with a chance
-of 0.8 to the power of ``ROWS``, so they miss all of them in one of 500 cases.  Lines with a
-common signature are verified by aligning their words.
+line then gets ``SIGNATURES`` MinHash signatures, each of the smallest word pairs in ``ROWS``
+random orders.  Unlike lines share many common words but hardly a pair, so they are no candidates.
+Two lines that share 0.8 of their words share 0.63 of their pairs or more, and have a given
+signature in common with a chance of that to the power of ``ROWS``: they miss all of them in one
+of 50 cases.  Lines with a common signature are verified by aligning their words.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +23,8 @@ from graphshard.llm.similar_groups import similar_groups
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
 
-SIGNATURES = 12
-ROWS = 4
+SIGNATURES = 14
+ROWS = 3
 
 _LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("signatures", T.ArrayType(T.LongType()))])
 
@@ -56,7 +57,7 @@ def _lines(batch: pa.RecordBatch, similarity: float) -> list[pa.Array]:
     signed = np.zeros(len(some), bool)
     signed[np.unique(keys, return_index=True)[1]] = True
     signed &= words.counts[some] * (1 - similarity) >= similarity - 1e-9 if similarity < 1 else False
-    hashes, first = shingles(Words(texts.take(pa.array(some[signed])), LETTERS_AND_DIGITS), 1)
+    hashes, first = shingles(Words(texts.take(pa.array(some[signed])), LETTERS_AND_DIGITS), 2)
     signatures = lists(pa.array(minhash_signatures(hashes, first[:-1]).view(np.int64).ravel()), np.where(signed, SIGNATURES, 0))
     found = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(place[some], pa.int32()), signatures],
                                        fields=[pa.field("hash", pa.int64()), pa.field("line", pa.int32()), pa.field("signatures", pa.list_(pa.int64()))])
@@ -66,9 +67,8 @@ def _lines(batch: pa.RecordBatch, similarity: float) -> list[pa.Array]:
 def _similar_lines(lines: DataFrame, groups: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The connected groups of similar lines: ``node``, a line's hash, and ``component``."""
     signed = lines.select(F.col("hash").alias("node"), F.explode("signatures").alias("signature"))
-    same = Window.partitionBy("signature")
-    shared = signed.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
-    members = materialize(shared.select("node", "signature").distinct())
+    shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = materialize(rows_of(signed, stored(shared.select("signature"), "shared-signatures"), ["signature"]).select("node", "signature").distinct())
     wanted = materialize(members.select(F.col("node").alias("hash")).distinct().join(groups.select("hash", "first"), "hash")
                          .select("hash", "first.doc_id", "first.version", "first.line"))
     found = rows_of(docs, wanted, ["doc_id", "version"]).select(F.col("hash").alias("node"), F.get(F.split("text", "\n"), F.col("line")).alias("text"))

@@ -1,9 +1,9 @@
 """Connected groups of similar texts, from signatures that similar texts are likely to share.
 
 Texts that share a signature are candidates.  Comparing all candidates would take a number of
-steps that grows with the square of a group, so each is compared first to the one among them
-that shares most with others.  After that only candidates in different groups are compared,
-since a link within a group changes nothing.
+steps that grows with the square of a group, so each is compared first to a leader, the one among
+them that shares most with others, and those outside its group then to further leaders.  After that
+only candidates in different groups are compared, since a link within a group changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from graphshard.llm.words import LETTERS_AND_DIGITS, Words
 from graphshard.plans.workspace import materialize
 
 #: Numbers of 64 bits in a sketch.
-SKETCH = 4
+SKETCH = 16
+#: How often all candidates are compared to a leader.
+_LEADERS = 3
 
 _SKETCHED = T.StructType([T.StructField("runs", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType()))])
 
@@ -38,11 +40,16 @@ def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _room(runs: Column, similarity: float) -> Column:
+    """How many of the runs of two texts, taken together, may stand in one alone."""
+    return runs * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def _may_agree(a: str, b: str, similarity: float) -> Column:
     """Whether sizes and sketches leave room for ``similarity``; no similar pair is ruled out."""
     runs, other = F.col(f"{a}.runs"), F.col(f"{b}.runs")
     differ = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH)), F.lit(0))
-    return (F.least(runs, other) >= similarity * F.greatest(runs, other) - 1e-6) & (differ <= (runs + other) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+    return (F.least(runs, other) >= similarity * F.greatest(runs, other) - 1e-6) & (differ <= _room(runs + other, similarity))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -55,6 +62,17 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     return add_columns(both, T.StructType([T.StructField("similar", T.BooleanType())]), compute, drop=("text", "other")).where("similar").select("a", "b")
 
 
+def _own_runs(texts: DataFrame, size: int) -> DataFrame:
+    """How many runs of each ``node`` no other of these texts has: ``own``.  Texts without such runs are left out."""
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        hashes, first = shingles(Words(batch.column("text"), LETTERS_AND_DIGITS), size)
+        return [lists(pa.array(hashes.view(np.int64)), np.diff(first))]
+
+    hashed = add_columns(texts.select("node", "text"), T.StructType([T.StructField("hashes", T.ArrayType(T.LongType()))]), compute, drop=("text",))
+    runs = hashed.select("node", F.explode("hashes").alias("run")).groupBy("run").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    return runs.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+
+
 def similar_groups(members: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """The connected groups of similar texts: ``node`` and ``component``, its smallest node.
 
@@ -69,18 +87,33 @@ def similar_groups(members: DataFrame, texts: DataFrame, size: int, similarity:
     texts = stored(add_columns(texts, _SKETCHED, sketch), "candidates")
     shared = members.join(members.groupBy("signature").count(), "signature").groupBy("node").agg(F.sum("count").alias("shared"))
     members = materialize(members.join(shared.join(texts.drop("text"), "node"), "node"))
-    leaders = members.groupBy("signature").agg(F.max(F.struct("shared", "node", "runs", "bits")).alias("b")).select("signature", "b.*")
     pair = [F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")]
-    led = members.alias("a").join(leaders.alias("b"), "signature").where((F.col("a.node") != F.col("b.node")) & _may_agree("a", "b", similarity))
-    checked = materialize(led.select(*pair).distinct())
-    groups = materialize(connected_components(_similar(checked, texts, size, similarity)))
+    placed, checked, groups = members.withColumn("component", F.col("node")), None, None
+    for turn in range(_LEADERS):
+        order = F.struct("shared", "node") if not turn else F.xxhash64("node", F.lit(turn))
+        leaders = placed.groupBy("signature").agg(F.max_by(F.struct("node", "runs", "bits", "component"), order).alias("b")).select("signature", "b.*")
+        led = placed.alias("a").join(leaders.alias("b"), "signature").where(
+            (F.col("a.node") != F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_agree("a", "b", similarity)).select(*pair).distinct()
+        new = materialize(led if checked is None else led.join(checked, ["a", "b"], "left_anti"))
+        links = _similar(new, texts, size, similarity)
+        if groups is not None:
+            links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = materialize(connected_components(links))
+        checked = new if checked is None else checked.union(new)
+        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
     placed = materialize(placed.join(split, "signature").drop("shared"))
+    # Runs that only one of these texts has tell it from all others.  Too many, and it is like none.
+    own = _own_runs(texts.join(placed.select("node").distinct(), "node"), size)
+    placed = placed.join(own, "node", "left").fillna(0, ["own"]).where(F.col("own") <= _room(F.col("runs") * (1 + 1 / similarity), similarity))
+    signatures = placed.groupBy("node").agg(F.sort_array(F.collect_list("signature")).alias("signatures"))
+    placed = materialize(placed.join(signatures, "node"))
+    first_common = F.col("signature") == F.array_min(F.array_intersect("a.signatures", "b.signatures"))  # gives each pair out once
     across = placed.alias("a").join(placed.alias("b"), "signature").where(
-        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_agree("a", "b", similarity))
-    left = materialize(across.select(*pair).distinct().join(checked, ["a", "b"], "left_anti"))
+        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_agree("a", "b", similarity)
+        & (F.col("a.own") + F.col("b.own") <= _room(F.col("a.runs") + F.col("b.runs"), similarity)) & first_common)
+    left = materialize(across.select(*pair).join(checked, ["a", "b"], "left_anti"))
     at_once = texts.count()
     while waiting := left.count():
         # A part of the links joins most groups, after which most of the others need no look.
