@@ -2,8 +2,9 @@
 
 Texts that share a signature are candidates.  Comparing all candidates would take a number of
 steps that grows with the square of a group, so each is compared first to a leader, the one among
-them that shares most with others, and those outside its group then to further leaders.  After that
-only candidates in different groups are compared, since a link within a group changes nothing.
+them that shares most with others.  After that only candidates in different groups are compared,
+since a link within a group changes nothing, and of those only the ones that have few enough runs of
+their own.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from graphshard.plans.workspace import materialize
 
 #: Numbers of 64 bits in a sketch.
 SKETCH = 16
-#: How often all candidates are compared to a leader.
-_LEADERS = 3
 
 _SKETCHED = T.StructType([T.StructField("runs", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType()))])
 
@@ -87,21 +86,13 @@ def similar_groups(members: DataFrame, texts: DataFrame, size: int, similarity:
     texts = stored(add_columns(texts, _SKETCHED, sketch), "candidates")
     shared = members.join(members.groupBy("signature").count(), "signature").groupBy("node").agg(F.sum("count").alias("shared"))
     members = materialize(members.join(shared.join(texts.drop("text"), "node"), "node"))
+    leaders = members.groupBy("signature").agg(F.max(F.struct("shared", "node", "runs", "bits")).alias("b")).select("signature", "b.*")
     pair = [F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")]
-    placed, checked, groups = members.withColumn("component", F.col("node")), None, None
-    for turn in range(_LEADERS):
-        order = F.struct("shared", "node") if not turn else F.xxhash64("node", F.lit(turn))
-        leaders = placed.groupBy("signature").agg(F.max_by(F.struct("node", "runs", "bits", "component"), order).alias("b")).select("signature", "b.*")
-        led = placed.alias("a").join(leaders.alias("b"), "signature").where(
-            (F.col("a.node") != F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_agree("a", "b", similarity)).select(*pair).distinct()
-        new = materialize(led if checked is None else led.join(checked, ["a", "b"], "left_anti"))
-        links = _similar(new, texts, size, similarity)
-        if groups is not None:
-            links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = materialize(connected_components(links))
-        checked = new if checked is None else checked.union(new)
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    led = members.alias("a").join(leaders.alias("b"), "signature").where((F.col("a.node") != F.col("b.node")) & _may_agree("a", "b", similarity))
+    checked = materialize(led.select(*pair).distinct())
+    groups = materialize(connected_components(_similar(checked, texts, size, similarity)))
 
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
     placed = materialize(placed.join(split, "signature").drop("shared"))
     # Runs that only one of these texts has tell it from all others.  Too many, and it is like none.
