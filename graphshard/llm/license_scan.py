@@ -2,14 +2,17 @@
 
 Passages are normalised and compared to known notices and licence texts by the Dice coefficient
 of their word pairs.  A passage is a line, or a window of as many words as the notice has, so
-notices are found within longer lines and across lines.  A text that lacks too many of a notice's
-pairs can't hold it, so windows are only compared in texts that have enough of them.
+notices are found within longer lines and across lines.  A text is compared only to notices that it
+can hold: it must have one of a notice's rarest pairs, and then enough of all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from importlib.resources import files
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,23 @@ NOTICES = (
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in sorted(files("graphshard.llm").joinpath("licenses").iterdir(), key=lambda f: f.name)),
 )
-#: Notices of more word pairs are looked for in texts of fitting size alone.
-_SHORT = 300
+_PASSAGES = "array<struct<score:double,size:int,rank:int,license:string,at:int>>"
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A notice as its different word pairs."""
+
+    license: str
+    #: Its place in the order by name, which settles ties.
+    rank: int
+    #: Its word pairs, repeated ones included.
+    size: int
+    pairs: tuple[str, ...]
+    #: The pairs that a passage must hold at least to resemble it.
+    needed: int
+    #: So many of its rarest pairs that no passage can resemble it without one of them.
+    guards: tuple[str, ...]
 
 
 def _words(text: Column) -> Column:
@@ -48,14 +66,34 @@ def _words(text: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     """All neighbouring words."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.slice(words, i, 2)))
+    joined = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.slice(joined, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
 
 
-def _notice_words(text: str) -> list[str]:
+def notice_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
-def _constant(pairs: list[str]) -> Column:
+def prepare_notices(notices: Sequence[tuple[str, str]], similarity: float) -> list[Notice]:
+    """Work out what a text must hold to be compared to each notice.
+
+    A passage whose Dice coefficient with a notice of m pairs is s or more shares s / (2 - s) * m
+    pairs with it.  So of any m + 1 - that many pairs it holds one.  Pairs that few notices have
+    count as rare, and of these the longest.
+    """
+    words = [(name, notice_words(text)) for name, text in sorted(notices)]
+    own = [sorted({f"{a} {b}" for a, b in zip(w, w[1:])}) for _, w in words]
+    spread = Counter(pair for pairs in own for pair in pairs)
+    out = []
+    for rank, ((name, text), pairs) in enumerate(zip(words, own)):
+        if pairs:
+            needed = max(1, ceil(similarity / (2 - similarity) * len(pairs) - 1e-9))
+            rarest = sorted(pairs, key=lambda pair: (spread[pair], -len(pair), pair))
+            out.append(Notice(name, rank, len(text) - 1, tuple(pairs), needed, tuple(rarest[:len(pairs) + 1 - needed])))
+    return out
+
+
+def _constant(pairs: Iterable[str]) -> Column:
     """An array of constants as one literal: thousands of single ones would be slow to plan."""
     return F.split(F.lit("\n".join(pairs)), "\n")
 
@@ -65,6 +103,50 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _passages(pairs: Column, lines: Column, notice: Notice, similarity: float) -> Column:
+    """The windows of a notice's size that begin with one of its pairs, and the lines, that resemble it."""
+    none = F.array().cast(_PASSAGES)
+
+    def score(at: Column, n: Column) -> Column:
+        return _let(F.array_distinct(F.slice(pairs, at, n)), lambda passage: F.struct(
+            (2 * F.size(F.array_intersect(passage, _constant(notice.pairs))) / (F.size(passage) + len(notice.pairs))).alias("score"),
+            n.cast("int").alias("size"), F.lit(-notice.rank).alias("rank"), F.lit(notice.license).alias("license"), at.cast("int").alias("at")))
+
+    def search(shared: Column) -> Column:
+        places = F.filter(F.transform(pairs, lambda pair, i: F.when(F.array_contains(shared, pair), i + 1)), lambda at: at.isNotNull())
+        return _let(places, lambda places: _let(
+            # Too few of the notice's pairs follow within its size unless the last one needed does.
+            F.filter(places, lambda at, i: F.coalesce(F.get(places, i + notice.needed - 1) < at + notice.size, F.lit(False))),
+            lambda starts: F.transform(starts, lambda at: score(at, F.least(F.lit(notice.size), F.size(pairs) - at + 1)))))
+
+    fitting = F.filter(lines, lambda x: x["n"].between(notice.needed, notice.size / (similarity / (2 - similarity)) + 1e-9))
+    whole = F.transform(fitting, lambda x: score(x["at"], x["n"]))
+    return _let(F.array_intersect(pairs, _constant(notice.pairs)), lambda shared: F.when(
+        F.size(shared) >= notice.needed, F.filter(F.concat(search(shared).cast(_PASSAGES), whole.cast(_PASSAGES)), lambda x: x["score"] >= similarity)).otherwise(none))
+
+
+def _apart(found: Column) -> Column:
+    """The best passages that don't overlap, in the order of the text."""
+    overlap = lambda x, y: (x["at"] <= y["at"] + y["size"]) & (y["at"] <= x["at"] + x["size"])
+    kept = F.aggregate(F.sort_array(found, asc=False), F.array().cast(_PASSAGES),
+                       lambda kept, x: F.when(F.exists(kept, lambda y: overlap(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
+    return F.array_sort(kept, lambda x, y: x["at"] - y["at"])
+
+
+def _scan(text: Column, pairs: Column, marks: Column, notices: Sequence[Notice], similarity: float) -> Column:
+    """The passages of a text that resemble a notice, given its pairs and those of them that guard notices."""
+    def search(line_of: Column, begins: Column) -> Column:
+        lines = F.transform(begins, lambda at, i: F.struct(at.alias("at"), (F.coalesce(F.get(begins, i + 1), F.size(line_of) + 1) - at - 1).alias("n")))
+        found = _let(lines, lambda lines: F.concat(*[
+            F.when(F.arrays_overlap(marks, _constant(notice.guards)), _passages(pairs, lines, notice, similarity)).otherwise(F.array().cast(_PASSAGES))
+            for notice in notices]))
+        return F.transform(_apart(found), lambda x: F.struct(x["license"].alias("license"), x["score"].alias("score"), F.get(line_of, x["at"] - 1).alias("line")))
+
+    line_of = F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.array_repeat(i + 1, F.size(_words(line)))))
+    begins = lambda line_of: F.filter(F.transform(line_of, lambda line, i: F.when((i == 0) | (F.get(line_of, i - 1) != line), i + 1)), lambda at: at.isNotNull())
+    return _let(line_of, lambda line_of: _let(begins(line_of), lambda begins: search(line_of, begins)))
+
+
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, similarity: float = 0.8) -> DataFrame:
     """Add ``notices`` to documents with a ``text``, an array of structs (license, score, line).
 
@@ -73,45 +155,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     equals the longest, then the first by name).  Missing and empty texts have none.  The new
     column replaces an input column of that name.
     """
-    known = []
-    for rank, (name, text) in enumerate(sorted(notices)):
-        words = _notice_words(text)
-        known.append((rank, name, len(words) - 1, sorted({f"{a} {b}" for a, b in zip(words, words[1:])})))
-    low, high = similarity / (2 - similarity), (2 - similarity) / similarity
-    short = _constant(sorted({pair for *_, own in known if len(own) <= _SHORT for pair in own}))
-    kind = "array<struct<score:double,size:int,rank:int,license:string,at:int>>"
-
-    def passages(pairs: Column, seen: Column, lines: Column, rank: int, name: str, size: int, own: list[str]) -> Column:
-        """Windows of a notice's size that begin with one of its pairs, and lines, if they resemble it."""
-        def score(at: Column, n: Column) -> Column:
-            passage = F.slice(pairs, at, n)
-            share = 2 * F.size(F.array_intersect(passage, _constant(own))) / (F.size(F.array_distinct(passage)) + len(own))
-            return F.struct(share.alias("score"), n.cast("int").alias("size"), F.lit(-rank).alias("rank"), F.lit(name).alias("license"), at.cast("int").alias("at"))
-
-        hits = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(_constant(own), F.get(pairs, i - 1)))
-        moved = F.transform(hits, lambda at: score(at, F.least(F.lit(size), F.size(pairs) - at + 1)))
-        whole = F.transform(F.filter(lines, lambda x: x["n"].between(len(own) * low, size * high)), lambda x: score(x["at"], x["n"]))
-        enough = F.size(F.array_intersect(seen if len(own) <= _SHORT else pairs, _constant(own))) >= len(own) * low
-        good = F.filter(F.concat(moved.cast(kind), whole.cast(kind)), lambda x: x["score"] >= similarity)
-        return F.when((F.size(pairs) >= len(own) * low) & enough, good).otherwise(F.array().cast(kind))
-
-    def apart(found: Column) -> Column:
-        """The best passages that don't overlap, in the order of the text."""
-        overlap = lambda x, y: (x["at"] <= y["at"] + y["size"]) & (y["at"] <= x["at"] + x["size"])
-        kept = F.aggregate(F.sort_array(found, asc=False), F.array().cast(kind),
-                           lambda kept, x: F.when(F.exists(kept, lambda y: overlap(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
-        return F.array_sort(kept, lambda x, y: x["at"] - y["at"])
-
-    def scan(lines: Column) -> Column:
-        ends = F.aggregate(lines, F.array(F.lit(0)), lambda ends, line: F.concat(ends, F.array(F.element_at(ends, -1) + F.size(line))))
-        starts = lambda ends: F.transform(lines, lambda line, i: F.struct((ends[i] + 1).alias("at"), (F.size(line) - 1).alias("n")))
-        listed = lambda ends, found: F.transform(found, lambda x: F.struct(x["license"].alias("license"), x["score"].alias("score"),
-                                                                           F.size(F.filter(ends, lambda end: end < x["at"])).alias("line")))
-        return _let(_pairs(F.flatten(lines)), lambda pairs: _let(F.array_intersect(pairs, short), lambda seen: F.when(
-            F.size(seen) > 0, _let(ends, lambda ends: listed(ends, apart(F.concat(*[passages(pairs, seen, starts(ends), *notice) for notice in known])))))))
-
-    lines = F.transform(F.split("text", "\n"), _words)
-    found = _let(lines, lambda lines: F.when(F.size(F.flatten(lines)) > 1, scan(lines)))
+    known = prepare_notices(notices, similarity)
+    guards = _constant(sorted({pair for notice in known for pair in notice.guards}))
+    found = _let(_pairs(_words(F.col("text"))), lambda pairs: _let(
+        F.array_intersect(pairs, guards), lambda marks: F.when(F.size(marks) > 0, _scan(F.col("text"), pairs, marks, known, similarity))))
     return docs.withColumn("notices", F.coalesce(found, F.array().cast("array<struct<license:string,score:double,line:int>>")))
 
 

@@ -245,6 +245,48 @@ def test_license_texts_and_notices_within_lines(spark):
     assert [[(n.license, n.line) for n in r.notices] for r in got] == [expected for _, expected in rows]
 
 
+def test_license_passages_match_a_comparison_with_every_notice(spark, empty):
+    notices = [n for n in license_scan.NOTICES if len(n[1]) < 600]
+    pick = np.random.default_rng(5)
+    texts = [None, "", "one", "\n\n", *(text for _, text in notices)]
+    for _ in range(60):  # made-up texts around notices with some words changed, dropped or broken over lines
+        parts = []
+        for _, text in (notices[i] for i in pick.integers(0, len(notices), 2)):
+            words = [w for w in text.split() if pick.random() > 0.04]
+            words = ["changed" if pick.random() < 0.04 else w for w in words]
+            parts += [prose(int(pick.integers(1, 9)), int(pick.integers(0, 12))), "\n" * int(pick.integers(0, 3)), *words[:5], "\n" * int(pick.integers(0, 2)), *words[5:]]
+        texts.append(" ".join(parts))
+
+    def best(text):
+        """The highest score of any line or window of a notice's size, with any notice."""
+        words = license_scan.notice_words(text or "")
+        pairs, top = list(zip(words, words[1:])), 0
+        for _, notice in notices:
+            own = license_scan.notice_words(notice)
+            size, own = len(own) - 1, set(zip(own, own[1:]))
+            passages = [pairs[i:i + size] for i in range(len(pairs))]
+            for line in (text or "").split("\n"):
+                line = license_scan.notice_words(line)
+                if len(line) - 1 <= 1.5 * size:
+                    passages.append(list(zip(line, line[1:])))
+            top = max([top, *(2 * len(own & set(p)) / (len(own) + len(set(p))) for p in passages)])
+        return top
+
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    expected = [best(text) for text in texts]
+    assert sum(score >= 0.8 for score in expected) > 40
+    for row in rows:
+        found = max([n.score for n in row.notices], default=0)
+        assert found == pytest.approx(expected[row.id] if expected[row.id] >= 0.8 else 0), row.text
+    assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_a_long_license_is_found_without_short_notices(spark):
+    name, text = next(n for n in license_scan.NOTICES if n[0] == "GPL-2.0-only" and len(n[1]) > 5000)
+    [row] = license_scan.scan_licenses(spark.createDataFrame([(f"{prose(1, 30)}\n{text}",)], "text string"), [(name, text)]).collect()
+    assert [(n.license, n.line) for n in row.notices] == [(name, 2 + len(text) - len(text.lstrip("\n")))]
+
+
 def test_short_pieces_merge_alike_side_by_side_and_alone():
     ranks = byte_bpe.default_ranks()
     rows = np.random.default_rng(3)
