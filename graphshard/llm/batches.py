@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,15 +41,21 @@ def add_columns(docs: DataFrame, fields: T.StructType, compute: Callable[[pa.Rec
     """
     gone = {f.name.lower() for f in fields} | {name.lower() for name in drop}
     kept = [f for f in docs.schema if f.name.lower() not in gone]
-    names = [f.name for f in kept] + fields.names
+    given, names = docs.columns, [f.name for f in kept] + fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text, at_once):
+            for piece in pieces(pa.RecordBatch.from_arrays(batch.columns, names=given), text, at_once):
                 columns = [piece.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays(columns + list(compute(piece)), names=names)
 
-    return docs.mapInArrow(run, T.StructType(kept + list(fields)))
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(given))])  # mapInArrow can't take names with dots
+    return numbered.mapInArrow(run, T.StructType(kept + list(fields)))
+
+
+def named(names: Iterable[str]) -> list[Column]:
+    """The columns of these names, which may hold dots."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
 
 
 def text_key(text: str = "text") -> Column:

@@ -235,8 +235,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
         return [pc.binary_join(lists(found, sizes), b"")]
 
-    sized = tokens.withColumn("_size", F.expr("cast(null as string)"))
-    return add_columns(sized, T.StructType([T.StructField("decoded", T.BinaryType())]), compute, text="_size", drop=("_size",))
+    return add_columns(tokens, T.StructType([T.StructField("decoded", T.BinaryType())]), compute, text="token_ids")
 
 
 def default_ranks() -> dict[bytes, int]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphshard.llm.batches import add_columns
+from graphshard.llm.batches import add_columns, named
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, covered, run_hashes
 from graphshard.plans.workspace import materialize
 
@@ -124,14 +124,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their own columns only."""
     names = docs.columns
-    found = find_contamination(docs.select(F.struct(*names).alias("row"), F.col("text")), benchmark, **options)
+    found = find_contamination(docs.select(F.struct(*named(names)).alias("row"), F.col("text")), benchmark, **options)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """All documents, with the hit words cut out of ``text`` and everything between them kept."""
     names = docs.columns
-    found = find_contamination(docs.select(F.struct(*names).alias("row"), F.col("text")), benchmark, **options)
+    found = find_contamination(docs.select(F.struct(*named(names)).alias("row"), F.col("text")), benchmark, **options)
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, out = batch.column("text"), []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphshard.llm.alignment import shingles
-from graphshard.llm.batches import add_columns, lists, rows_of, stored, text_key
+from graphshard.llm.batches import add_columns, lists, named, rows_of, stored, text_key
 from graphshard.llm.similar_groups import similar_groups
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
@@ -87,7 +87,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     repeat an id and text each keeps the lines that the first would.
     """
     names = [c for c in docs.columns if c.lower() != "n_lines_removed"]
-    rows = docs.select(F.struct(*[c for c in names if c.lower() != "text"]).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
+    rows = docs.select(F.struct(*named(c for c in names if c.lower() != "text")).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
                        text_key().alias("version"))
     texts = rows.drop("row")
     found = T.StructType([T.StructField("found", T.ArrayType(_LINE))])

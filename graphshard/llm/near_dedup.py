@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphshard.llm.alignment import shingles
-from graphshard.llm.batches import add_columns, lists, rows_of
+from graphshard.llm.batches import add_columns, lists, named, rows_of
 from graphshard.llm.similar_groups import similar_groups
 from graphshard.llm.words import LETTERS_AND_DIGITS, Words, mix, run_hashes
 from graphshard.plans.workspace import materialize
@@ -103,7 +103,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, ord
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents without all but the first of each class; those without an id stay."""
     gone = near_duplicates(docs, **options).where("doc_id != class_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*named(docs.columns))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphshard.llm.batches import text_key
+from graphshard.llm.batches import named, text_key
 from graphshard.plans.workspace import materialize
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -193,8 +193,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with their own columns."""
-    rejected = judge_quality(docs, labels).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_version")), "left_anti")
+    rejected = judge_quality(docs, labels).where("NOT kept").select(F.col("doc_id").alias("bad_id"), F.col("version").alias("bad_version"))
+    rows = docs.select(F.struct(*named(docs.columns)).alias("row"), "doc_id", text_key().alias("version"))
+    return rows.join(rejected, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.col("version") == F.col("bad_version")), "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphshard.llm.batches import add_columns, pieces, text_key
+from graphshard.llm.batches import add_columns, named, pieces, text_key
 from graphshard.llm.words import SPACED, Words, covered, mix, run_hashes, sums_by_text
 
 #: Most windows in a passage; one bit of a mask for each.
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, anchor: int = 5) -> DataFr
     an id don't count as earlier than each other.
     """
     names = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    rows = docs.select(F.struct(*[c for c in names if c.lower() != "text"]).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
+    rows = docs.select(F.struct(*named(c for c in names if c.lower() != "text")).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
                        text_key().alias("version"))
     marked = rows.join(find_repeats(docs, window, anchor), ["doc_id", "version"], "left")
 

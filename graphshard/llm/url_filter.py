@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphshard.llm.batches import named
 from graphshard.llm.components import connected_components
 
 
@@ -62,18 +63,37 @@ def settled_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), bare, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def absolute_url(url: Column, target: Column) -> Column:
+    """The address that a link to ``target`` means on the page at ``url``, or null if it means no other page."""
+    origin = F.nullif(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.lit(""))
+    folder = F.regexp_replace(url_path(url), r"^/|[^/]*$", "")
+    joined = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+              .when((target == "") | target.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.lit(None))
+              .when(target.startswith("//"), F.concat(F.regexp_extract(origin, r"^.*?:", 0), target))
+              .when(target.startswith("/"), F.concat(origin, target))
+              .when(target.startswith("?"), F.concat(origin, url_path(url), target))
+              .otherwise(F.concat(origin, F.lit("/"), folder, target)))
+    parts = F.split(F.regexp_replace(url_path(joined), r"/\.\.?$", "$0/"), "/")
+    steps = F.aggregate(parts, F.array(F.lit("")).cast("array<string>"), lambda kept, part: F.when(
+        part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(2)))).when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+    plain = F.concat(F.regexp_extract(joined, r"(?s)^.*?://[^/?#]*", 0), F.array_join(F.slice(steps, F.lit(2), F.size(steps)), "/"),
+                     F.regexp_extract(joined, r"(?s)^.*?://[^?#]*(.*)$", 1))
+    return F.when(url_path(joined).rlike(r"/\.\.?(/|$)"), plain).otherwise(joined)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical-link edges (``url``, ``target``) between addresses.
 
     They come from each page's canonical link, its refresh redirect, and the redirect to its
-    settled address.  Relative targets are left out.
+    settled address.  Relative targets are resolved against the page's address.
     """
     def tag(kind: str) -> Column:
         return F.regexp_extract("html", rf"(?i)<{kind}[^>]*>", 0)
 
     canonical = F.regexp_extract(tag(r"link\b[^>]*\brel\s*=\s*[\"']?canonical\b"), r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?i)url\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    stated = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target LIKE '%://%'")
+    stated = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).select(
+        "url", absolute_url(F.col("url"), F.col("target")).alias("target")).where("target IS NOT NULL")
     return stated.union(stated.select("target", settled_address(F.col("target")))).union(
         pages.where("url LIKE '%://%'").select("url", settled_address(F.col("url"))))
 
@@ -94,7 +114,7 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = DEFA
                .agg(F.max(F.col("action") == "block").alias("blocked"), F.max(F.col("action") == "allow").alias("allowed"))
                .where("blocked AND NOT coalesce(allowed, false)"))
     aliases = members.join(blocked, "component").select(F.col("node").alias("alias"))
-    judged = pages.select(F.struct(*names).alias("row"), "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    judged = pages.select(F.struct(*named(names)).alias("row"), "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     judged = judged.join(aliases, F.col("url") == F.col("alias"), "left")
     verdict = F.coalesce("match.action", F.when(F.col("alias").isNotNull(), "block").otherwise("allow"))

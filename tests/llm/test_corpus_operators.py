@@ -6,10 +6,12 @@ import base64
 import hashlib
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from graphshard.llm import (byte_bpe, components, decontaminate, language_id, license_scan, line_dedup, near_dedup,
                             quality_rules, substring_dedup, url_filter, warc)
@@ -229,6 +231,31 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert bytes(got[5].payload) == pages[1][2].encode() and got[1].payload is None
 
 
+def test_links_are_resolved_like_a_browser_does(spark):
+    page = "http://a.org/b/c/d.html?q=1#x"
+    targets = ["https://e.org/f", "//e.org/f", "/f?g", "f", "./f", "../f", "../../../f", "..", ".", "?g=2", "f/../h/./i#j", "#top", "", "mailto:a@b.org", None]
+    rows = [(i, page, t) for i, t in enumerate(targets)] + [(90, "http://a.org", "f"), (91, None, "f"), (92, "no address", "/f"), (93, None, "https://e.org/")]
+    found = spark.createDataFrame(rows, "id int, url string, target string").select("id", url_filter.absolute_url(F.col("url"), F.col("target")).alias("to"))
+    expected = [urljoin(page, t) if t and not t.startswith(("#", "mailto:")) else None for t in targets] + ["http://a.org/f", None, None, "https://e.org/"]
+    assert [r.to for r in found.orderBy("id").collect()] == expected
+
+
+def test_extra_columns_with_odd_names_pass_through(spark):
+    odd = spark.createDataFrame([(1, prose(1, 60), "a", 2, 3, 4), (2, prose(2, 60), "b", 5, 6, 7)], "doc_id long, text string, `meta.url` string, _id int, _version int, _size int")
+    expected = sorted(map(tuple, odd.collect()))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(1, "nothing alike")], "item_id long, text string")
+    results = [quality_rules.drop_low_quality(odd, labels), line_dedup.dedup_lines(odd), near_dedup.drop_near_duplicates(odd), decontaminate.drop_contaminated(odd, benchmark),
+               decontaminate.cut_contamination(odd, benchmark), substring_dedup.remove_repeats(odd)]
+    ranks = byte_bpe.default_ranks()
+    results.append(byte_bpe.decode(byte_bpe.encode(odd, ranks), ranks))
+    for result in results:
+        assert sorted(tuple(row)[:6] for row in result.collect()) == expected
+    pages = odd.withColumnRenamed("text", "url")
+    links = spark.createDataFrame([], "url string, target string")
+    assert sorted(tuple(row)[:6] for row in url_filter.filter_urls(pages, links).collect()) == expected
+
+
 def test_license_notices(spark, docs):
     text = f"{prose(1, 30)}\nReleased under the MIT license\nlicensed under CC BY-NC 4.0"
     rows = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "Licensed under the Apache License, Version 2.0.")], "id int, text string")).collect()
