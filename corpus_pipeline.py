@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphshard.llm import byte_bpe, decontaminate, line_dedup, near_dedup, quality_rules
+from graphshard.llm.batches import named
 from graphshard.plans.workspace import new_folder
 
 
@@ -21,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that stand earlier out of each text."""
-    cleaned = line_dedup.dedup_lines(docs).select(*docs.columns)
+    cleaned = line_dedup.dedup_lines(docs).select(*named(docs.columns))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
