@@ -21,13 +21,15 @@ from graphshard.streaming.upserts import UpsertBatches, current_records, record_
 LINES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line", T.StringType())])
 
 
-def landed_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def landed_lines(spark: SparkSession, folder: str, batch_bytes: int = 256 << 20) -> DataFrame:
     """Stream of ``(file_name, line)`` for every text file landing under ``folder``.
 
+    A batch takes files up to ``batch_bytes`` together, so that many small ones don't each wait for
+    a batch of their own.
     Lines end at ``\\n`` only, so a stray carriage return keeps the line bad.
     """
     raw = (spark.readStream.schema("value string").option("lineSep", "\n")
-           .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true").text(folder))
+           .option("maxBytesPerTrigger", batch_bytes).option("recursiveFileLookup", "true").text(folder))
     return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphshard.layout import Layout
 from graphshard.sources.export import file_checks, read_records
+from graphshard.streaming.follow_files import follow_table, landed_lines, start_follow_upserts
 from graphshard.streaming.transfer_stream import start_transfer_upserts, transfer_table
 from graphshard.streaming.upserts import compact
 
@@ -61,3 +62,14 @@ def test_upserts_keep_the_latest_arrival_across_restarts(spark, scratch):
     assert read_records(spark, out).count() == 4
     assert {r.ready for r in file_checks(spark, out, Layout(4, 1)).collect()} == {True}
     assert current.where(F.col("bucket") != F.col("shard") - 1).count() == 0
+
+
+def test_small_files_are_loaded_together(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    for i in range(5):
+        with open(os.path.join(landing, f"{i}.csv"), "w") as f:
+            f.write(f"1,{i + 2},made up,{i}\n1,2,made up,{9 - i}\n")
+    start_follow_upserts(landed_lines(spark, landing), table, ckpt).awaitTermination()
+    assert {r.dst: r.cnt for r in follow_table(spark, table).where("src = 1").collect()} == {2: 0, 3: 1, 4: 2, 5: 3, 6: 4}
+    assert [d for d in os.listdir(os.path.join(table, "batches")) if d != "batch=-1"] == ["batch=0"]
