@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphshard.plans.workspace import materialize
+from graphshard.plans.workspace import materialize, store
 
 
 def neighbour_pairs(edges: DataFrame) -> DataFrame:
@@ -65,19 +65,22 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     the set, and 0 without neighbours.  Every vertex starts with its number of neighbours.  In each round it
     takes the largest k that k of its neighbours still reach, until no number falls any more.
     Neighbours are counted by their numbers first, so that no hub's are gathered one by one.
+
+    After the first round only those vertices are due that lost support: a neighbour's number was
+    at least as high as theirs and fell below it.
     """
-    pairs = materialize(both_ways(neighbour_pairs(edges)))
-    degrees = materialize(pairs.groupBy("vid").agg(F.count("*").alias("neighbours")))
+    pairs = store(both_ways(neighbour_pairs(edges)))
+    degrees = store(pairs.groupBy("vid").agg(F.count("*").alias("neighbours")))
     cores = degrees.select("vid", F.col("neighbours").alias("core"))
-    total = None
+    due = cores
     while True:
-        for _ in range(2):
-            reached = pairs.join(cores.select(F.col("vid").alias("other"), F.col("core").alias("value")), "other").join(cores, "vid")
-            counts = reached.groupBy("vid", F.least("value", "core").alias("value")).agg(F.count("*").alias("n"))
-            listed = counts.groupBy("vid").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("counts"))
-            cores = listed.select("vid", _highest_supported(F.col("counts")).alias("core"))
-        cores = materialize(cores)
-        before, total = total, cores.agg(F.sum("core")).first()[0]
-        if total == before:  # numbers only fall, so an equal sum means that none did
+        reached = pairs.join(due, "vid").join(cores.select(F.col("vid").alias("other"), F.col("core").alias("value")), "other")
+        counts = reached.groupBy("vid", "core", F.least("value", "core").alias("value")).agg(F.count("*").alias("n"))
+        listed = counts.groupBy("vid", "core").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("counts"))
+        fell = store(listed.select("vid", F.col("core").alias("old"), _highest_supported(F.col("counts")).alias("new")).where("new < old"))
+        if fell.isEmpty():
             break
+        cores = store(cores.join(fell, "vid", "left").select("vid", F.coalesce("new", "core").alias("core")))
+        falls = pairs.join(fell.withColumnRenamed("vid", "other"), "other").select("vid", "old", "new").distinct()
+        due = store(falls.join(cores, "vid").where("old >= core AND new < core").select("vid", "core").distinct())
     return vertices_of(edges).join(degrees, "vid", "left").join(cores, "vid", "left").fillna(0, ["neighbours", "core"])

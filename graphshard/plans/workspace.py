@@ -44,3 +44,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write a table of a repeated computation to files and read it back, as ``materialize`` does.
+
+    Spark then knows its true size.  A checkpoint keeps the estimate of the plan behind it, which
+    multiplies with every join: over many rounds that number alone takes longer than the work.
+    """
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

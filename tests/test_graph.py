@@ -79,6 +79,14 @@ def test_triangles_and_cores_match_brute_force(edges):
     assert {r.vid: r.core for r in core_numbers(edges).collect()} == core
 
 
+def test_cores_are_planned_at_their_true_size_after_many_rounds(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(16)], "src long, dst long")
+    found = core_numbers(chain)
+    assert {r.core for r in found.collect()} == {1}
+    size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)).bit_length() < 200
+
+
 def test_steps_match_a_search_from_each_target(spark, edges):
     targets, backwards = [3, 45, 107, 200, 999], defaultdict(set)
     for a, b in made_up_edges():
