@@ -31,33 +31,35 @@ def _payload(source: Source, keys_only: bool) -> list[str]:
     return [] if keys_only else [*source.props, *source.carry, "value"]
 
 
-def edge_records(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
-    """Mirrored, placed and keyed records of a validated edge source (not de-duplicated)."""
-    good = source.good.select("src", "edge_type", "rank", "dst", "version", *_payload(source, keys_only))
-    placed = partition_by_bucket(mirror_edges(good), "src", layout)
-    keyed = encode_edge_keys(placed, layout.shards, shard="shard")
-    return keyed.withColumns({
-        "kind": F.lit("edge"),
-        "vid": F.col("src"),
-        "type_or_tag": F.col("edge_type"),
-    })
-
-
-def vertex_records(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
-    """Placed and keyed records of a validated vertex source (not de-duplicated)."""
-    good = source.good.select("vid", "tag_id", "version", *_payload(source, keys_only))
-    placed = partition_by_bucket(good, "vid", layout)
-    keyed = encode_vertex_keys(placed, layout.shards, shard="shard")
-    return keyed.withColumns({
-        "kind": F.lit("vertex"),
-        "type_or_tag": F.col("tag_id"),
-        "rank": F.lit(None).cast("long"),
-        "dst": F.lit(None).cast("long"),
-    })
+def _keyed(source: Source, layout: Layout, columns: list[str]) -> DataFrame:
+    """Placed and keyed rows of a validated source, edges mirrored, with the given columns beside their ids."""
+    if source.kind == "edge":
+        good = source.good.select("src", "edge_type", "rank", "dst", "version", *columns)
+        return encode_edge_keys(partition_by_bucket(mirror_edges(good), "src", layout), layout.shards, shard="shard")
+    good = source.good.select("vid", "tag_id", "version", *columns)
+    return encode_vertex_keys(partition_by_bucket(good, "vid", layout), layout.shards, shard="shard")
+
+
+def _described(keyed: DataFrame, kind: str) -> DataFrame:
+    """Add the fields that records of every kind have."""
+    if kind == "edge":
+        return keyed.withColumns({"kind": F.lit("edge"), "vid": F.col("src"), "type_or_tag": F.col("edge_type")})
+    none = F.lit(None).cast("long")
+    return keyed.withColumns({"kind": F.lit("vertex"), "type_or_tag": F.col("tag_id"), "rank": none, "dst": none})
 
 
 def records_of(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
-    return (edge_records if source.kind == "edge" else vertex_records)(source, layout, keys_only)
+    """Placed and keyed records of a validated source, edges mirrored (not de-duplicated)."""
+    return _described(_keyed(source, layout, _payload(source, keys_only)), source.kind)
+
+
+def sorted_records(source: Source, layout: Layout) -> DataFrame:
+    """The records of a source as its export writes them.
+
+    Payloads and repeated fields are added after the exchange, so that they are neither shuffled nor sorted.
+    """
+    kept = prepare_export(_keyed(source, layout, [*source.props, *source.carry]), layout, source.order_by)
+    return _described(kept.withColumn("value", source.payload), source.kind)
 
 
 def unique_records(source: Source, layout: Layout) -> DataFrame:
@@ -85,15 +87,10 @@ def prepare_export(records: DataFrame, layout: Layout, order_by) -> DataFrame:
     return dedupe_keys(exchange_by_bucket(records, layout.buckets), order_by)
 
 
-def write_export(records: DataFrame, layout: Layout, path: str, order_by) -> Export:
-    """De-duplicate records by key and write one key-sorted file per bucket.
-
-    ``records`` must hold ``shard``, ``bucket`` and ``key``; ``order_by`` picks
-    the record kept among equal keys.  Earlier output at ``path`` is replaced.
-    """
-    deduped = prepare_export(records, layout, order_by)
-    write_sorted(deduped, path)
-    return Export(path, stored_schema(deduped))
+def write_prepared(records: DataFrame, path: str) -> Export:
+    """Write records that are exchanged, unique and in file order; earlier output at ``path`` is replaced."""
+    write_sorted(records, path)
+    return Export(path, stored_schema(records))
 
 
 def write_rejects(source: Source, path: str) -> None:
@@ -105,7 +102,7 @@ def export_source(source: Source, layout: Layout, path: str, rejects_path: str |
     """Validate, quarantine and export one source."""
     if rejects_path is not None:
         write_rejects(source, rejects_path)
-    return write_export(records_of(source, layout), layout, path, source.order_by)
+    return write_prepared(sorted_records(source, layout), path)
 
 
 def export_sources(sources: list[Source], layout: Layout, path: str) -> Export:

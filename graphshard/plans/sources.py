@@ -37,6 +37,12 @@ class Source:
     order: list[tuple[str, bool]] = field(default_factory=list)   # (column, descending) picking the survivor
     carry: list[str] = field(default_factory=list)   # extra columns kept in the records
     quarantine: DataFrame | None = None   # rejected input rows as read, with their reason
+    packed: Column | None = None    # the payload, if it is not all of ``props`` under their names
+
+    @property
+    def payload(self) -> Column:
+        """A good row's payload, as in its column ``value``."""
+        return pack_value(self.props) if self.packed is None else self.packed
 
     @property
     def order_by(self) -> list[Column]:
@@ -250,8 +256,8 @@ def event_edges(events: DataFrame, edge_type: int = 1) -> Source:
         vertex_id_hash("event_type").alias("dst"),
         version.alias("version"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value_prop"))
-    rows = base.withColumn("value", F.encode(F.to_json(F.struct(F.col("value_prop").alias("value"))), "UTF-8"))
-    return Source(rows, "edge", ["value_prop"], order=[("value_prop", False)])
+    packed = F.encode(F.to_json(F.struct(F.col("value_prop").alias("value"))), "UTF-8")
+    return Source(base.withColumn("value", packed), "edge", ["value_prop"], order=[("value_prop", False)], packed=packed)
 
 
 def _key_id(table: str, column: str) -> Column:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from graphshard.layout import Layout
-from graphshard.plans.export import export_source, prepare_export, records_of
+from graphshard.plans.export import export_source, prepare_export, records_of, sorted_records
 from graphshard.plans.sources import follow_edges, transfer_edges
 from graphshard.sources.edge_list import read_lines
 from graphshard.sources.export import read_records, write_shards
@@ -104,6 +104,13 @@ def test_export_plan_has_one_shuffle_and_no_python(spark, scratch):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_payloads_are_built_after_the_shuffle(spark, scratch):
+    write_lines(os.path.join(scratch, "in"), SMALL_CASE)
+    source = follow_edges(read_lines(spark, os.path.join(scratch, "in")))
+    after, before = _plan(sorted_records(source, Layout(2, 2))).split("Exchange")
+    assert "value#" in after and "to_json" not in before and "StructsToJson" not in before
+
+
 def test_transfer_export_plan_has_one_shuffle(spark):
     rows = [(1, 10, 20, 1, 0, "20240101120000", None, 1.5, "7", "USD", "m", 1, False)]
     df = spark.createDataFrame(rows, "txn_id long, src_id long, dst_id long, edge_type int, rank long, "
