@@ -304,24 +304,24 @@ def default_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dropped_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualifying transfer rows that lose to a different row with the same forward key.
 
-    The winner of each key (latest arrival, then larger transaction id) is
-    found by an aggregate that Spark pre-combines per task, then joined back.
+    Rows are sorted once by the ids that make up their key, the winner of each key (latest
+    arrival, then larger transaction id) first.  Keys are built only for the rows that lose.
     """
     transfers = read_table(spark, tables_dir, "transfers")
     schema = exports.schema_of(spark, tables_dir, "transfer_v1")
-    version = compact_time_version(F.col("event_time"))
-    rows = transfers.where(sources.transfer_reason(transfers, schema).isNull()).withColumn(
-        "key_hex", edge_key_hex(shard_of("src_id", EXAMPLE.shards), "src_id", "edge_type", "rank", "dst_id", version))
     columns = transfers.columns
-    winners = rows.groupBy("key_hex").agg(
-        F.max(F.struct("ingested_at", "txn_id", *[c for c in columns if c not in ("ingested_at", "txn_id")]))
-        .alias("w"))
-    joined = rows.join(winners, "key_hex")
+    ids = ["src_id", "edge_type", "rank", "dst_id", "version"]
+    rows = transfers.where(sources.transfer_reason(transfers, schema).isNull()).withColumn(
+        "version", compact_time_version(F.col("event_time"))).dropna(subset=ids)
+    order = ["ingested_at", "txn_id", *[c for c in columns if c not in ("ingested_at", "txn_id")]]
+    first = Window.partitionBy(*ids).orderBy(*[F.desc(c) for c in order])
+    won = rows.withColumn("w", F.first(F.struct(*columns)).over(first))
     same = F.lit(True)
     for c in columns:
         same = same & F.col(c).eqNullSafe(F.col(f"w.{c}"))
-    return joined.where(~same).select("txn_id", "ingested_at", "key_hex", F.col("w.txn_id").alias("winner_txn_id"),
-                                      F.col("w.ingested_at").alias("winner_ingested_at"))
+    key = edge_key_hex(shard_of("src_id", EXAMPLE.shards), *ids)
+    return won.where(~same).select("txn_id", "ingested_at", key.alias("key_hex"), F.col("w.txn_id").alias("winner_txn_id"),
+                                   F.col("w.ingested_at").alias("winner_ingested_at"))
 
 
 def hash_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:

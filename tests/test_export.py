@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from graphshard.layout import Layout
+from graphshard.plans import reports
 from graphshard.plans.export import export_source, prepare_export, records_of, sorted_records
 from graphshard.plans.sources import follow_edges, transfer_edges
 from graphshard.sources.edge_list import read_lines
@@ -111,6 +112,11 @@ def test_payloads_are_built_after_the_shuffle(spark, scratch):
     assert "value#" in after and "to_json" not in before and "StructsToJson" not in before
 
 
+def test_repeated_transfers_are_found_in_one_sort(spark, small_tables):
+    plan = _plan(reports.dropped_duplicates(spark, small_tables))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_transfer_export_plan_has_one_shuffle(spark):
     rows = [(1, 10, 20, 1, 0, "20240101120000", None, 1.5, "7", "USD", "m", 1, False)]
     df = spark.createDataFrame(rows, "txn_id long, src_id long, dst_id long, edge_type int, rank long, "
