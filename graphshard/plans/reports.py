@@ -146,11 +146,12 @@ def diff_records(old: DataFrame, new: DataFrame, compare=("txn_id", *PROPERTY_FI
     Both sides hold :data:`DIFF_COLUMNS`; the result has them prefixed ``old_``
     and ``new_`` and a ``change``: added, removed, or changed when any of
     ``compare`` differs.  Keys are unique on each side, so the full join on
-    the key is free of skew.
+    the key is free of skew.  Both sides have one layout: equal keys lie in one bucket, and records
+    that are already dealt by shard, bucket and key are not shuffled again.
     """
     o = old.select(*[F.col(c).alias(f"old_{c}") for c in DIFF_COLUMNS])
     n = new.select(*[F.col(c).alias(f"new_{c}") for c in DIFF_COLUMNS])
-    both = o.join(n, o.old_key == n.new_key, "full_outer")
+    both = o.join(n, [o[f"old_{c}"] == n[f"new_{c}"] for c in ("shard", "bucket", "key")], "full_outer")
     same = F.lit(True)
     for c in compare:
         same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))

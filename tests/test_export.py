@@ -117,6 +117,10 @@ def test_repeated_transfers_are_found_in_one_sort(spark, small_tables):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_exports_are_compared_without_another_shuffle(spark, small_tables):
+    assert _plan(reports.export_diff(spark, small_tables)).count("Exchange") == 2  # one to find each side's unique records
+
+
 def test_transfer_export_plan_has_one_shuffle(spark):
     rows = [(1, 10, 20, 1, 0, "20240101120000", None, 1.5, "7", "USD", "m", 1, False)]
     df = spark.createDataFrame(rows, "txn_id long, src_id long, dst_id long, edge_type int, rank long, "
