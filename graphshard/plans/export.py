@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from graphshard.layout import Layout
 from graphshard.operators.dedupe import dedupe_keys, exchange_by_bucket
-from graphshard.operators.keys import encode_edge_keys, encode_vertex_keys
+from graphshard.operators.keys import edge_key_hex, encode_edge_keys, encode_vertex_keys, vertex_key_hex
 from graphshard.operators.mirror import mirror_edges
 from graphshard.operators.placement import partition_by_bucket
 from graphshard.plans.sources import Source
@@ -31,13 +31,18 @@ def _payload(source: Source, keys_only: bool) -> list[str]:
     return [] if keys_only else [*source.props, *source.carry, "value"]
 
 
-def _keyed(source: Source, layout: Layout, columns: list[str]) -> DataFrame:
-    """Placed and keyed rows of a validated source, edges mirrored, with the given columns beside their ids."""
+def _placed(source: Source, layout: Layout, columns: list[str]) -> DataFrame:
+    """Placed rows of a validated source, edges mirrored, with the given columns beside their ids."""
     if source.kind == "edge":
         good = source.good.select("src", "edge_type", "rank", "dst", "version", *columns)
-        return encode_edge_keys(partition_by_bucket(mirror_edges(good), "src", layout), layout.shards, shard="shard")
-    good = source.good.select("vid", "tag_id", "version", *columns)
-    return encode_vertex_keys(partition_by_bucket(good, "vid", layout), layout.shards, shard="shard")
+        return partition_by_bucket(mirror_edges(good), "src", layout)
+    return partition_by_bucket(source.good.select("vid", "tag_id", "version", *columns), "vid", layout)
+
+
+def _keyed(placed: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """Add the keys of placed edges or vertices."""
+    encode = encode_edge_keys if kind == "edge" else encode_vertex_keys
+    return encode(placed, layout.shards, shard="shard")
 
 
 def _described(keyed: DataFrame, kind: str) -> DataFrame:
@@ -50,15 +55,17 @@ def _described(keyed: DataFrame, kind: str) -> DataFrame:
 
 def records_of(source: Source, layout: Layout, keys_only: bool = False) -> DataFrame:
     """Placed and keyed records of a validated source, edges mirrored (not de-duplicated)."""
-    return _described(_keyed(source, layout, _payload(source, keys_only)), source.kind)
+    return _described(_keyed(_placed(source, layout, _payload(source, keys_only)), source.kind, layout), source.kind)
 
 
 def sorted_records(source: Source, layout: Layout) -> DataFrame:
     """The records of a source as its export writes them.
 
-    Payloads and repeated fields are added after the exchange, so that they are neither shuffled nor sorted.
+    Keys, payloads and repeated fields follow from the rest, so they are built after the exchange
+    and not shuffled.
     """
-    kept = prepare_export(_keyed(source, layout, [*source.props, *source.carry]), layout, source.order_by)
+    placed = exchange_by_bucket(_placed(source, layout, [*source.props, *source.carry]), layout.buckets)
+    kept = dedupe_keys(_keyed(placed, source.kind, layout), source.order_by)
     return _described(kept.withColumn("value", source.payload), source.kind)
 
 
@@ -111,18 +118,22 @@ def export_sources(sources: list[Source], layout: Layout, path: str) -> Export:
     Sources never share a key (their kinds, types or tags differ), so the
     union is de-duplicated in the same single exchange; each source's own
     ordering columns decide among its equal keys, the other sources' columns
-    being null there.
+    being null there.  Keys are built after the exchange.
     """
-    common = ["shard", "bucket", "key", "value", *RECORD_FIELDS]
+    common = ["shard", "bucket", "value", *RECORD_FIELDS]
     parts = []
     order = []
     for i, source in enumerate(sources):
         ties = {f"_o{i}_{j}": (column, desc) for j, (column, desc) in enumerate(source.order)}
-        parts.append(records_of(source, layout).select(*common, *[F.col(c).alias(k) for k, (c, _) in ties.items()]))
+        placed = _described(_placed(source, layout, _payload(source, keys_only=False)), source.kind)
+        parts.append(placed.select(*common, *[F.col(c).alias(k) for k, (c, _) in ties.items()]))
         order.extend(F.col(k).desc() if desc else F.col(k).asc() for k, (_, desc) in ties.items())
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    deduped = dedupe_keys(exchange_by_bucket(union, layout.buckets), order).select(*common)
+    key = F.when(F.col("kind") == "edge", edge_key_hex("shard", "vid", "type_or_tag", "rank", "dst", "version")).otherwise(
+        vertex_key_hex("shard", "vid", "type_or_tag", "version"))
+    keyed = exchange_by_bucket(union, layout.buckets).withColumn("key", F.unhex(key))
+    deduped = dedupe_keys(keyed, order).select("key", *common)
     write_sorted(deduped, path)
     return Export(path, stored_schema(deduped))

@@ -109,6 +109,7 @@ def test_payloads_are_built_after_the_shuffle(spark, scratch):
     write_lines(os.path.join(scratch, "in"), SMALL_CASE)
     source = follow_edges(read_lines(spark, os.path.join(scratch, "in")))
     after, before = _plan(sorted_records(source, Layout(2, 2))).split("Exchange")
+    assert "unhex" in after and "unhex" not in before
     assert "value#" in after and "to_json" not in before and "StructsToJson" not in before
 
 
