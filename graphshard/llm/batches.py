@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from graphshard.plans.workspace import new_folder
 
 #: Bytes of text that a task works on at once; a longer text is worked on alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
+#: Rows of the filter in ``likely_rows``; each stands for 64 hash values.
 _SLOTS = 1 << 20
 
 
@@ -70,15 +71,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_rows(docs: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The documents among the ``wanted`` ones, and few others.
+
+    The hash values in use are broadcast, a bit for each, in ``_SLOTS`` numbers of 64 bits at most.
+    """
+    def place(table: DataFrame) -> tuple[Column, Column]:
+        code = F.xxhash64(*[table[k] for k in keys])
+        return F.pmod(F.shiftright(code, 6), F.lit(_SLOTS)), code.bitwiseAND(F.lit(63)).cast("int")
+
+    slot, bit = place(wanted)
+    used = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")))
+    slot, bit = place(docs)
+    return docs.join(used, (slot == used["slot"]) & (F.getbit(used["bits"], bit) == 1), "left_semi")
+
+
 def rows_of(docs: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The inner join of documents with the ``wanted`` ones among them.
 
-    Most documents that aren't wanted are dropped before the shuffle, by a broadcast of the
-    hash values in use, of which there are ``_SLOTS`` at most.
+    Most documents that aren't wanted are dropped before the shuffle.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).alias("slot")
-    used = F.broadcast(wanted.select(slot).distinct())
-    return docs.join(used, F.pmod(F.xxhash64(*[docs[k] for k in keys]), F.lit(_SLOTS)) == used["slot"], "left_semi").join(wanted, keys)
+    return likely_rows(docs, wanted, keys).join(wanted, keys)
 
 
 def lists(flat: pa.Array, counts) -> pa.ListArray:

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from graphshard.llm import (byte_bpe, components, decontaminate, language_id, license_scan, line_dedup, near_dedup,
+from graphshard.llm import (batches, byte_bpe, components, decontaminate, language_id, license_scan, line_dedup, near_dedup,
                             quality_rules, substring_dedup, url_filter, warc)
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,6 +197,13 @@ def test_line_dedup_finds_lines_with_one_changed_word(spark):
     assert not got & set(range(200)) and len(got) >= 0.98 * 200
 
 
+def test_few_unwanted_rows_pass_the_filter_when_many_are_wanted(spark):
+    docs = spark.range(1 << 20)
+    got = batches.likely_rows(docs, docs.where("id % 2 = 0"), ["id"]).groupBy((F.col("id") % 2).alias("odd")).count()
+    passed = {r.odd: r["count"] for r in got.collect()}
+    assert passed[0] == 1 << 19 and passed.get(1, 0) < 1 << 14
+
+
 def test_line_dedup_links_all_copies_of_one_line(spark):
     # Made-up: copies of one line, each with another word changed; two copies are unlike, the line is like each.
     words = [f"b{j}" for j in range(15)]
