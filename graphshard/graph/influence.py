@@ -11,8 +11,20 @@ from graphshard.plans.workspace import materialize
 _STEPS = 6
 
 
+def spread(parts: DataFrame, ones: DataFrame, weights: DataFrame, steps: int) -> DataFrame:
+    """The weights after some more steps: 1 for each vertex and what it receives along its edges.
+
+    A step only shuffles what is received.  Edges and vertices are shuffled once for all steps.
+    """
+    for _ in range(steps):
+        given = parts.join(weights.withColumnRenamed("vid", "src"), "src")
+        received = given.groupBy(F.col("dst").alias("vid")).agg(F.sum(F.col("part") * F.col("weight")).alias("received"))
+        weights = ones.join(received, "vid", "left").select("vid", (1 + F.coalesce("received", F.lit(0.0))).alias("weight"))
+    return weights
+
+
 def influence(edges: DataFrame, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
-    """The influence of every vertex of ``edges`` (``src``, ``dst``, each edge once): ``vid``, ``score``.
+    """The influence of every vertex of ``edges`` (``src``, ``dst``, each edge once, none without an end): ``vid``, ``score``.
 
     A vertex passes ``damping`` of its score on in equal parts along its edges.  All vertices share
     the rest equally, and so they do the score of dead ends.  Scores add up to 1; each is off by
@@ -22,15 +34,11 @@ def influence(edges: DataFrame, damping: float = 0.85, error: float = 1e-4) -> D
     parts until its weight no longer grows, and weights are turned into scores at the end.
     """
     degrees = edges.groupBy("src").agg(F.count("*").alias("edges"))
-    parts = materialize(edges.join(degrees, "src").select("src", "dst", (damping / F.col("edges")).alias("part")))
+    parts = materialize(edges.join(degrees, "src").where("dst IS NOT NULL").select("src", "dst", (damping / F.col("edges")).alias("part")))
     ones = materialize(parts.select(F.col("src").alias("vid")).union(parts.select("dst")).distinct().withColumn("weight", F.lit(1.0)))
     weights = ones
     while True:
-        grown = weights
-        for _ in range(_STEPS):
-            given = parts.join(grown.withColumnRenamed("vid", "src"), "src").select(F.col("dst").alias("vid"), (F.col("part") * F.col("weight")).alias("weight"))
-            grown = given.union(ones).groupBy("vid").agg(F.sum("weight").alias("weight"))
-        grown = materialize(grown)
+        grown = materialize(spread(parts, ones.select("vid"), weights, _STEPS))
         old = weights.withColumnRenamed("weight", "old")
         # What is still to come is less than what came, times damping^steps / (1 - damping^steps).
         growth = grown.join(old, "vid").agg(F.max(F.col("weight") / F.col("old") - 1)).first()[0] or 0.0

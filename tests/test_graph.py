@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphshard.graph.distance import first_arrivals, steps_to_nearest
-from graphshard.graph.influence import influence
+from graphshard.graph.influence import influence, spread
 from graphshard.graph.neighbours import core_numbers, triangles
 from graphshard.layout import Layout
 from graphshard.operators import dedupe, unique_ids
@@ -19,6 +20,7 @@ from graphshard.operators.as_of import join_as_of
 from graphshard.plans import exports, repair, vertex_properties
 from graphshard.plans.export import export_source
 from graphshard.plans.sources import edges as edges_of
+from graphshard.plans.workspace import materialize
 from graphshard.sources import export as stored_export
 from graphshard.sources.tables import read_table
 
@@ -54,6 +56,22 @@ def test_influence_solves_its_equation(edges):
     assert all(abs(got[v] / expected[place[v]] - 1) < 5e-4 for v in ids)
 
 
+def test_influence_shuffles_edges_once_for_several_steps(spark, edges):
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    parts = materialize(edges.withColumn("part", F.lit(0.1)))
+    ones = materialize(edges.select(F.col("src").alias("vid")).distinct().withColumn("weight", F.lit(1.0)))
+    joined = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = spread(parts, ones.select("vid"), ones, 4)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joined)
+    # What is received in each step, the edges, the vertices and their first weights.
+    assert len(re.findall(r"(?<!, )Exchange hashpartitioning", plan)) == 4 + 3
+
+
 def test_triangles_and_cores_match_brute_force(edges):
     near = defaultdict(set)
     for a, b in made_up_edges():
@@ -168,6 +186,7 @@ def test_states_are_those_that_held(spark):
     assert Counter(map(tuple, got.collect())) == Counter((i, k, v, held(k, v)) for i, k, v in rows)
 
 
+
 def test_positions_of_a_hot_group_are_ranked_in_many_tasks(spark):
     random.seed(3)
     rows = [(1, 0, bytes([random.randint(0, 9)])) for _ in range(2000)] + [(2, b, bytes([b, i])) for b in range(3) for i in range(50)] + [(None, 1, b"x")] * 3
