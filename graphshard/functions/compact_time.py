@@ -20,8 +20,8 @@ from graphshard.functions.bits import INT64_MAX, _col
 COMPACT_TIME_PATTERN = r"^[0-9]{4,14}\z"
 
 
-def compact_time_seconds(text: Column | str, tz: str = "UTC") -> Column:
-    """Epoch seconds of a compact time, or null when it is malformed or before 1970.
+def _any_seconds(text: Column | str, tz: str) -> Column:
+    """Epoch seconds of a compact time, below 0 before 1970, or null when it is malformed.
 
     The fields are added to 1 January of the year with ``add_months`` and
     ``date_add``, which roll over out-of-range months and days; every field
@@ -42,14 +42,19 @@ def compact_time_seconds(text: Column | str, tz: str = "UTC") -> Column:
             + field(11, 2, 0).cast("long") * 60 + field(13, 2, 0).cast("long"))
     if tz.upper() != "UTC":
         secs = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(secs), tz))
-    return F.when(secs >= 0, secs)
+    return secs
 
 
-def version_from_seconds(seconds: Column | str) -> Column:
-    """Version of an epoch second: newer times give smaller versions."""
-    return F.lit(INT64_MAX) - _col(seconds) * 1000000
+def compact_time_seconds(text: Column | str, tz: str = "UTC") -> Column:
+    """Epoch seconds of a compact time, or null when it is malformed or before 1970."""
+    secs = _any_seconds(text, tz)
+    return F.when(secs >= 0, secs)
 
 
 def compact_time_version(text: Column | str, tz: str = "UTC") -> Column:
-    """Version of a compact time, or null when the text is rejected."""
-    return version_from_seconds(compact_time_seconds(text, tz))
+    """Version of a compact time, or null when the text is rejected.
+
+    Versions of times before 1970 are too large for 64 bits, which makes them null without a look
+    at the seconds: that would compute them twice.
+    """
+    return F.try_subtract(F.lit(INT64_MAX), _any_seconds(text, tz) * 1000000)

@@ -38,6 +38,7 @@ class Source:
     carry: list[str] = field(default_factory=list)   # extra columns kept in the records
     quarantine: DataFrame | None = None   # rejected input rows as read, with their reason
     packed: Column | None = None    # the payload, if it is not all of ``props`` under their names
+    accepted: DataFrame | None = None   # the good rows of ``rows``, if they can be had with less work
 
     @property
     def payload(self) -> Column:
@@ -50,7 +51,7 @@ class Source:
 
     @property
     def good(self) -> DataFrame:
-        return self.rows.where(F.col("reason").isNull())
+        return self.accepted if self.accepted is not None else self.rows.where(F.col("reason").isNull())
 
     @property
     def rejected(self) -> DataFrame:
@@ -99,9 +100,12 @@ def _source(table: DataFrame, kind: str, fields: dict[str, Column], schema: Prop
     if clash := {c.lower() for c in (*props, *carry)} & {*fields, "reason", "value"}:
         raise ValueError(f"rename {sorted(clash)}: records have fields of these names")
     values, _ = _coerced(table, schema)
-    base = table.select(*carry, *[c.alias(name) for name, c in fields.items()], reason.alias("reason"), *props)
+    named = [c.alias(name) for name, c in fields.items()]
+    base = table.select(*carry, *named, reason.alias("reason"), *props)
+    # Rows that pass need no further look at the rules, which else is repeated for each property.
+    passed = table.where(reason.isNull()).select(*carry, *named, F.lit(None).cast("string").alias("reason"), *[values[c].alias(c) for c in props])
     return Source(_with_props(base, values), kind, props, order=list(order or [(c, False) for c in props]),
-                  carry=list(carry), quarantine=_quarantine(table, reason))
+                  carry=list(carry), quarantine=_quarantine(table, reason), accepted=passed.withColumn("value", pack_value(props)))
 
 
 def edges(table: DataFrame, src: Column | str, dst: Column | str, edge_type: Column | str | int, schema: PropSchema,

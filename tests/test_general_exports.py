@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from graphshard.functions.compact_time import compact_time_version
 from graphshard.layout import Layout
 from graphshard.plans.export import export_source
 from graphshard.plans.exports import graph_export_properties, run_edge_list_export, run_sales_export
@@ -27,6 +28,13 @@ def test_edges_of_any_table(spark, tmp_path):
     assert rejects == {("null_a", "b"), ("bad_type", "c"), ("bad_time", "d")}
 
 
+def test_rules_are_not_repeated_for_each_property(spark):
+    table = spark.createDataFrame([(1, 2, "20200101", 1.5, 2.5)], "a long, b long, at string, x double, y double")
+    source = edges(table, "a", "b", 1, [("x", "double"), ("y", "double")], version=compact_time_version("at"))
+    plan = source.good.select("src", "dst", "version", "x", "y")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_date") <= 2  # in the filter and in the version
+
+
 def test_vertices_of_any_table(spark, tmp_path):
     table = spark.createDataFrame([(9, 1.5), (None, 2.0), (8, None)], "id long, score double")
     source = vertices(table, "id", 6, [("score", "double")])
