@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphshard.plans.workspace import store
+
 #: Versions in a slot: a week of microseconds.
 WEEK = 7 * 24 * 3600 * 1_000_000
 
@@ -18,12 +20,12 @@ def join_as_of(rows: DataFrame, states: DataFrame, key: str, version: str, state
 
     Rows and states are sorted together, once, so no row meets more than one state.  The work on a
     key is split into slots of ``slot`` versions, each of which starts with the last state before
-    it, so a hot key spreads over many tasks.
+    it, so a hot key spreads over many tasks.  Both tables are read twice and so are stored first.
     """
     place = F.floor(F.col(version) / F.lit(slot)).cast("long").alias("_slot")
     states = states.where(F.col(key).isNotNull() & F.col(version).isNotNull()).select(F.col(key).alias("_key"), place, F.col(version).alias("_at"), F.col(state).alias("_state"))
-    states = states.groupBy("_key", "_slot", "_at").agg(F.max("_state").alias("_state"))
-    rows = rows.select("*", F.col(key).alias("_key"), place)
+    states = store(states.groupBy("_key", "_slot", "_at").agg(F.max("_state").alias("_state")))
+    rows = store(rows).select("*", F.col(key).alias("_key"), place)
     newest = states.groupBy("_key", "_slot").agg(F.min(F.struct("_at", "_state")).alias("newest"))
     # The first state in time that a slot takes over is the newest one of the slots before it.
     asked = rows.select("_key", "_slot").distinct().withColumn("newest", F.lit(None).cast(newest.schema["newest"].dataType)).union(newest)

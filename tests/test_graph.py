@@ -187,6 +187,20 @@ def test_states_are_those_that_held(spark):
 
 
 
+def test_as_of_join_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(20).select("id", F.col("id").alias("at")).mapInArrow(count, "id long, at long")
+    states = spark.range(20).select("id", F.lit(30).cast("long").alias("at"), F.lit("new").alias("state"))
+    assert join_as_of(rows, states, "id", "at", "state").where("state = 'new'").count() == 20
+    assert computed.value == 20
+
+
 def test_positions_of_a_hot_group_are_ranked_in_many_tasks(spark):
     random.seed(3)
     rows = [(1, 0, bytes([random.randint(0, 9)])) for _ in range(2000)] + [(2, b, bytes([b, i])) for b in range(3) for i in range(50)] + [(None, 1, b"x")] * 3
