@@ -50,6 +50,18 @@ def byte_swap(c: Column | str, width: int) -> Column:
     return out
 
 
+def byte_order(c: Column | str, little_endian: bool = True) -> Column:
+    """A long that sorts as the 8 bytes of ``c`` do, read as unsigned; applied to that long, ``from_byte_order`` gives ``c``."""
+    value = byte_swap(c, 8) if little_endian else _col(c).cast("long")
+    return value.bitwiseXOR(F.lit(-INT64_MAX - 1))
+
+
+def from_byte_order(c: Column | str, little_endian: bool = True) -> Column:
+    """The number that ``byte_order`` turned into ``c``."""
+    value = _col(c).bitwiseXOR(F.lit(-INT64_MAX - 1))
+    return byte_swap(value, 8) if little_endian else value
+
+
 def le_hex(c: Column | str, width: int) -> Column:
     """Hex text of the low ``width`` bytes of ``c`` in little-endian order."""
     return F.lpad(F.hex(byte_swap(c, width)), 2 * width, "0")

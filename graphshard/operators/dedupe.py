@@ -35,17 +35,18 @@ def exchange_by_bucket(df: DataFrame, num_buckets: int | None, bucket: str = "bu
     return df.repartition(*[F.col(c) for c in group])
 
 
-def dedupe_keys(df: DataFrame, order_by: Sequence[Column | str] = (), key: str = "key",
+def dedupe_keys(df: DataFrame, order_by: Sequence[Column | str] = (), key: str | Sequence[str] = "key",
                 group: Sequence[str] = ("shard", "bucket")) -> DataFrame:
-    """Keep one record per key within each group, the first by ``order_by``."""
+    """Keep one record per key (a column or several) within each group, the first by ``order_by``."""
     order = [F.col(c) if isinstance(c, str) else c for c in order_by] or [F.lit(0)]
-    w = Window.partitionBy(*group, key).orderBy(*order)
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*group, *keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def sort_by_key(df: DataFrame, key: str = "key", group: Sequence[str] = ("shard", "bucket")) -> DataFrame:
-    """Sort each partition by group then key, the order records take in their file."""
-    return df.sortWithinPartitions(*group, key)
+def sort_by_key(df: DataFrame, key: str | Sequence[str] = "key", group: Sequence[str] = ("shard", "bucket")) -> DataFrame:
+    """Sort each partition by group then key (a column or several), the order records take in their file."""
+    return df.sortWithinPartitions(*group, *([key] if isinstance(key, str) else key))
 
 
 def with_position(df: DataFrame, key: str = "key", group: Sequence[str] = ("shard", "bucket"),

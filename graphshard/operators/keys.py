@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphshard.functions.bits import _col, be_hex, le_hex, read_int32, read_int64
+from graphshard.functions.bits import _col, be_hex, byte_order, byte_swap, from_byte_order, le_hex, read_int32, read_int64
 from graphshard.operators.placement import shard_of
 
 EDGE_KEY_BYTES = 40
@@ -75,15 +75,45 @@ def encode_vertex_keys(df: DataFrame, shards: int | Column, vid: str = "vid", ta
     return df.withColumn("key", F.unhex(vertex_key_hex(sh, vid, tag_id, version)))
 
 
+def to_key_order(df: DataFrame, owner: str, label: str, is_edge: Column) -> DataFrame:
+    """Replace the fields of keys by numbers that sort, one after the other, as the keys of a shard do.
+
+    ``owner`` is the column of the first vertex, ``label`` that of the edge type or tag; ``rank``,
+    ``dst`` and ``version`` are replaced where the rows have them.  Sorting by these numbers needs no
+    keys beside the fields, so a sort holds shorter rows.
+    """
+    number = F.col(label).cast("long")
+    bits = F.when(is_edge, number.bitwiseOR(F.lit(EDGE_TYPE_BIT))).otherwise(number.bitwiseAND(F.lit(TAG_MASK)))
+    ids = [c for c in (owner, "rank", "dst") if c in df.columns]
+    version = {"version": byte_order("version", little_endian=False)} if "version" in df.columns else {}
+    return df.withColumns({**{c: byte_order(c) for c in ids}, label: byte_swap(bits, 4), **version})
+
+
+def from_key_order(df: DataFrame, owner: str, label: str) -> DataFrame:
+    """Restore the fields that ``to_key_order`` replaced."""
+    raw = F.shiftright(F.shiftleft(byte_swap(label, 4), 32), 32).cast("int")
+    ids = [c for c in (owner, "rank", "dst") if c in df.columns]
+    version = {"version": from_byte_order("version", little_endian=False)} if "version" in df.columns else {}
+    return df.withColumns({**{c: from_byte_order(c) for c in ids}, label: _without_edge_bit(raw), **version})
+
+
+def key_order(df: DataFrame, owner: str, label: str) -> list[str]:
+    """Columns that, after ``to_key_order``, sort rows as their keys do."""
+    return [c for c in (owner, label, "rank", "dst", "version") if c in df.columns]
+
+
 def key_shard(key: Column | str) -> Column:
     """Shard number embedded in a key (signed shift of its first field)."""
     return F.shiftright(read_int32(key, 0), 8).cast("int")
 
 
+def _without_edge_bit(raw: Column) -> Column:
+    return F.when(raw > 0, raw.bitwiseAND(F.lit(~EDGE_TYPE_BIT))).otherwise(raw)
+
+
 def edge_type_of(key: Column | str) -> Column:
     """Signed edge type of an edge key: bit 30 is cleared for positive types only."""
-    raw = read_int32(key, 12)
-    return F.when(raw > 0, raw.bitwiseAND(F.lit(~EDGE_TYPE_BIT))).otherwise(raw)
+    return _without_edge_bit(read_int32(key, 12))
 
 
 def decode_edge_fields(key: Column | str) -> dict[str, Column]:

@@ -39,6 +39,7 @@ class Source:
     quarantine: DataFrame | None = None   # rejected input rows as read, with their reason
     packed: Column | None = None    # the payload, if it is not all of ``props`` under their names
     accepted: DataFrame | None = None   # the good rows of ``rows``, if they can be had with less work
+    fixed: dict[str, int] = field(default_factory=dict)   # ranks or versions (longs) that are the same in all rows
 
     @property
     def payload(self) -> Column:
@@ -95,7 +96,7 @@ def _given(value: Column | str | int) -> Column:
     return value if isinstance(value, Column) else F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def _source(table: DataFrame, kind: str, fields: dict[str, Column], schema: PropSchema, reason: Column, order, carry) -> Source:
+def _source(table: DataFrame, kind: str, fields: dict[str, Column], schema: PropSchema, reason: Column, order, carry, fixed) -> Source:
     props = [c for c, _ in schema]
     if clash := {c.lower() for c in (*props, *carry)} & {*fields, "reason", "value"}:
         raise ValueError(f"rename {sorted(clash)}: records have fields of these names")
@@ -105,7 +106,8 @@ def _source(table: DataFrame, kind: str, fields: dict[str, Column], schema: Prop
     # Rows that pass need no further look at the rules, which else is repeated for each property.
     passed = table.where(reason.isNull()).select(*carry, *named, F.lit(None).cast("string").alias("reason"), *[values[c].alias(c) for c in props])
     return Source(_with_props(base, values), kind, props, order=list(order or [(c, False) for c in props]),
-                  carry=list(carry), quarantine=_quarantine(table, reason), accepted=passed.withColumn("value", pack_value(props)))
+                  carry=list(carry), quarantine=_quarantine(table, reason), accepted=passed.withColumn("value", pack_value(props)),
+                  fixed={c: n for c, n in fixed.items() if isinstance(n, int)})
 
 
 def edges(table: DataFrame, src: Column | str, dst: Column | str, edge_type: Column | str | int, schema: PropSchema,
@@ -122,12 +124,13 @@ def edges(table: DataFrame, src: Column | str, dst: Column | str, edge_type: Col
     ``carry`` names further columns to keep in the records.
     """
     needed = dict.fromkeys([*required, *[c for c in (src, dst, rank) if isinstance(c, str)]])
+    fixed = {"rank": rank, "version": version}
     kind, version = _given(edge_type).cast("int"), _given(version).cast("long")
     reason = _first_reason(*[(F.col(c).isNull(), f"null_{c}") for c in needed],
                            (~F.coalesce(kind.between(1, MAX_TYPE), F.lit(False)), "bad_type"),
                            (version.isNull(), "bad_time"), _coerced(table, schema)[1])
     fields = {"src": _given(src), "edge_type": kind, "rank": _given(rank).cast("long"), "dst": _given(dst), "version": version}
-    return _source(table, "edge", fields, schema, reason, order, [*carry])
+    return _source(table, "edge", fields, schema, reason, order, [*carry], fixed)
 
 
 def vertices(table: DataFrame, vid: Column | str, tag_id: Column | str | int, schema: PropSchema,
@@ -138,11 +141,12 @@ def vertices(table: DataFrame, vid: Column | str, tag_id: Column | str | int, sc
     A tag outside ``0..2^30-1`` is a ``bad_tag``.
     """
     needed = dict.fromkeys([*required, *([vid] if isinstance(vid, str) else [])])
+    fixed = {"version": version}
     tag, version = _given(tag_id).cast("int"), _given(version).cast("long")
     reason = _first_reason(*[(F.col(c).isNull(), f"null_{c}") for c in needed],
                            (~F.coalesce(tag.between(0, MAX_TYPE), F.lit(False)), "bad_tag"),
                            (version.isNull(), "bad_time"), _coerced(table, schema)[1])
-    return _source(table, "vertex", {"vid": _given(vid), "tag_id": tag, "version": version}, schema, reason, order, [*carry])
+    return _source(table, "vertex", {"vid": _given(vid), "tag_id": tag, "version": version}, schema, reason, order, [*carry], fixed)
 
 
 def transfer_reason(transfers: DataFrame, schema: PropSchema) -> Column:
@@ -178,7 +182,7 @@ def edge_list_edges(lines: DataFrame, schema: PropSchema = FOLLOW_SCHEMA, edge_t
         F.lit(0).cast("long").alias("version"), *props,
         F.when(F.col("error").isNull(), pack_value(props)).alias("value"))
     quarantine = parsed.where(F.col("error").isNotNull()).select("file_name", "line", F.col("error").alias("reason"))
-    return Source(rows, "edge", props, order=[(c, False) for c in props], quarantine=quarantine)
+    return Source(rows, "edge", props, order=[(c, False) for c in props], quarantine=quarantine, fixed={"rank": 0, "version": 0})
 
 
 def follow_edges(lines: DataFrame) -> Source:
@@ -229,7 +233,7 @@ def supply_edges(lineitem: DataFrame, check_quantity: bool = True) -> Source:
         F.coalesce(F.col("l_returnflag"), F.lit("")).alias("name"),
         F.when(ok & usable_q, F.coalesce(F.floor(q).cast("long"), F.lit(0).cast("long"))).alias("cnt"))
     rows = base.withColumn("value", pack_value(["name", "cnt"]))
-    return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)])
+    return Source(rows, "edge", ["name", "cnt"], order=[("name", False), ("cnt", False)], fixed={"rank": 0, "version": 0})
 
 
 def customer_vertices(customer: DataFrame, tag_id: int = 2) -> Source:
@@ -243,7 +247,7 @@ def customer_vertices(customer: DataFrame, tag_id: int = 2) -> Source:
         F.coalesce(F.col("c_mktsegment"), F.lit("")).alias("mktsegment"))
     props = ["name", "nationkey", "acctbal", "mktsegment"]
     rows = base.withColumn("value", pack_value(props))
-    return Source(rows, "vertex", props, order=[(c, False) for c in props])
+    return Source(rows, "vertex", props, order=[(c, False) for c in props], fixed={"version": 0})
 
 
 def event_edges(events: DataFrame, edge_type: int = 1) -> Source:
@@ -261,7 +265,7 @@ def event_edges(events: DataFrame, edge_type: int = 1) -> Source:
         version.alias("version"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value_prop"))
     packed = F.encode(F.to_json(F.struct(F.col("value_prop").alias("value"))), "UTF-8")
-    return Source(base.withColumn("value", packed), "edge", ["value_prop"], order=[("value_prop", False)], packed=packed)
+    return Source(base.withColumn("value", packed), "edge", ["value_prop"], order=[("value_prop", False)], packed=packed, fixed={"rank": 0})
 
 
 def _key_id(table: str, column: str) -> Column:

@@ -113,6 +113,13 @@ def test_payloads_are_built_after_the_shuffle(spark, scratch):
     assert "value#" in after and "to_json" not in before and "StructsToJson" not in before
 
 
+def test_sorts_hold_neither_keys_nor_fixed_fields(spark, scratch):
+    write_lines(os.path.join(scratch, "in"), SMALL_CASE)
+    source = follow_edges(read_lines(spark, os.path.join(scratch, "in")))
+    after, before = _plan(sorted_records(source, Layout(2, 2))).split(" Sort ")
+    assert "unhex" in after and "unhex" not in before and "rank" not in before and "version" not in before
+
+
 def test_repeated_transfers_are_found_in_one_sort(spark, small_tables):
     plan = _plan(reports.dropped_duplicates(spark, small_tables))
     assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from graphshard.operators.keys import (classify_keys, decode_edge_keys, decode_vertex_keys, encode_edge_keys,
-                                       encode_vertex_keys)
+                                       encode_vertex_keys, from_key_order, key_order, to_key_order)
 
 EDGE_GOLDEN = [  # src, type, rank, dst, version, key hex with 100 shards
     (1, 1, 0, 2, 0, "01020000" "0100000000000000" "01000040" "0000000000000000" "0200000000000000" "0000000000000000"),
@@ -89,3 +89,20 @@ def test_mirror_keeps_everything_but_direction(spark):
     got = sorted(tuple(r) for r in mirror_edges(df).collect())
     assert got == sorted([(1, 5, 2, 7, "x"), (2, -5, 1, 7, "x"), (3, 0, 3, 0, None), (3, 0, 3, 0, None),
                           (4, -(1 << 31), 9, 1, "y"), (9, -(1 << 31), 4, 1, "y")])
+
+
+def test_fields_in_key_order_sort_as_their_keys_and_can_be_restored(spark):
+    ids, types = [0, 1, 255, 256, -1, -256, (1 << 63) - 1, -(1 << 63)], [1, 256, (1 << 30) - 1, -1, -256]
+    edges = [(v, t, ids[i % 8], ids[i % 7], ids[i % 5]) for i, (v, t) in enumerate((v, t) for v in ids for t in types)]
+    edges += [(7, 1, r, d, v) for r in ids[:5] for d in ids for v in ids]
+    df = spark.createDataFrame(edges, "src long, edge_type int, rank long, dst long, version long").withColumn("shard", F.lit(3))
+    keyed = to_key_order(encode_edge_keys(df, 100, shard="shard"), "src", "edge_type", F.lit(True))
+    rows = from_key_order(keyed.coalesce(1).sortWithinPartitions(*key_order(df, "src", "edge_type")), "src", "edge_type").collect()
+    assert [r.key for r in rows] == sorted(r.key for r in rows)
+    assert sorted(tuple(r)[:5] for r in rows) == sorted(edges)
+    vertices = [(v, t, n) for v in ids for t in (0, 1, 256, (1 << 30) - 1) for n in ids]
+    df = spark.createDataFrame(vertices, "vid long, tag_id int, version long").withColumn("shard", F.lit(3))
+    keyed = to_key_order(encode_vertex_keys(df, 100, shard="shard"), "vid", "tag_id", F.lit(False))
+    rows = from_key_order(keyed.coalesce(1).sortWithinPartitions(*key_order(df, "vid", "tag_id")), "vid", "tag_id").collect()
+    assert [r.key for r in rows] == sorted(r.key for r in rows)
+    assert sorted(tuple(r)[:3] for r in rows) == sorted(vertices)
