@@ -22,6 +22,9 @@ from graphshard.operators.dedupe import exchange_by_bucket, sort_by_key
 from graphshard.operators.keys import edge_key_hex, vertex_key_hex
 from graphshard.operators.placement import shard_of
 
+#: How exports are stored.  A record's fields stand in its key and payload too, which zstd makes up
+#: for; version 2 of the format stores of each key only what differs from the key before it.
+FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 #: Records in a page of a written file, the least that a lookup reads.
 PAGE_ROWS = 1000
 #: Different lookups that are pushed into the scan, all in all and in one scan.
@@ -38,7 +41,7 @@ def write_sorted(records: DataFrame, path: str) -> None:
     of a few vertices (``where vid in (...)``) then skips the row groups without them.  Pages are
     short and know their first and last key, so that a lookup by key reads few records.
     """
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**FILE_OPTIONS)
      .option("parquet.bloom.filter.enabled#vid", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
      .option("parquet.page.row.count.limit", str(PAGE_ROWS)).partitionBy("shard", "bucket").parquet(path))
 

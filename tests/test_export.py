@@ -120,6 +120,13 @@ def test_sorts_hold_neither_keys_nor_fixed_fields(spark, scratch):
     assert "unhex" in after and "unhex" not in before and "rank" not in before and "version" not in before
 
 
+def test_stored_records_take_less_than_their_text(spark, scratch):
+    records = spark.range(20_000).selectExpr("1 AS shard", "0 AS bucket", "encode(sha(string(id)), 'UTF-8') AS key")
+    write_shards(records.withColumn("value", F.col("key")), os.path.join(scratch, "out"), 1)
+    (stored,) = glob.glob(os.path.join(scratch, "out", "shard=1", "bucket=0", "*.parquet"))
+    assert os.path.getsize(stored) < 20_000 * 60  # 80 bytes of hex digits a record
+
+
 def test_repeated_transfers_are_found_in_one_sort(spark, small_tables):
     plan = _plan(reports.dropped_duplicates(spark, small_tables))
     assert plan.count("Exchange") == 1 and "Join" not in plan
